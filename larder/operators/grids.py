@@ -75,6 +75,21 @@ def free_cells(cells: DataFrame, plantings: DataFrame, tile: str = TILLED) -> Da
     return cells.where(F.col("tile") == tile).join(plantings.select(*CELL), CELL, "left_anti").select(*CELL)
 
 
+def _effective_updates(cells: DataFrame, updates: DataFrame, plantings: DataFrame) -> DataFrame:
+    """Updates that can act, each with its target tile and whether it changed
+    the tile (see ``apply_cell_updates``)."""
+    occupied = plantings.select(*CELL).distinct().withColumn("__occ", F.lit(True))
+    ops = (
+        updates.join(cells.where(F.col("tile").isin(TILLED, UNTILLED)), CELL)
+        .join(occupied, CELL, "left")
+        .where((F.col("op") == "till") | ((F.col("op") == "untill") & F.col("__occ").isNull()))
+        .withColumn("target", F.when(F.col("op") == "till", TILLED).otherwise(UNTILLED))
+    )
+    w = Window.partitionBy(*CELL).orderBy("ts", "account_id", "seq")
+    before = F.coalesce(F.lag("target").over(w), F.col("tile"))
+    return ops.withColumn("changed", F.col("target") != before)
+
+
 def apply_cell_updates(cells: DataFrame, updates: DataFrame, plantings: DataFrame) -> DataFrame:
     """Apply till and untill updates to a grid snapshot.
 
@@ -88,18 +103,10 @@ def apply_cell_updates(cells: DataFrame, updates: DataFrame, plantings: DataFram
     are dropped first; every remaining update on an 'S' or 'U' cell sets the
     tile to its target, and a change is a target that differs from the state
     before it (the previous target, or the starting tile)."""
-    occupied = plantings.select(*CELL).distinct().withColumn("__occ", F.lit(True))
-    ops = (
-        updates.join(cells.where(F.col("tile").isin(TILLED, UNTILLED)), CELL)
-        .join(occupied, CELL, "left")
-        .where((F.col("op") == "till") | ((F.col("op") == "untill") & F.col("__occ").isNull()))
-        .withColumn("target", F.when(F.col("op") == "till", TILLED).otherwise(UNTILLED))
-    )
-    w = Window.partitionBy(*CELL).orderBy("ts", "account_id", "seq")
-    ops = ops.withColumn("__before", F.coalesce(F.lag("target").over(w), F.col("tile")))
+    ops = _effective_updates(cells, updates, plantings)
     per_cell = ops.groupBy(*CELL).agg(
         F.max_by("target", F.struct("ts", "account_id", "seq")).alias("__final"),
-        F.count(F.when(F.col("target") != F.col("__before"), 1)).alias("changes"),
+        F.count(F.when(F.col("changed"), 1)).alias("changes"),
     )
     return cells.join(per_cell, CELL, "left").select(
         *CELL,
@@ -108,6 +115,12 @@ def apply_cell_updates(cells: DataFrame, updates: DataFrame, plantings: DataFram
     )
 
 
+def tile_changes_by_account(cells: DataFrame, updates: DataFrame, plantings: DataFrame) -> DataFrame:
+    """How many tile changes each account's updates made."""
+    ops = _effective_updates(cells, updates, plantings)
+    return ops.groupBy("account_id").agg(F.count(F.when(F.col("changed"), 1)).alias("tiles_changed"))
+
+
 def crop_bands(kinds: DataFrame) -> DataFrame:
     """Growth rules as one row per (kind, age band)."""
     return kinds.select(

@@ -230,3 +230,86 @@ def settle_trades(trades: DataFrame, accounts: DataFrame, opening: DataFrame, pr
         .withColumn("open_qty", F.coalesce("open_qty", F.lit(0)).cast("long"))
     )
     return _sorted_by_owner(t, ["account_id"], "seq").mapInPandas(_fold_trades, TRADE_SCHEMA)
+
+
+REPLAY_SCHEMA = (
+    "account_id bigint, money bigint, stock map<string, bigint>, last_day bigint, energy_left bigint, "
+    "admitted bigint, rejected bigint, trades bigint"
+)
+
+
+def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    out: dict[str, list] = {k: [] for k in ("account_id", "money", "stock", "last_day", "energy_left", "admitted", "rejected", "trades")}
+    key = None
+    st: dict = {}
+
+    def flush():
+        if key is not None:
+            out["account_id"].append(key)
+            out["money"].append(st["money"])
+            out["stock"].append({k: v for k, v in st["stock"].items() if v > 0 and k is not None})
+            out["last_day"].append(st["day"])
+            out["energy_left"].append(st["energy"])
+            out["admitted"].append(st["admitted"])
+            out["rejected"].append(st["rejected"])
+            out["trades"].append(st["trades"])
+
+    for b in batches:
+        cols = [b[c].tolist() for c in ("account_id", "day", "action", "item", "delta", "cost", "buy_price", "sell_price", "money0", "quota", "stock0")]
+        for acc, day, action, item, delta, cost, buy, sell, money0, quota, stock0 in zip(*cols):
+            if acc != key:
+                flush()
+                key = acc
+                st = {"money": int(money0), "stock": dict(stock0 or {}), "day": None, "energy": None,
+                      "admitted": 0, "rejected": 0, "trades": 0}
+            if day != st["day"]:
+                st["day"], st["energy"] = day, quota
+            if cost is not None and cost == cost:
+                if cost > st["energy"]:
+                    st["rejected"] += 1
+                    continue
+                st["energy"] -= int(cost)
+                st["admitted"] += 1
+            have = st["stock"].get(item, 0)
+            if action == "buy":
+                if buy == buy and buy is not None and st["money"] >= buy:
+                    st["money"] -= int(buy)
+                    st["stock"][item] = have + 1
+                    st["trades"] += 1
+            elif action == "sell":
+                if sell == sell and sell is not None and have > 0:
+                    st["money"] += int(sell)
+                    st["stock"][item] = have - 1
+                    st["trades"] += 1
+            elif item is not None and delta is not None and delta == delta:
+                st["stock"][item] = max(0, have + int(delta))
+    flush()
+    frame = pd.DataFrame(out)
+    yield frame
+
+
+def replay_accounts(log: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Replay each account's whole action log in seq order at once.
+
+    Costed actions pass the daily energy quota first (a rejected action has
+    no effect); buys and sells settle against money and stock; other stock
+    changes are floored at zero.  One row per account in ``accounts`` with
+    actions: money, stock (items above zero), last active day, energy left
+    on that day, admitted and rejected costed actions, settled trades.
+    Runs as a fold over rows hash-partitioned by account and sorted by seq."""
+    opening = (
+        opening_stock(accounts)
+        .groupBy("account_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("item", "qty"))).alias("stock0"))
+    )
+    start = accounts.select(
+        "account_id",
+        F.coalesce("money", F.lit(0)).cast("long").alias("money0"),
+        F.col("daily_quota").alias("quota"),
+    ).join(opening, "account_id", "left")
+    rows = (
+        log.select("account_id", "seq", "day", "action", "item", "delta", "cost")
+        .join(start, "account_id")
+        .join(prices.select("item", "buy_price", "sell_price"), "item", "left")
+    )
+    return _sorted_by_owner(rows, ["account_id"], "seq").mapInPandas(_fold_accounts, REPLAY_SCHEMA)

@@ -321,3 +321,21 @@ def approx_damage_quantiles_query(spark: SparkSession, data_dir: str, accuracy:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("damage", [0.5, 0.95], accuracy).alias("q"),
     ).select("day", "n", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95"))
+
+
+# ---------------------------------------------------------------- replay
+
+
+def replay_farm_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-period state per account from its whole log at once: money,
+    stock, energy, and the farm tiles its till/untill actions changed."""
+    from larder.plans.farms import farm_cells, tile_updates
+    from larder.operators.grids import tile_changes_by_account
+
+    t = Tables(spark, data_dir)
+    log = L.dedupe_log(t.player_log)
+    ledger = L.replay_accounts(log, t.accounts, t.price_list)
+    changed = tile_changes_by_account(farm_cells(spark, data_dir), tile_updates(t.player_log), t.plantings)
+    return ledger.join(changed, "account_id", "left").select(
+        *ledger.columns, F.coalesce("tiles_changed", F.lit(0)).cast("long").alias("tiles_changed")
+    )
