@@ -29,10 +29,10 @@ def grid_cells(maps: DataFrame, id_col: str = "grid_id", text_col: str = "conten
     Lines end at LF (a CR before it is dropped, and a final line ending adds
     no line); each line is trimmed of outer white space.  A blank line keeps
     its row number but gives no cells; ragged lines give ragged rows."""
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
+    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
     lines = maps.select(
         F.col(id_col).alias("grid_id"), F.posexplode(F.split(body, "\n", -1)).alias("row", "line")
-    ).withColumn("line", strip_space(F.regexp_replace("line", "\r$", "")))
+    ).withColumn("line", strip_space(F.regexp_replace("line", "\r\\z", "")))
     return (
         lines.where(F.length("line") > 0)
         .select("grid_id", F.col("row").cast("int"), F.posexplode(F.split("line", "")).alias("col", "tile"))

@@ -28,7 +28,7 @@ def file_lines(files: DataFrame, path_col: str = "file", text_col: str = "conten
     return files.select(
         F.col(path_col).alias("file"),
         F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"),
-    ).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    ).withColumn("line", F.regexp_replace("line", "\r\\z", ""))
 
 
 def parse_sections(files: DataFrame, header: str = "Encounter") -> DataFrame:
