@@ -8,6 +8,10 @@ chunk, summarise each chunk in one row, combine the summaries with a second
 window that only sees one row per chunk, and join the offsets back.  Each
 window partition is bounded by ``chunk_width`` positions, whatever the skew.
 
+Physically that is one shuffle of the rows (by key and chunk), one small
+shuffle of the chunk summaries and a join whose large side is already
+partitioned by key and chunk.
+
 Running sums compose, and so do running minimums of running sums:
 ``min over the prefix = min(min over earlier chunks, offset + min inside this
 chunk)``.  That is enough for the floored balances used throughout the
@@ -18,7 +22,7 @@ total including the opening value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +30,6 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 _CHUNK = "__chunk"
-_LSUM = "__local_sum"
-_LMIN = "__local_min"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,49 +40,68 @@ def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    value: str | Column,
+    sums: Mapping[str, str | Column],
+    running_min: Sequence[str] = (),
     *,
-    sum_col: str = "run_sum",
-    min_col: str | None = None,
+    totals: bool = False,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
 ) -> DataFrame:
-    """Add ``sum_col``: the sum of ``value`` over the rows of the same ``keys``
-    whose ``order`` is at or before this row's, and, if ``min_col`` is given,
-    the smallest of those running sums so far.
-
-    ``order`` must be a non-null integral column that is unique within
-    ``keys``.  Key columns must be non-null.
+    """For each ``name -> value`` in ``sums``, add column ``name``: the sum of
+    ``value`` over the rows of the same ``keys`` whose ``order`` is at or
+    before this row's.  For each name in ``running_min`` also add
+    ``<name>_min``: the smallest of those running sums so far.  With
+    ``totals``, every row also gets its key's final values: ``<name>_total``
+    and, for running minimums, ``<name>_total_min``.  They come from the
+    chunk summaries, so no further aggregation over the rows is needed.
+
+    ``order`` must be a non-null integral column, unique within ``keys``;
+    key columns must be non-null.
     """
     keys = list(keys)
-    chunk = F.floor(F.col(order) / F.lit(chunk_width)).cast("long")
-    d = df.withColumn(_CHUNK, chunk).withColumn("__v", _col(value))
-    local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    d = d.withColumn(_LSUM, F.sum("__v").over(local))
-    if min_col:
-        d = d.withColumn(_LMIN, F.min(_LSUM).over(local))
-
-    aggs = [F.sum("__v").alias("__c_sum")]
-    if min_col:
-        aggs.append(F.min(_LSUM).alias("__c_min"))
+    names = list(sums)
+    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(chunk_width)).cast("long"))
+    for n in names:
+        d = d.withColumn(f"__v_{n}", _col(sums[n]))
+    local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for n in names:
+        d = d.withColumn(f"__l_{n}", F.sum(f"__v_{n}").over(local))
+    for n in running_min:
+        d = d.withColumn(f"__lm_{n}", F.min(f"__l_{n}").over(local))
+
+    aggs = [F.sum(f"__v_{n}").alias(f"__cs_{n}") for n in names]
+    aggs += [F.min(f"__l_{n}").alias(f"__cm_{n}") for n in running_min]
     summary = d.groupBy(*keys, _CHUNK).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("__off", F.coalesce(F.sum("__c_sum").over(before), F.lit(0)))
-    cols = [*keys, _CHUNK, "__off"]
-    if min_col:
-        summary = summary.withColumn("__g_min", F.col("__off") + F.col("__c_min")).withColumn(
-            "__prev_min", F.min("__g_min").over(before)
-        )
-        cols.append("__prev_min")
-    out = d.join(summary.select(*cols), on=[*keys, _CHUNK], how="inner")
-    out = out.withColumn(sum_col, F.col("__off") + F.col(_LSUM))
-    if min_col:
-        here = F.col("__off") + F.col(_LMIN)
-        out = out.withColumn(
-            min_col, F.when(F.col("__prev_min").isNull(), here).otherwise(F.least("__prev_min", here))
-        )
-    return out.drop(_CHUNK, "__v", _LSUM, _LMIN, "__off", "__prev_min")
+    keep = [*keys, _CHUNK]
+    for n in names:
+        summary = summary.withColumn(f"__o_{n}", F.coalesce(F.sum(f"__cs_{n}").over(before), F.lit(0)))
+        keep.append(f"__o_{n}")
+    for n in running_min:
+        summary = summary.withColumn(f"__pm_{n}", F.min(F.col(f"__o_{n}") + F.col(f"__cm_{n}")).over(before))
+        keep.append(f"__pm_{n}")
+    if totals:
+        whole = Window.partitionBy(*keys)
+        for n in names:
+            summary = summary.withColumn(f"{n}_total", F.sum(f"__cs_{n}").over(whole))
+            keep.append(f"{n}_total")
+        for n in running_min:
+            summary = summary.withColumn(
+                f"{n}_total_min", F.min(F.col(f"__o_{n}") + F.col(f"__cm_{n}")).over(whole)
+            )
+            keep.append(f"{n}_total_min")
+
+    out = d.join(summary.select(*keep), on=[*keys, _CHUNK], how="inner")
+    for n in names:
+        out = out.withColumn(n, F.col(f"__o_{n}") + F.col(f"__l_{n}"))
+    for n in running_min:
+        here = F.col(f"__o_{n}") + F.col(f"__lm_{n}")
+        prev = F.col(f"__pm_{n}")
+        out = out.withColumn(f"{n}_min", F.when(prev.isNull(), here).otherwise(F.least(prev, here)))
+    produced = set(names) | {f"{n}_min" for n in running_min}
+    if totals:
+        produced |= {f"{n}_total" for n in names} | {f"{n}_total_min" for n in running_min}
+    helpers = [c for c in out.columns if c.startswith("__") and c not in df.columns and c not in produced]
+    return out.drop(*helpers)
 
 
 def ordinal(
@@ -96,7 +117,16 @@ def ordinal(
     The same as ``row_number()`` over a window partitioned by ``keys``, but no
     task ever holds more than ``chunk_width`` positions of one key.  With no
     keys it numbers the whole table without a single-partition window."""
-    return prefix_scan(df, keys, order, F.lit(1).cast("long"), sum_col=out, chunk_width=chunk_width)
+    return prefix_scan(df, keys, order, {out: F.lit(1).cast("long")}, chunk_width=chunk_width)
+
+
+def floored(total: str | Column, total_min: str | Column, opening: str | Column) -> Column:
+    """Balance floored at zero after every change, from the unfloored running
+    total of the changes and its running minimum: ``b = max(0, b' + delta)``
+    starting from ``opening`` equals ``p - least(0, min p)`` with
+    ``p = opening + running total``."""
+    o = _col(opening)
+    return (o + _col(total)) - F.least(F.lit(0), o + _col(total_min))
 
 
 def floored_balance(
@@ -109,13 +139,7 @@ def floored_balance(
     *,
     chunk_width: int = DEFAULT_CHUNK_WIDTH,
 ) -> DataFrame:
-    """Balance after each change when it is floored at zero after every change:
-    ``b = max(0, previous b + delta)`` starting from ``opening``.
-
-    Computed in closed form as ``p - least(0, min(p))`` over the prefix, where
-    ``p = opening + running sum of delta``."""
-    scanned = prefix_scan(df, keys, order, delta, sum_col="__p", min_col="__pmin", chunk_width=chunk_width)
-    o = _col(opening)
-    return scanned.withColumn(
-        out, (o + F.col("__p")) - F.least(F.lit(0), o + F.col("__pmin"))
-    ).drop("__p", "__pmin")
+    """Balance after each change when it is floored at zero after every change,
+    starting from ``opening`` (see ``floored``)."""
+    scanned = prefix_scan(df, keys, order, {"__p": delta}, ["__p"], chunk_width=chunk_width)
+    return scanned.withColumn(out, floored("__p", "__p_min", opening)).drop("__p", "__p_min")

@@ -27,8 +27,10 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def dedupe_commands(commands: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows equal in (plan_id, seq) are exact copies."""
-    return commands.dropDuplicates(["plan_id", "seq"])
+    """Drop redelivered copies.  Rows equal in (plan_id, seq) are exact copies,
+    so a hash aggregation over the four columns removes them; it combines
+    map-side, so a hot plan's copies are merged before the shuffle."""
+    return commands.select("plan_id", "seq", "ts", "entry").distinct()
 
 
 def parse_commands(commands: DataFrame) -> DataFrame:
@@ -82,29 +84,49 @@ def resolve_plan(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     )
 
 
-def replay_plan(adds: DataFrame, removals: DataFrame) -> DataFrame:
+def plan_events(commands: DataFrame, recipes: DataFrame) -> DataFrame:
+    """The commands that change a plan, typed in one pass.
+
+    commands: parsed commands (see ``parse_commands``).  Adds are matched to
+    the book by cleaned name; only matched adds are kept.  Output: plan_id,
+    seq, name (the stored name for adds, the raw name for removals),
+    recipe_seq (NULL for removals) and is_add."""
+    firsts = first_by_name(recipes).withColumnRenamed("name", "clean")
+    is_add = F.col("kind") == "add"
+    ev = (
+        commands.where(F.col("kind").isin("add", "rm"))
+        .withColumn("clean", F.when(is_add, clean_name("rest")))
+        .join(firsts, "clean", "left")
+        .where(~is_add | F.col("recipe_seq").isNotNull())
+    )
+    return ev.select(
+        "plan_id",
+        "seq",
+        F.when(is_add, F.col("clean")).otherwise(F.col("rest")).alias("name"),
+        "recipe_seq",
+        is_add.alias("is_add"),
+    )
+
+
+def replay_plan(events: DataFrame) -> DataFrame:
     """Final plan entries after applying adds and removals in seq order.
 
-    adds: plan_id, seq, recipe_seq, name (matched adds only).
-    removals: plan_id, seq, name (raw).  A removal takes the earliest entry
-    of that exact name that is still in the plan when it runs; a miss does
-    nothing.  Output: plan_id, entry_seq, recipe_seq, name.
+    events: plan_id, seq, name, recipe_seq, is_add (see ``plan_events``).  A
+    removal takes the earliest entry of that exact name still in the plan
+    when it runs; a miss does nothing.  Removals always take the front, so
+    the entries removed from a (plan, name) are its first R adds, where
+    R = adds - (live entries at the end) and the live count is a counter
+    floored at zero.  One chunked scan gives each add's rank and the floored
+    counter.  Output: plan_id, entry_seq, recipe_seq, name.
     """
     keys = ["plan_id", "name"]
-    events = adds.select(*keys, "seq", F.lit(1).cast("long").alias("step")).unionByName(
-        removals.join(adds.select(*keys).distinct(), keys, "left_semi").select(
-            *keys, "seq", F.lit(-1).cast("long").alias("step")
-        )
-    )
-    counted = scan.floored_balance(events, keys, "seq", "step", F.lit(0).cast("long"), "left")
-    final = counted.groupBy(*keys).agg(
-        F.max_by("left", "seq").alias("left"), F.sum(F.when(F.col("step") > 0, 1).otherwise(0)).alias("n_adds")
+    step = F.when(F.col("is_add"), 1).otherwise(-1).cast("long")
+    scanned = scan.prefix_scan(
+        events, keys, "seq", {"add_no": F.col("is_add").cast("long"), "p": step}, ["p"], totals=True
     )
-    ranked = scan.ordinal(adds, keys, "seq", "add_no")
-    return (
-        ranked.join(final, keys)
-        .where(F.col("add_no") > F.col("n_adds") - F.col("left"))
-        .select("plan_id", F.col("seq").alias("entry_seq"), "recipe_seq", "name")
+    left = scan.floored("p_total", "p_total_min", F.lit(0))
+    return scanned.where(F.col("is_add") & (F.col("add_no") > F.col("add_no_total") - left)).select(
+        "plan_id", F.col("seq").alias("entry_seq"), "recipe_seq", "name"
     )
 
 
@@ -121,20 +143,17 @@ def remove_first(plan: DataFrame, removals: DataFrame) -> DataFrame:
     )
 
 
-def recipe_contributions(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def recipe_contributions(items: DataFrame) -> DataFrame:
     """Pre-aggregate the parsed pieces per recipe before they meet the plans.
 
-    Returns (per recipe and ingredient: amount sum and first (pos, measure);
-    per recipe: number of invalid pieces)."""
-    valid = (
-        items.where("valid")
-        .groupBy("recipe_seq", "ingredient")
-        .agg(F.sum("amount").alias("amount"), F.min(F.struct("pos", "measure")).alias("first"))
-    )
-    invalid = items.groupBy("recipe_seq").agg(
-        F.sum(F.when(F.col("valid"), 0).otherwise(1)).alias("invalid")
+    One row per recipe and ingredient with the amount sum and the first
+    (pos, measure); invalid pieces of a recipe collapse into one row with a
+    NULL ingredient that carries their count in ``invalid``."""
+    return items.groupBy("recipe_seq", "ingredient").agg(
+        F.sum("amount").alias("amount"),
+        F.min(F.struct("pos", "measure")).alias("first"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid"),
     )
-    return valid, invalid
 
 
 def generate_shopping_list(plan: DataFrame, items: DataFrame) -> DataFrame:
@@ -143,28 +162,37 @@ def generate_shopping_list(plan: DataFrame, items: DataFrame) -> DataFrame:
     plan: plan_id, entry_seq, recipe_seq.  items: parsed pieces.  One row per
     plan and exact ingredient: amount summed over every entry (a recipe
     planned twice counts twice), measure of the first contribution by
-    (entry_seq, pos), skipped_pieces the plan's invalid pieces."""
-    valid, invalid = recipe_contributions(items)
-    entries = plan.select("plan_id", "entry_seq", "recipe_seq")
-    totals = (
-        entries.join(valid, "recipe_seq")
+    (entry_seq, pos), skipped_pieces the plan's invalid pieces.  The pieces
+    are aggregated per recipe before the join, so the join output grows with
+    entries times distinct ingredients, not with raw pieces."""
+    per_recipe = recipe_contributions(items)
+    rolled = (
+        plan.select("plan_id", "entry_seq", "recipe_seq")
+        .join(per_recipe, "recipe_seq")
         .groupBy("plan_id", "ingredient")
         .agg(
             F.sum("amount").alias("amount"),
             F.min(F.struct("entry_seq", F.col("first.pos").alias("pos"), F.col("first.measure").alias("m"))).alias(
                 "f"
             ),
+            F.sum("invalid").alias("invalid"),
         )
     )
-    skipped = entries.join(invalid, "recipe_seq").groupBy("plan_id").agg(
-        F.sum("invalid").cast("long").alias("skipped_pieces")
-    )
-    return totals.join(skipped, "plan_id", "left").select(
-        "plan_id",
-        "ingredient",
-        "amount",
-        F.col("f.m").alias("measure"),
-        F.coalesce("skipped_pieces", F.lit(0)).cast("long").alias("skipped_pieces"),
+    # A plan's rows are its distinct ingredients, so this window is bounded
+    # by the ingredient vocabulary however busy the plan is.
+    per_plan = Window.partitionBy("plan_id")
+    return (
+        rolled.withColumn(
+            "skipped_pieces", F.sum(F.when(F.col("ingredient").isNull(), F.col("invalid"))).over(per_plan)
+        )
+        .where(F.col("ingredient").isNotNull())
+        .select(
+            "plan_id",
+            "ingredient",
+            "amount",
+            F.col("f.m").alias("measure"),
+            F.coalesce("skipped_pieces", F.lit(0)).cast("long").alias("skipped_pieces"),
+        )
     )
 
 

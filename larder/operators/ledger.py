@@ -26,9 +26,15 @@ FARM_ACTIONS = ("move", "till", "untill", "plant", "harvest", "remove")
 ALL_ACTIONS = ("move", "till", "untill", "plant", "harvest", "remove", "buy", "sell", "hit", "found", "spoil")
 
 
-def dedupe_log(log: DataFrame) -> DataFrame:
-    """Drop redelivered copies: rows equal in (account_id, seq) are copies."""
-    return log.dropDuplicates(["account_id", "seq"])
+def dedupe_log(log: DataFrame, *cols: str) -> DataFrame:
+    """Drop redelivered copies.  Rows equal in (account_id, seq) are exact
+    copies, so a hash aggregation over the needed columns (always with
+    account_id and seq) removes them; it combines map-side, so a hot
+    account's copies are merged before the shuffle."""
+    if not cols:
+        return log.distinct()
+    keep = ["account_id", "seq", *[c for c in cols if c not in ("account_id", "seq")]]
+    return log.select(*keep).distinct()
 
 
 def opening_stock(accounts: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def drawdown_balances(hits: DataFrame, openings: DataFrame) -> DataFrame:
     block0 + hp0 grows by the uncovered units of each hit."""
     charge = F.greatest(F.coalesce(F.col("damage"), F.lit(0)), F.lit(0)).cast("long")
     j = hits.join(openings.select("account_id", "block", "hp"), "account_id").withColumn("__c", charge)
-    j = scan.prefix_scan(j, ["account_id"], "seq", "__c", sum_col="__p")
+    j = scan.prefix_scan(j, ["account_id"], "seq", {"__p": "__c"})
     b0, h0, p, c = F.col("block"), F.col("hp"), F.col("__p"), F.col("__c")
 
     def overflow(total: F.Column) -> F.Column:

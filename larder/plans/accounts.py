@@ -14,8 +14,8 @@ from larder.sources.tables import Tables
 TOP_ACCOUNTS = 10
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.dedupe_log(Tables(spark, data_dir).player_log)
+def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    return L.dedupe_log(Tables(spark, data_dir).player_log, *cols)
 
 
 # ------------------------------------------------------------ ingestion
@@ -114,7 +114,8 @@ def stock_changes(log: DataFrame) -> DataFrame:
 
 def stock_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return L.stock_balance(stock_changes(L.dedupe_log(t.player_log)), L.opening_stock(t.accounts))
+    changes = stock_changes(L.dedupe_log(t.player_log.where(F.col("delta").isNotNull()), "item", "delta"))
+    return L.stock_balance(changes, L.opening_stock(t.accounts))
 
 
 def stock_balance_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +154,7 @@ def inventory_value_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def settled_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     trades = (
-        L.dedupe_log(t.player_log)
-        .where(F.col("action").isin("buy", "sell"))
+        L.dedupe_log(t.player_log.where(F.col("action").isin("buy", "sell")), "day", "action", "item")
         .select("account_id", "seq", "day", F.col("action").alias("side"), "item")
     )
     return L.settle_trades(trades, t.accounts, L.opening_stock(t.accounts), t.price_list)
@@ -185,8 +185,7 @@ def shop_flow_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def admitted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     events = (
-        L.dedupe_log(t.player_log)
-        .where(F.col("cost").isNotNull())
+        L.dedupe_log(t.player_log.where(F.col("cost").isNotNull()), "day", "cost")
         .select("account_id", "day", "seq", "cost")
         .join(t.accounts.select("account_id", F.col("daily_quota").alias("quota")), "account_id")
     )
@@ -213,7 +212,7 @@ def daily_energy_use_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    hits = L.dedupe_log(t.player_log).where(F.col("action") == "hit").select("account_id", "seq", "ts", "damage")
+    hits = L.dedupe_log(t.player_log.where(F.col("action") == "hit"), "ts", "damage")
     return L.drawdown_balances(hits, t.accounts)
 
 
@@ -254,7 +253,7 @@ def action_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions, distinct accounts and energy cost by day and action, with
     per-day and overall subtotals."""
     return (
-        _log(spark, data_dir)
+        _log(spark, data_dir, "day", "action", "cost")
         .rollup("day", "action")
         .agg(
             F.count(F.lit(1)).alias("actions"),
@@ -267,7 +266,7 @@ def action_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_accounts_per_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest accounts per day.  The rank filter becomes a window group
     limit, so only the leading rows of each day reach the final window."""
-    per = _log(spark, data_dir).groupBy("day", "account_id").agg(F.count(F.lit(1)).alias("actions"))
+    per = _log(spark, data_dir, "day").groupBy("day", "account_id").agg(F.count(F.lit(1)).alias("actions"))
     totals = per.groupBy("day").agg(F.sum("actions").alias("__total"))
     w = Window.partitionBy("day").orderBy(F.desc("actions"), F.asc("account_id"))
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_ACCOUNTS)
@@ -284,7 +283,7 @@ def account_activity_profile_query(spark: SparkSession, data_dir: str) -> DataFr
     """One wide row per account: counts per action type, other actions,
     first and last activity, and whether the account is known."""
     t = Tables(spark, data_dir)
-    log = L.dedupe_log(t.player_log)
+    log = L.dedupe_log(t.player_log, "action", "ts")
     counts = [F.count(F.when(F.col("action") == a, 1)).alias(a) for a in L.ALL_ACTIONS]
     wide = log.groupBy("account_id").agg(
         *counts,
@@ -316,7 +315,9 @@ def approx_daily_active_accounts_query(spark: SparkSession, data_dir: str, lg_co
 def approx_damage_quantiles_query(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per day, exact hit count and approximate median and 95th percentile
     damage (values that occur, with bounded rank error)."""
-    hits = _log(spark, data_dir).where((F.col("action") == "hit") & F.col("damage").isNotNull())
+    hits = _log(spark, data_dir, "day", "action", "damage").where(
+        (F.col("action") == "hit") & F.col("damage").isNotNull()
+    )
     return hits.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("damage", [0.5, 0.95], accuracy).alias("q"),
@@ -333,7 +334,7 @@ def replay_farm_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     from larder.operators.grids import tile_changes_by_account
 
     t = Tables(spark, data_dir)
-    log = L.dedupe_log(t.player_log)
+    log = L.dedupe_log(t.player_log, "day", "action", "item", "delta", "cost")
     ledger = L.replay_accounts(log, t.accounts, t.price_list)
     changed = tile_changes_by_account(farm_cells(spark, data_dir), tile_updates(t.player_log), t.plantings)
     return ledger.join(changed, "account_id", "left").select(

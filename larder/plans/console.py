@@ -60,11 +60,7 @@ def final_plans(spark: SparkSession, data_dir: str, before: DataFrame | None = N
     cmds = C.parse_commands(C.dedupe_commands(t.plan_commands))
     if before is not None:
         cmds = cmds.join(before, "plan_id").where(F.col("seq") < F.col("upto")).drop("upto")
-    adds_req = cmds.where(F.col("kind") == "add").select(
-        "plan_id", "seq", F.col("rest").alias("raw")
-    ).withColumn("clean", clean_name("raw"))
-    adds = _matched_adds(C.resolve_plan(adds_req, t.recipe_book))
-    return C.replay_plan(adds, _recipe_removals(cmds))
+    return C.replay_plan(C.plan_events(cmds, t.recipe_book))
 
 
 def replay_plan_commands_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def free_cells_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def tile_updates(log: DataFrame) -> DataFrame:
     """Logged till and untill actions on a cell, copies dropped."""
     return (
-        dedupe_log(log.where(F.col("action").isin("till", "untill")))
+        dedupe_log(log.where(F.col("action").isin("till", "untill")), "grid_id", "row", "col", "ts", "action")
         .where(F.col("grid_id").isNotNull() & F.col("row").isNotNull() & F.col("col").isNotNull())
         .select("grid_id", "row", "col", "ts", "account_id", "seq", F.col("action").alias("op"))
     )
