@@ -15,9 +15,16 @@ ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 ASCII_DIGITS = "0123456789"
 
-# Leading or trailing white space as Python's str.strip sees it: Unicode
-# white space plus the file, group, record and unit separators.
-_OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# The characters Python's str.isspace() accepts, which str.strip() removes:
+# tab, line feed, vertical tab, form feed, carriage return, the file, group,
+# record and unit separators, space, next line, no-break space, ogham space
+# mark, en quad through hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent.  nan, inf, 1/2, 1d and 1_000 fail.
@@ -32,8 +39,9 @@ def as_col(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(as_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space, Unicode white space included
+    (a character-set trim, no regular expression)."""
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:

@@ -80,37 +80,40 @@ def sample_with_topup(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_
     order and the discard pile empties.  Existing hand cards are not output.
     Output: player_id, card_id, pile, pos.  Deck and discard are renumbered
     from 0 in original order; the hand (at most k cards) is numbered deck
-    cards first, then by original pos."""
-    sizes = pile_sizes(piles).select("player_id", "n_deck")
-    rows = piles.where(F.col("pile").isin("deck", "discard")).join(sizes, "player_id")
+    cards first, then by original pos.
+
+    One pass: the pile a player draws from is the deck when it holds k cards
+    and the discard pile otherwise; the draw is a top-k by seeded hash; every
+    kept card's new pos is its rank in its old pile minus the picked cards
+    before it, from one chunked scan over (player, pile)."""
+    rows = piles.where(F.col("pile").isin("deck", "discard")).select("player_id", "card_id", "pile", "pos")
+    sizes = rows.groupBy("player_id").agg(F.count(F.when(F.col("pile") == "deck", 1)).alias("n_deck"))
+    rows = rows.join(sizes, "player_id")
     rich = F.col("n_deck") >= k
-    cols = ["player_id", "card_id", "pos"]
-
-    # Players with a full deck: draw from the deck; the discard pile stays.
-    deck_rich = rows.where(rich & (F.col("pile") == "deck")).select(*cols)
-    deck_rich = mark_picked(deck_rich, pick_top(deck_rich, k, seed)).select(
-        *cols,
-        F.when(F.col("picked"), "hand").otherwise("deck").alias("pile"),
-        "rest_pos",
-        F.lit(0).alias("origin"),
-    )
-    discard_kept = scan.ordinal(
-        rows.where(rich & (F.col("pile") == "discard")).select(*cols), ["player_id"], "pos", "__r"
-    ).select(*cols, F.lit("discard").alias("pile"), (F.col("__r") - 1).alias("rest_pos"), F.lit(1).alias("origin"))
-
-    # Players short of cards: the deck goes to the hand, the discard pile tops up.
-    deck_short = rows.where(~rich & (F.col("pile") == "deck")).select(
-        *cols, F.lit("hand").alias("pile"), F.lit(None).cast("long").alias("rest_pos"), F.lit(0).alias("origin")
+    source = F.when(rich, F.lit("deck")).otherwise(F.lit("discard"))
+    candidates = rows.where(F.col("pile") == source)
+    picked = pick_top(candidates, k, seed, quota=F.when(rich, F.lit(k)).otherwise(F.lit(k) - F.col("n_deck")))
+    per_player = picked.groupBy("player_id").agg(F.collect_list("pos").alias("__picked"))
+    ranked = scan.ordinal(rows, ["player_id", "pile"], "pos", "__r").join(per_player, "player_id", "left")
+    from_source = F.col("pile") == source
+    is_picked = from_source & F.coalesce(F.array_contains("__picked", F.col("pos")), F.lit(False))
+    picked_before = F.when(
+        from_source, F.coalesce(F.size(F.filter("__picked", lambda p: p < F.col("pos"))), F.lit(0))
+    ).otherwise(F.lit(0))
+    new_pile = (
+        F.when(is_picked, "hand")
+        .when(~rich & (F.col("pile") == "deck"), "hand")
+        .when(~rich & (F.col("pile") == "discard"), "deck")
+        .otherwise(F.col("pile"))
     )
-    disc = rows.where(~rich & (F.col("pile") == "discard")).select(*cols, "n_deck")
-    picked = pick_top(disc, k, seed, quota=F.lit(k) - F.col("n_deck"))
-    disc = mark_picked(disc.select(*cols), picked).select(
-        *cols,
-        F.when(F.col("picked"), "hand").otherwise("deck").alias("pile"),
-        "rest_pos",
-        F.lit(1).alias("origin"),
+    out = ranked.select(
+        "player_id",
+        "card_id",
+        new_pile.alias("pile"),
+        "pos",
+        F.when(F.col("pile") == "deck", 0).otherwise(1).alias("origin"),
+        (F.col("__r") - 1 - picked_before).alias("rest_pos"),
     )
-    out = deck_rich.unionByName(discard_kept).unionByName(deck_short).unionByName(disc)
     hand_w = Window.partitionBy("player_id").orderBy("origin", "pos")
     hand = out.where(F.col("pile") == "hand").select(
         "player_id", "card_id", "pile", (F.row_number().over(hand_w) - 1).cast("long").alias("pos")
@@ -158,9 +161,22 @@ def renumber(piles: DataFrame, pile_names: tuple[str, ...] = ("deck", "discard")
 
 def end_turn_and_deal(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Discard every hand (to the end of the discard pile, in hand order),
-    then deal a new hand of k with top-up.  One row per input card."""
-    discarded = transfer_pool(piles.select("player_id", "pile", "pos", "card_id"), "hand", "discard", None)
-    return sample_with_topup(discarded, k, seed)
+    then deal a new hand of k with top-up.  One row per input card.
+
+    The deal renumbers the discard pile anyway, so hand cards only need a
+    position after every discard card that keeps their order: largest
+    discard pos + 1 + their own pos.  No ranking pass is needed."""
+    p = piles.select("player_id", "pile", "pos", "card_id")
+    top = p.groupBy("player_id").agg(F.max(F.when(F.col("pile") == "discard", F.col("pos"))).alias("__top"))
+    moved = p.join(top, "player_id").select(
+        "player_id",
+        F.when(F.col("pile") == "hand", F.lit("discard")).otherwise(F.col("pile")).alias("pile"),
+        F.when(F.col("pile") == "hand", F.coalesce(F.col("__top") + 1, F.lit(0)) + F.col("pos"))
+        .otherwise(F.col("pos"))
+        .alias("pos"),
+        "card_id",
+    )
+    return sample_with_topup(moved, k, seed)
 
 
 def card_mix(piles: DataFrame) -> DataFrame:
