@@ -163,7 +163,11 @@ def approx_distinct_ingredients(items: DataFrame, lg_config_k: int = 14) -> Data
         items.where("valid")
         .groupBy("measure")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg("ingredient", lg_config_k)).alias("distinct_ingredients"),
+            # The sketch skips empty strings, so every name gets a one-character
+            # prefix: still one distinct input per distinct name, '' included.
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "ingredient"), lg_config_k)).alias(
+                "distinct_ingredients"
+            ),
             F.count(F.lit(1)).alias("pieces"),
         )
     )
