@@ -309,17 +309,42 @@ def sort_ingredients(totals: DataFrame) -> DataFrame:
     )
 
 
-def fixed_width_report(sorted_list: DataFrame, widths: DataFrame) -> DataFrame:
-    """Aligned text lines: amount right-aligned, measure centred (odd space
-    on the left), ingredient left-aligned."""
-    j = sorted_list.join(widths, "plan_id")
-    text = F.concat(
+def report_lines(totals: DataFrame) -> DataFrame:
+    """Each plan's list as aligned text lines in code-point order of
+    ingredient, in one pass: the line numbers and the column widths are
+    window functions over the same per-plan partition (a plan's distinct
+    ingredients), so the list is computed and shuffled once."""
+    per_plan = Window.partitionBy("plan_id")
+    ordered = per_plan.orderBy("ingredient")
+    amount_text = decimal_text("amount")
+    j = totals.select(
+        "plan_id",
+        F.row_number().over(ordered).cast("int").alias("line_no"),
+        amount_text.alias("amount_text"),
+        "measure",
+        "ingredient",
+        F.max(F.length(amount_text)).over(per_plan).alias("amount_width"),
+        F.max(F.length("measure")).over(per_plan).alias("measure_width"),
+        F.max(F.length("ingredient")).over(per_plan).alias("name_width"),
+    )
+    return j.select("plan_id", "line_no", _line("amount_text").alias("text"))
+
+
+def _line(amount_text: str) -> Column:
+    return F.concat(
         F.lit("| "),
-        pad_left(decimal_text("amount"), F.col("amount_width")),
+        pad_left(F.col(amount_text), F.col("amount_width")),
         F.lit(" | "),
         centre(F.col("measure"), F.col("measure_width")),
         F.lit("  | "),
         pad_right(F.col("ingredient"), F.col("name_width")),
         F.lit("  |"),
     )
-    return j.select("plan_id", "line_no", text.alias("text"))
+
+
+def fixed_width_report(sorted_list: DataFrame, widths: DataFrame) -> DataFrame:
+    """Aligned text lines from a numbered list and its column widths: amount
+    right-aligned, measure centred (odd space on the left), ingredient
+    left-aligned."""
+    j = sorted_list.join(widths, "plan_id").withColumn("amount_text", decimal_text("amount"))
+    return j.select("plan_id", "line_no", _line("amount_text").alias("text"))

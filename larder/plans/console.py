@@ -177,8 +177,7 @@ def sort_ingredients_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_width_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = shopping_list(spark, data_dir)
-    return C.fixed_width_report(C.sort_ingredients(totals), C.column_widths(totals))
+    return C.report_lines(shopping_list(spark, data_dir))
 
 
 def run_fixed_width_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
