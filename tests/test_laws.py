@@ -4,10 +4,12 @@ seeded draws, approximate statistics, trade settlement and text rendering."""
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import cards as CARDS
@@ -16,6 +18,7 @@ from larder.plans import cards as CP
 from larder.plans import console as CON
 from larder.plans import cookbook as CB
 from larder.sources.tables import Tables
+from tests.conftest import data_root
 
 
 def test_sample_per_group_laws(spark, sf001):
@@ -114,7 +117,9 @@ def test_approx_distinct_counts(spark, sf001):
         assert _within(r.active, ex.loc[(r.day, r.action), "a"]) and r.rows == ex.loc[(r.day, r.action), "n"]
 
 
-def test_settle_trades_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_settle_trades_brute_force(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     t = Tables(spark, sf001)
     got = ACC.settle_trades_query(spark, sf001).toPandas().set_index(["account_id", "seq"])
     log = t.player_log.where("action in ('buy','sell')").select("account_id", "seq", "action", "item").distinct().toPandas()
@@ -143,7 +148,9 @@ def test_settle_trades_brute_force(spark, sf001):
     assert checked == len(got)
 
 
-def test_rendered_widths_and_lines(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rendered_widths_and_lines(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
     lists = CON.shopping_list(spark, sf001).toPandas()
     text = lambda x: np.format_float_positional(x, unique=True, trim="0")
     widths = CON.column_widths_query(spark, sf001).toPandas().set_index("plan_id")
@@ -160,3 +167,49 @@ def test_rendered_widths_and_lines(spark, sf001):
             centred = " " * (gap - gap // 2) + r.measure + " " * (gap // 2)
             want.append(f"| {text(r.amount).rjust(a)} | {centred}  | {r.ingredient.ljust(n)}  |")
         assert lines == want
+
+
+def test_replay_farm_log_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    got = ACC.replay_farm_log_query(spark, sf001).toPandas().set_index("account_id")
+    log = (
+        t.player_log.select("account_id", "seq", "day", "action", "item", "delta", "cost").distinct().toPandas()
+    )
+    prices = {r.item: r for r in t.price_list.toPandas().itertuples()}
+    for acc in t.accounts.toPandas().itertuples():
+        rows = log[log.account_id == acc.account_id].sort_values("seq")
+        if rows.empty:
+            assert acc.account_id not in got.index
+            continue
+        money = 0 if pd.isna(acc.money) else int(acc.money)
+        stock = defaultdict(int)
+        for e in acc.stock if acc.stock is not None else []:
+            stock[e["item"]] += e["qty"]
+        day, energy, admitted, rejected, trades = None, None, 0, 0, 0
+        for r in rows.itertuples():
+            if r.day != day:
+                day, energy = r.day, acc.daily_quota
+            if not pd.isna(r.cost):
+                if r.cost > energy:
+                    rejected += 1
+                    continue
+                energy -= int(r.cost)
+                admitted += 1
+            p = prices.get(r.item)
+            if r.action == "buy":
+                if p is not None and not pd.isna(p.buy_price) and money >= p.buy_price:
+                    money -= int(p.buy_price)
+                    stock[r.item] += 1
+                    trades += 1
+            elif r.action == "sell":
+                if p is not None and not pd.isna(p.sell_price) and stock[r.item] > 0:
+                    money += int(p.sell_price)
+                    stock[r.item] -= 1
+                    trades += 1
+            elif r.item is not None and not pd.isna(r.delta):
+                stock[r.item] = max(0, stock[r.item] + int(r.delta))
+        row = got.loc[acc.account_id]
+        assert (row.money, row.last_day, row.energy_left, row.admitted, row.rejected, row.trades) == (
+            money, day, energy, admitted, rejected, trades
+        )
+        assert dict(row.stock) == {k: v for k, v in stock.items() if v > 0 and k is not None}
