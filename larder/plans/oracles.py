@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Result SQL: the queries whose result plain SQL can state, written as SQL.
 
 Each ``<query>.sql`` file beside this module is DuckDB SQL over views named
 after the stored tables.  The tests run it next to the Spark job and compare

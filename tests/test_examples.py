@@ -275,7 +275,10 @@ def test_card_operators(spark):
         "player_id long, pile string, pos long, card_id long, card string",
     )
     dealt = {r["card_id"]: (r["pile"], r["pos"]) for r in CARDS.sample_with_topup(piles).collect()}
-    by = lambda p, pile: sorted(c for c, v in dealt.items() if c // 100 == p and v[0] == pile)
+
+    def by(player, pile):
+        return sorted(c for c, v in dealt.items() if c // 100 == player and v[0] == pile)
+
     assert len(by(1, "hand")) == 5 and len(by(1, "deck")) == 5
     assert len(by(2, "hand")) == 5 and {200, 201} <= set(by(2, "hand")) and len(by(2, "deck")) == 5
     assert by(2, "discard") == [] and sorted(dealt[c][1] for c in by(2, "deck")) == list(range(5))

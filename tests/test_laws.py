@@ -35,7 +35,10 @@ def test_sample_per_group_laws(spark, sf001):
     merged = a.merge(deck, on=["player_id", "card_id"])
     for _, g in merged[~merged.picked].groupby("player_id"):
         assert list(g.sort_values("pos").rest_pos) == list(range(len(g)))
-    key = lambda df: set(df[df.picked].card_id)
+
+    def key(df):
+        return set(df[df.picked].card_id)
+
     assert key(a) == key(again)
     assert key(a) != key(b)
 
@@ -152,7 +155,10 @@ def test_settle_trades_brute_force(spark, folder):
 def test_rendered_widths_and_lines(spark, folder):
     sf001 = os.path.join(data_root(), folder)
     lists = CON.shopping_list(spark, sf001).toPandas()
-    text = lambda x: np.format_float_positional(x, unique=True, trim="0")
+
+    def text(x):
+        return np.format_float_positional(x, unique=True, trim="0")
+
     widths = CON.column_widths_query(spark, sf001).toPandas().set_index("plan_id")
     report = CON.fixed_width_report_query(spark, sf001).toPandas()
     for pid, g in lists.groupby("plan_id"):
