@@ -75,19 +75,43 @@ def free_cells(cells: DataFrame, plantings: DataFrame, tile: str = TILLED) -> Da
     return cells.where(F.col("tile") == tile).join(plantings.select(*CELL), CELL, "left_anti").select(*CELL)
 
 
+# Updates of one cell are compared in chunks of this many microseconds of
+# event time (one hour), so a cell with a huge share of the log is still
+# split over many window partitions.
+UPDATE_CHUNK_MICROS = 3_600_000_000
+
+
 def _effective_updates(cells: DataFrame, updates: DataFrame, plantings: DataFrame) -> DataFrame:
     """Updates that can act, each with its target tile and whether it changed
-    the tile (see ``apply_cell_updates``)."""
+    the tile (see ``apply_cell_updates``).
+
+    Inside an hour chunk of a cell, an update changes the tile when its target
+    differs from the previous update's target (a bounded window).  The first
+    update of a chunk is compared with the last target of the cell's previous
+    chunk, or with the starting tile, taken from a one-row-per-chunk summary."""
     occupied = plantings.select(*CELL).distinct().withColumn("__occ", F.lit(True))
     ops = (
         updates.join(cells.where(F.col("tile").isin(TILLED, UNTILLED)), CELL)
         .join(occupied, CELL, "left")
         .where((F.col("op") == "till") | ((F.col("op") == "untill") & F.col("__occ").isNull()))
         .withColumn("target", F.when(F.col("op") == "till", TILLED).otherwise(UNTILLED))
+        # A missing time sorts first, so it belongs to the lowest chunk.
+        .withColumn(
+            "__chunk",
+            F.coalesce(F.floor(F.unix_micros("ts") / F.lit(UPDATE_CHUNK_MICROS)), F.lit(-(2**62))).cast("long"),
+        )
+    )
+    order = F.struct("ts", "account_id", "seq")
+    local = Window.partitionBy(*CELL, "__chunk").orderBy("ts", "account_id", "seq")
+    ops = ops.withColumn("__prev", F.lag("target").over(local))
+    chunks = ops.groupBy(*CELL, "__chunk").agg(F.max_by("target", order).alias("__last"), F.min("tile").alias("tile"))
+    by_chunk = Window.partitionBy(*CELL).orderBy("__chunk")
+    chunks = chunks.select(
+        *CELL, "__chunk", F.coalesce(F.lag("__last").over(by_chunk), F.col("tile")).alias("__before_chunk")
     )
-    w = Window.partitionBy(*CELL).orderBy("ts", "account_id", "seq")
-    before = F.coalesce(F.lag("target").over(w), F.col("tile"))
-    return ops.withColumn("changed", F.col("target") != before)
+    ops = ops.join(chunks, [*CELL, "__chunk"])
+    before = F.coalesce(F.col("__prev"), F.col("__before_chunk"))
+    return ops.withColumn("changed", F.col("target") != before).drop("__prev", "__before_chunk", "__chunk")
 
 
 def apply_cell_updates(cells: DataFrame, updates: DataFrame, plantings: DataFrame) -> DataFrame:
