@@ -37,6 +37,11 @@ def read_deck_folder(spark: SparkSession, path: str) -> DataFrame:
     return read_whole_files(spark, path, "file", "content")
 
 
+def read_sectioned_text(spark: SparkSession, path: str, header: str = "Encounter") -> DataFrame:
+    """Typed records of every sectioned text file under ``path``."""
+    return REC.parse_sections(read_whole_files(spark, path, "file", "content"), header).select(*REC.RECORD_COLUMNS)
+
+
 def number_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return REC.number_records(deck_records(spark, data_dir))
 

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from larder.operators import grids as G
 from larder.operators.ledger import dedupe_log
 from larder.sources.tables import Tables
+from larder.sources.text_files import read_whole_files
 
 # Last day of the logged period, and how far the forecast looks ahead.
 CLOSE_DAY = 84
 FORECAST_DAYS = 7
 
 
+def read_char_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Cells of every character-grid file under ``path``; the file path is
+    the grid id."""
+    return G.grid_cells(read_whole_files(spark, path, "grid_id", "content"))
+
+
 def farm_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.grid_cells(Tables(spark, data_dir).farm_maps)
 
