@@ -97,3 +97,17 @@ def test_read_deck_folder(spark):
     assert sorted(((r["kind"], r["value"], r["status"]) for r in recs), key=str) == sorted(
         [("Mite", 3, "ok"), (None, None, "error")], key=str
     )
+
+
+def test_read_char_grid_folder(spark):
+    folder = _tmp()
+    # Two made-up farm maps: one with CRLF endings and a trailing blank line.
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("GSU\r\nSX\r\n\r\n")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("G\n")
+    cells = FM.read_char_grid(spark, folder)
+    per = {os.path.basename(r["grid_id"]): r["n"] for r in cells.groupBy("grid_id").agg(F.count("*").alias("n")).collect()}
+    assert per == {"a.txt": 5, "b.txt": 1}
+    recs = DK.read_sectioned_text(spark, folder)
+    assert recs.where("status = 'ok'").count() == 0
