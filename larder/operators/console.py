@@ -156,41 +156,58 @@ def recipe_contributions(items: DataFrame) -> DataFrame:
     )
 
 
+def contribution_order(entry_seq: Column, pos: Column) -> Column:
+    """(entry_seq, pos) as one long that sorts the same way, so the first
+    contribution can be found by a hash aggregation (a min over a long)
+    instead of a sort.  pos is below 2**31; entry_seq must lie within
+    +/-2**32, and a larger one fails the job rather than mis-order."""
+    fits = entry_seq.between(-(1 << 32), 1 << 32)
+    key = entry_seq.cast("long") * F.lit(1 << 31) + pos.cast("long")
+    return F.when(fits, key).otherwise(F.raise_error(F.lit("entry_seq outside +/-2**32")).cast("long"))
+
+
 def generate_shopping_list(plan: DataFrame, items: DataFrame) -> DataFrame:
     """Roll plans up into shopping lists.
 
     plan: plan_id, entry_seq, recipe_seq.  items: parsed pieces.  One row per
     plan and exact ingredient: amount summed over every entry (a recipe
     planned twice counts twice), measure of the first contribution by
-    (entry_seq, pos), skipped_pieces the plan's invalid pieces.  The pieces
-    are aggregated per recipe before the join, so the join output grows with
-    entries times distinct ingredients, not with raw pieces."""
-    per_recipe = recipe_contributions(items)
-    rolled = (
+    (entry_seq, pos), skipped_pieces the plan's invalid pieces.
+
+    Pieces are aggregated per recipe, ingredient and measure before the
+    join, so the join output grows with entries times distinct ingredients,
+    not with raw pieces, and both aggregations are hash aggregations.  The
+    final step works on a plan's few rows per ingredient (one per measure)
+    with windows partitioned by plan, which share one shuffle."""
+    per_measure = items.groupBy("recipe_seq", "ingredient", "measure").agg(
+        F.sum("amount").alias("amount"),
+        F.min("pos").alias("pos"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid"),
+    )
+    by_measure = (
         plan.select("plan_id", "entry_seq", "recipe_seq")
-        .join(per_recipe, "recipe_seq")
-        .groupBy("plan_id", "ingredient")
+        .join(per_measure, "recipe_seq")
+        .groupBy("plan_id", "ingredient", "measure")
         .agg(
             F.sum("amount").alias("amount"),
-            F.min(F.struct("entry_seq", F.col("first.pos").alias("pos"), F.col("first.measure").alias("m"))).alias(
-                "f"
-            ),
+            F.min(contribution_order(F.col("entry_seq"), F.col("pos"))).alias("first"),
             F.sum("invalid").alias("invalid"),
         )
     )
-    # A plan's rows are its distinct ingredients, so this window is bounded
-    # by the ingredient vocabulary however busy the plan is.
     per_plan = Window.partitionBy("plan_id")
+    per_ingredient = Window.partitionBy("plan_id", "ingredient")
     return (
-        rolled.withColumn(
+        by_measure.withColumn(
             "skipped_pieces", F.sum(F.when(F.col("ingredient").isNull(), F.col("invalid"))).over(per_plan)
         )
-        .where(F.col("ingredient").isNotNull())
+        .withColumn("total", F.sum("amount").over(per_ingredient))
+        .withColumn("first_of_all", F.min("first").over(per_ingredient))
+        .where(F.col("ingredient").isNotNull() & (F.col("first") == F.col("first_of_all")))
         .select(
             "plan_id",
             "ingredient",
-            "amount",
-            F.col("f.m").alias("measure"),
+            F.col("total").alias("amount"),
+            "measure",
             F.coalesce("skipped_pieces", F.lit(0)).cast("long").alias("skipped_pieces"),
         )
     )
