@@ -28,6 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
+# Numbering a whole table (no key) combines its chunk summaries in one
+# window; wide chunks keep that to about 240 000 rows per 10**12 positions.
+GLOBAL_CHUNK_WIDTH = 1 << 22
 
 _CHUNK = "__chunk"
 
@@ -110,14 +113,16 @@ def ordinal(
     order: str,
     out: str,
     *,
-    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... within ``keys`` by a unique integral ``order``.
 
     The same as ``row_number()`` over a window partitioned by ``keys``, but no
     task ever holds more than ``chunk_width`` positions of one key.  With no
-    keys it numbers the whole table without a single-partition window."""
-    return prefix_scan(df, keys, order, {out: F.lit(1).cast("long")}, chunk_width=chunk_width)
+    keys the rows are numbered in parallel chunks and only the per-chunk
+    summaries (one row per GLOBAL_CHUNK_WIDTH positions) meet in one window."""
+    width = chunk_width or (DEFAULT_CHUNK_WIDTH if keys else GLOBAL_CHUNK_WIDTH)
+    return prefix_scan(df, keys, order, {out: F.lit(1).cast("long")}, chunk_width=width)
 
 
 def floored(total: str | Column, total_min: str | Column, opening: str | Column) -> Column:
