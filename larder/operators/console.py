@@ -279,26 +279,30 @@ def deduct_from_list(totals: DataFrame, deductions: DataFrame) -> DataFrame:
 def apply_removals_in_order(totals: DataFrame, ops: DataFrame) -> DataFrame:
     """Apply ingredient removals one at a time in seq order, as the console
     does: each subtracts from the current amount, a result below zero drops
-    the row for good, an exact zero stays, a negative amount adds.
-
-    ops: plan_id, ingredient, seq, amount.  Each (plan, ingredient) sequence
-    is folded with ``aggregate`` in the JVM, so floating-point results match
-    step-by-step subtraction exactly."""
-    grouped = ops.groupBy("plan_id", "ingredient").agg(
-        F.array_sort(F.collect_list(F.struct("seq", F.col("amount").alias("x")))).alias("__ops")
+    the row for good, an exact zero stays, a negative amount adds.  Removals
+    of names not on the list do nothing.
+
+    ops: plan_id, ingredient, seq, amount.  The list amount and the negated
+    removals form one sequence per (plan, ingredient); a running sum over it
+    in seq order adds term by term, so it equals step-by-step subtraction
+    exactly, and the row is gone once a running value after a removal falls
+    below zero.  The window spills to disk rather than holding a group in
+    memory."""
+    keys = ["plan_id", "ingredient"]
+    start = totals.select(*keys, F.lit(None).cast("long").alias("seq"), F.col("amount").alias("v"))
+    steps = ops.join(totals.select(*keys), keys, "left_semi").select(*keys, "seq", (-F.col("amount")).alias("v"))
+    w = Window.partitionBy(*keys).orderBy(F.col("seq").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    joined = totals.join(grouped, ["plan_id", "ingredient"], "left")
-    init = F.struct(F.col("amount").alias("a"), F.lit(False).alias("gone"))
-
-    def step(acc, op):
-        v = acc["a"] - op["x"]
-        return F.when(acc["gone"], acc).otherwise(F.struct(v.alias("a"), (v < 0).alias("gone")))
-
-    folded = joined.withColumn(
-        "__s", F.when(F.col("__ops").isNull(), init).otherwise(F.aggregate("__ops", init, step))
+    walked = start.unionByName(steps).withColumn("run", F.sum("v").over(w))
+    final = walked.groupBy(*keys).agg(
+        F.max_by("run", F.coalesce("seq", F.lit(-(2**63)))).alias("amount"),
+        F.min(F.when(F.col("seq").isNotNull(), F.col("run"))).alias("low"),
     )
-    return folded.where(~F.col("__s.gone")).select(
-        "plan_id", "ingredient", F.col("__s.a").alias("amount"), "measure"
+    return (
+        final.where(F.col("low").isNull() | (F.col("low") >= 0))
+        .join(totals.select(*keys, "measure"), keys)
+        .select(*keys, "amount", "measure")
     )
 
 
