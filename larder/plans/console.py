@@ -151,14 +151,18 @@ def shopping_list_session_query(spark: SparkSession, data_dir: str) -> DataFrame
     """The list each plan's console shows at the end.
 
     Only the last regeneration ('g') matters: it rolls up the plan as it was
-    then, and the rm -i commands after it are applied one by one."""
+    then, and the rm -i commands after it are applied one by one.  Commands
+    are parsed once; each plan's last regeneration is attached with one join
+    and splits them into the commands before it and the removals after it."""
+    t = Tables(spark, data_dir)
     cmds = _commands(spark, data_dir)
     last_g = cmds.where(F.col("kind") == "g").groupBy("plan_id").agg(F.max("seq").alias("upto"))
-    plan_then = final_plans(spark, data_dir, before=last_g)
-    items = explode_ingredients(Tables(spark, data_dir).recipe_book)
+    timed = cmds.join(last_g, "plan_id")
+    plan_then = C.replay_plan(C.plan_events(timed.where(F.col("seq") < F.col("upto")), t.recipe_book))
+    items = explode_ingredients(t.recipe_book)
     listed = C.generate_shopping_list(plan_then, items).select("plan_id", "ingredient", "amount", "measure")
-    later = _ingredient_removals(cmds).join(last_g, "plan_id").where(F.col("seq") > F.col("upto"))
-    return C.apply_removals_in_order(listed, later.select("plan_id", "ingredient", "seq", "amount"))
+    later = _ingredient_removals(timed.where(F.col("seq") > F.col("upto")))
+    return C.apply_removals_in_order(listed, later)
 
 
 def run_shopping_list_session(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
