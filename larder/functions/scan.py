@@ -47,7 +47,7 @@ def prefix_scan(
     running_min: Sequence[str] = (),
     *,
     totals: bool = False,
-    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """For each ``name -> value`` in ``sums``, add column ``name``: the sum of
     ``value`` over the rows of the same ``keys`` whose ``order`` is at or
@@ -62,7 +62,8 @@ def prefix_scan(
     """
     keys = list(keys)
     names = list(sums)
-    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(chunk_width)).cast("long"))
+    width = chunk_width or DEFAULT_CHUNK_WIDTH
+    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(width)).cast("long"))
     for n in names:
         d = d.withColumn(f"__v_{n}", _col(sums[n]))
     local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -142,7 +143,7 @@ def floored_balance(
     opening: str | Column,
     out: str,
     *,
-    chunk_width: int = DEFAULT_CHUNK_WIDTH,
+    chunk_width: int | None = None,
 ) -> DataFrame:
     """Balance after each change when it is floored at zero after every change,
     starting from ``opening`` (see ``floored``)."""
