@@ -3,17 +3,19 @@
 
 A file arrives as one row (path, whole text); its lines are exploded with
 their line numbers and sections are numbered by a running count of headers.
-Every window here is partitioned by file, and a file is one row of input,
-so no window holds more than one file.
+Running counts use the chunked scan of ``larder.functions.scan`` keyed by
+file (or file and section), so after the read even a very large file is
+numbered by many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions import scan
 from larder.functions.text import PLAIN_INTEGER, is_blank, strip_space
 
 # Monster kinds the encounter summaries count as known (exact case).
@@ -41,14 +43,11 @@ def parse_sections(files: DataFrame, header: str = "Encounter") -> DataFrame:
     NULL section and status 'error'; a section without records gives one
     'empty' row.  Output: file, section, pos, kind, value, status, line_no,
     line."""
-    lines = file_lines(files)
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_header = F.col("line").startswith(header)
-    lines = lines.withColumn("is_header", is_header).withColumn(
-        "__h", F.sum(F.when(is_header, 1).otherwise(0)).over(w)
-    )
-    lines = lines.withColumn("section", F.when(F.col("__h") > 0, F.col("__h") - 1).cast("int"))
+    lines = file_lines(files).withColumn("is_header", is_header)
     kept = lines.where(F.col("is_header") | ~is_blank("line"))
+    kept = scan.prefix_scan(kept, ["file"], "line_no", {"__h": F.col("is_header").cast("long")})
+    kept = kept.withColumn("section", F.when(F.col("__h") > 0, F.col("__h") - 1).cast("int")).drop("__h")
 
     records = kept.where(~F.col("is_header"))
     trimmed = strip_space("line")
@@ -61,11 +60,13 @@ def parse_sections(files: DataFrame, header: str = "Encounter") -> DataFrame:
         & F.coalesce(value.rlike(PLAIN_INTEGER), F.lit(False))
         & number.isNotNull()
     )
-    wpos = Window.partitionBy("file", "section").orderBy("line_no")
+    # Records before the first header share a NULL section; number them as -1.
+    records = records.withColumn("__sec", F.coalesce("section", F.lit(-1)))
+    records = scan.ordinal(records, ["file", "__sec"], "line_no", "__n")
     records = records.select(
         "file",
         "section",
-        (F.row_number().over(wpos) - 1).cast("int").alias("pos"),
+        (F.col("__n") - 1).cast("int").alias("pos"),
         F.when(good, F.get(tokens, 0)).alias("kind"),
         F.when(good, number).alias("value"),
         F.when(good, "ok").otherwise("error").alias("status"),
@@ -94,9 +95,11 @@ def number_records(records: DataFrame, kinds: Sequence[str] = KNOWN_KINDS) -> Da
     """Number each file's known records from 0 without gaps, across sections,
     in (section, pos) order; unknown kinds are dropped."""
     known = records.where((F.col("status") == "ok") & F.col("kind").isin(list(kinds)))
-    w = Window.partitionBy("file").orderBy("section", "pos")
-    return known.select(
-        "file", "section", "pos", "kind", "value", (F.row_number().over(w) - 1).cast("long").alias("monster_no")
+    # Within a file, (section, pos) runs in line order, so the line number
+    # orders the records the same way.
+    numbered = scan.ordinal(known, ["file"], "line_no", "__n")
+    return numbered.select(
+        "file", "section", "pos", "kind", "value", (F.col("__n") - 1).cast("long").alias("monster_no")
     )
 
 
