@@ -264,18 +264,15 @@ def action_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_accounts_per_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest accounts per day.  Per-day rows are one per active account
-    (the log is aggregated first), the day total is a window over the same
-    per-day partition, and the rank filter keeps the leading rows only."""
+    """The busiest accounts per day.  The rank filter becomes a window group
+    limit that Spark also applies before the shuffle, so only the leading
+    rows of each day travel; day totals come from a separate aggregation
+    (one row per day) joined to the ten rows per day."""
     per = _log(spark, data_dir, "day").groupBy("day", "account_id").agg(F.count(F.lit(1)).alias("actions"))
-    day = Window.partitionBy("day")
+    totals = per.groupBy("day").agg(F.sum("actions").alias("__total"))
     ranked = Window.partitionBy("day").orderBy(F.desc("actions"), F.asc("account_id"))
-    top = (
-        per.withColumn("__total", F.sum("actions").over(day))
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= TOP_ACCOUNTS)
-    )
-    return top.select(
+    top = per.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP_ACCOUNTS)
+    return top.join(totals, "day").select(
         "day",
         F.col("rank").cast("int"),
         "account_id",
