@@ -25,6 +25,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def data_folder(name: str) -> str:
+    """A data set under TEST_DATA_DIR; tests of a data set that is not there
+    are skipped."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="larder-tests-")

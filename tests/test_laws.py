@@ -4,7 +4,6 @@ seeded draws, approximate statistics, trade settlement and text rendering."""
 from __future__ import annotations
 
 import math
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -18,7 +17,7 @@ from larder.plans import cards as CP
 from larder.plans import console as CON
 from larder.plans import cookbook as CB
 from larder.sources.tables import Tables
-from tests.conftest import data_root
+from tests.conftest import data_folder
 
 
 def test_sample_per_group_laws(spark, sf001):
@@ -122,7 +121,7 @@ def test_approx_distinct_counts(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_settle_trades_brute_force(spark, folder):
-    sf001 = os.path.join(data_root(), folder)
+    sf001 = data_folder(folder)
     t = Tables(spark, sf001)
     got = ACC.settle_trades_query(spark, sf001).toPandas().set_index(["account_id", "seq"])
     log = t.player_log.where("action in ('buy','sell')").select("account_id", "seq", "action", "item").distinct().toPandas()
@@ -153,7 +152,7 @@ def test_settle_trades_brute_force(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_rendered_widths_and_lines(spark, folder):
-    sf001 = os.path.join(data_root(), folder)
+    sf001 = data_folder(folder)
     lists = CON.shopping_list(spark, sf001).toPandas()
 
     def text(x):
