@@ -123,6 +123,19 @@ def merge_into_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.merge_into_list(totals, additions)
 
 
+def run_merge_into_list(spark: SparkSession, list_dir: str, additions: DataFrame) -> DataFrame:
+    """Upsert ``additions`` (plan_id, ingredient, amount, measure, entry_seq,
+    pos) into the stored list table at ``list_dir``: known rows get the
+    added amount, new rows are inserted, other rows stay as they were.  The
+    merged table is staged beside the old one and then written over it."""
+    stored = spark.read.parquet(list_dir).select("plan_id", "ingredient", "amount", "measure")
+    merged = C.merge_into_list(stored, additions)
+    staged = f"{list_dir.rstrip('/')}.next"
+    merged.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(list_dir)
+    return spark.read.parquet(list_dir)
+
+
 def _ingredient_removals(cmds: DataFrame) -> DataFrame:
     return cmds.where((F.col("kind") == "rm_i") & F.col("rm_amount").isNotNull()).select(
         "plan_id", "seq", F.col("rm_ingredient").alias("ingredient"), F.col("rm_amount").alias("amount")

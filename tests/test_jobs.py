@@ -111,3 +111,21 @@ def test_read_char_grid_folder(spark):
     assert per == {"a.txt": 5, "b.txt": 1}
     recs = DK.read_sectioned_text(spark, folder)
     assert recs.where("status = 'ok'").count() == 0
+
+
+def test_merge_job_upserts_stored_list(spark):
+    out = _tmp()
+    lists = f"{out}/lists"
+    # A made-up stored list and additions: one known row, one new row.
+    spark.createDataFrame(
+        [(1, "rice", 100.0, "g"), (1, "salt", 1.0, "tsp"), (2, "oil", 2.0, "tbsp")],
+        "plan_id long, ingredient string, amount double, measure string",
+    ).write.parquet(lists)
+    adds = spark.createDataFrame(
+        [(1, "rice", 50.0, "kg", 7, 0), (1, "leek", 1.0, "piece", 7, 1)],
+        "plan_id long, ingredient string, amount double, measure string, entry_seq long, pos int",
+    )
+    got = {(r["plan_id"], r["ingredient"]): (r["amount"], r["measure"])
+           for r in CON.run_merge_into_list(spark, lists, adds).collect()}
+    assert got == {(1, "rice"): (150.0, "g"), (1, "salt"): (1.0, "tsp"), (2, "oil"): (2.0, "tbsp"),
+                   (1, "leek"): (1.0, "piece")}
