@@ -74,3 +74,62 @@ def test_piece_parsing_matches_python(spark, pieces):
     got = {r["draft_id"]: (r["amount"], r["measure"], r["ingredient"], r["valid"]) for r in R.parse_lines(df).collect()}
     for i, p in enumerate(pieces):
         assert got[i] == _python_parse(p), p
+
+
+def _floored_loop(opening, deltas):
+    out, b = [], opening
+    for d in deltas:
+        b = max(0, b + d)
+        out.append(b)
+    return out
+
+
+def _drawdown_loop(block, hp, damages):
+    out = []
+    for d in damages:
+        unc = 0
+        if d > 0:
+            if hp <= 0:
+                unc = d
+            else:
+                take = min(block, d)
+                block -= take
+                rest = d - take
+                hit = min(hp, rest)
+                hp -= hit
+                unc = rest - hit
+        out.append((block, hp, unc))
+    return out
+
+
+# Made-up account histories: an opening value and a run of signed changes.
+HISTORIES = st.lists(
+    st.tuples(st.integers(0, 20), st.lists(st.integers(-15, 15), min_size=1, max_size=12)), min_size=1, max_size=25
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(HISTORIES, st.sampled_from([1, 2, 5]))
+def test_floored_balance_matches_loop(spark, histories, width):
+    rows = [(k, i + 1, d, o) for k, (o, ds) in enumerate(histories) for i, d in enumerate(ds)]
+    df = spark.createDataFrame(rows, "k long, seq long, delta long, opening long")
+    got = scan.floored_balance(df, ["k"], "seq", "delta", "opening", "b", chunk_width=width).collect()
+    got = {(r["k"], r["seq"]): r["b"] for r in got}
+    for k, (o, ds) in enumerate(histories):
+        assert [got[(k, i + 1)] for i in range(len(ds))] == _floored_loop(o, ds)
+
+
+@settings(max_examples=5, deadline=None)
+@given(HISTORIES, st.integers(0, 10))
+def test_drawdown_matches_loop(spark, histories, block):
+    from larder.operators import ledger as L
+
+    hits = [(k, i + 1, d) for k, (_, ds) in enumerate(histories) for i, d in enumerate(ds)]
+    openings = [(k, block, hp) for k, (hp, _) in enumerate(histories)]
+    got = L.drawdown_balances(
+        spark.createDataFrame(hits, "account_id long, seq long, damage long"),
+        spark.createDataFrame(openings, "account_id long, block long, hp long"),
+    ).collect()
+    got = {(r["account_id"], r["seq"]): (r["block_after"], r["hp_after"], r["uncovered"]) for r in got}
+    for k, (hp, ds) in enumerate(histories):
+        assert [got[(k, i + 1)] for i in range(len(ds))] == _drawdown_loop(block, hp, ds)
