@@ -218,3 +218,14 @@ def test_replay_farm_log_brute_force(spark, sf001):
             money, day, energy, admitted, rejected, trades
         )
         assert dict(row.stock) == {k: v for k, v in stock.items() if v > 0 and k is not None}
+
+
+def test_deals_do_not_depend_on_partitioning(spark, sf001):
+    piles = Tables(spark, sf001).card_piles
+    cols = ["card_id", "pile", "pos"]
+    for deal in (CARDS.sample_with_topup, CARDS.end_turn_and_deal):
+        a = deal(piles).toPandas().sort_values("card_id")[cols].reset_index(drop=True)
+        b = deal(piles.repartition(11, "card")).toPandas().sort_values("card_id")[cols].reset_index(drop=True)
+        assert a.equals(b)
+        c = deal(piles, seed=99).toPandas().sort_values("card_id")[cols].reset_index(drop=True)
+        assert not a.equals(c)
