@@ -129,3 +129,13 @@ def test_merge_job_upserts_stored_list(spark):
            for r in CON.run_merge_into_list(spark, lists, adds).collect()}
     assert got == {(1, "rice"): (150.0, "g"), (1, "salt"): (1.0, "tsp"), (2, "oil"): (2.0, "tbsp"),
                    (1, "leek"): (1.0, "piece")}
+
+
+def test_day_close_overwrites_only_its_day(spark, sf001):
+    out = f"{_tmp()}/close"
+    FM.run_farm_day_close(spark, sf001, out, as_of_day=83)
+    first = FM.run_farm_day_close(spark, sf001, out, as_of_day=84).count()
+    again = FM.run_farm_day_close(spark, sf001, out, as_of_day=84).count()
+    stored = spark.read.parquet(out)
+    per_day = {r["close_day"]: r["n"] for r in stored.groupBy("close_day").agg(F.count("*").alias("n")).collect()}
+    assert first == again == per_day[84] and per_day[83] == per_day[84]
