@@ -215,7 +215,9 @@ def generate_shopping_list(plan: DataFrame, items: DataFrame) -> DataFrame:
 
 def measure_conflicts(plan: DataFrame, items: DataFrame) -> DataFrame:
     """Plan rows whose contributions use two or more distinct measures, with
-    the sorted measures and the measure the roll-up keeps."""
+    the sorted measures and the measure the roll-up keeps.  The per-measure
+    steps are hash aggregations; only the last step, over a plan's few
+    measures per ingredient, picks the kept measure."""
     per_measure = (
         items.where("valid")
         .groupBy("recipe_seq", "ingredient", "measure")
@@ -225,16 +227,16 @@ def measure_conflicts(plan: DataFrame, items: DataFrame) -> DataFrame:
         plan.select("plan_id", "entry_seq", "recipe_seq")
         .join(per_measure, "recipe_seq")
         .groupBy("plan_id", "ingredient", "measure")
-        .agg(F.min(F.struct("entry_seq", "pos")).alias("first"))
+        .agg(F.min(contribution_order(F.col("entry_seq"), F.col("pos"))).alias("first"))
     )
     return (
         by_plan.groupBy("plan_id", "ingredient")
         .agg(
             F.array_sort(F.collect_list("measure")).alias("measures"),
-            F.min(F.struct("first", "measure")).alias("k"),
+            F.min_by("measure", "first").alias("kept"),
         )
         .where(F.size("measures") >= 2)
-        .select("plan_id", "ingredient", "measures", F.col("k.measure").alias("kept"))
+        .select("plan_id", "ingredient", "measures", "kept")
     )
 
 
