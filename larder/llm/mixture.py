@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType
 from larder.llm.tables import table, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 256
+BLOCK_WORDS = 128
 SHARD_BLOCKS = 1 << 16
 # Documents whose places in their source's stream one task sums up.
 BUCKET_DOCUMENTS = 4096
