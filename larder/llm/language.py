@@ -122,7 +122,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000,
     The network learns from ``labelled`` (text, lang): from a stretch of up to
     1,000 characters of ``sample`` of its texts, chosen by their hash.  It then
     reads each whole text in windows of 256 bytes, and the windows' mean
-    probabilities decide.
+    probabilities, weighted by what they hold, decide.
 
     Returns one row per document: doc_id, lang_pred (a learned language) and
     score (its probability).  A text that is null or has no letter, or any text
@@ -144,6 +144,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000,
             for rows, text in scans(batch, "text", 1 << 20):
                 windows, before = as_windows(text)
                 chances = np.zeros((len(windows) + 1, len(net.languages)))
+                held = np.append((windows > 0).sum(axis=1), 0)
                 for at in range(0, len(windows), 64):
                     part = windows[at : at + 64].astype(np.int32)
                     two = part[:, :-1] * SYMBOLS + part[:, 1:]
@@ -155,7 +156,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000,
                             total += np.take(places_, (two if len(places_) > SYMBOLS else part)[:, 2 * k : 2 * k + n], axis=0)
                         maxima.append(total.max(axis=1))
                     chances[at : at + 64][: len(part)] = net.probabilities(np.concatenate(maxima, axis=1))
-                means = np.add.reduceat(chances, before[:-1], axis=0) / np.maximum(1, np.diff(before))[:, None]
+                total = np.maximum(1, np.add.reduceat(held, before[:-1]))
+                means = np.add.reduceat(chances * held[:, None], before[:-1], axis=0) / total[:, None]
                 known = rows.column("letters").to_numpy(zero_copy_only=False).astype(bool)
                 best = np.where(known, means.argmax(axis=1), len(net.languages))
                 score = np.where(known, means.max(axis=1), 0.0)
