@@ -157,6 +157,11 @@ def main_text(page: str, weights: Weights | None = None) -> str:
     found = list(pieces(page))
     scores = [weights.score(p) for p in found]
     start, end = best_run(scores)
+    # A block is in or out as a whole.
+    while 0 < start < end and found[start - 1].tag.lstrip("/") not in _BLOCK:
+        start -= 1
+    while start < end < len(found) and found[end].tag.lstrip("/") not in _BLOCK:
+        end += 1
     blocks, now, worth = [], [], 0.0
     for piece, score in [*zip(found[start:end], scores[start:end]), (Piece("hr", "", frozenset()), 0.0)]:
         if piece.tag.lstrip("/") in _BLOCK:
