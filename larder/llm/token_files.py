@@ -9,13 +9,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm.tables import table
-from larder.llm.text_bytes import scans
+from larder.llm.text_bytes import as_bytes, scans
 from larder.session import work_dir
 
 # Bytes of words and ids that a worker remembers before it starts afresh.
@@ -46,16 +47,27 @@ class WordEncoder:
         self.known.update((w, self.known[w[:n]] + self.known[w[n:]]) for w, n in split.items())
         self.held += sum(len(w) + len(self.known[w]) for w in words)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
+    def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a run of texts, each with ``end_id`` after it, and their number
+        for each text."""
         # Some letters with a combining mark have a composed form in lower case only.
-        split = [(t if b"\xcc" in t or b"\xcd" in t else t.lower()).split() for t in texts]
+        marks = np.isin(as_bytes(text)[0], (0xCC, 0xCD)).any()
+        lists = pc.ascii_split_whitespace(text if marks else pc.ascii_lower(text))
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
         if self.held > REMEMBERED_BYTES:
             self.known, self.held = {}, 0
-        new = set().union(*split).difference(self.known)
+        new = set(distinct).difference(self.known)
         if new:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        each = [*map(self.known.__getitem__, distinct), np.array([end_id], "<i4").tobytes()]
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
+        which = np.insert(words.indices.to_numpy(), ends, len(distinct))
+        upto = np.cumsum(sizes[which])
+        place = np.repeat(starts[which] - upto + sizes[which], sizes[which]) + np.arange(upto[-1])
+        return np.frombuffer(b"".join(each), "<i4")[place], np.diff(upto[ends + np.arange(len(ends))], prepend=0)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -87,20 +99,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     repeated ones stay, next to each other."""
     with open(tokenizer_file, encoding="utf-8") as file:
         specification = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, at, part = word_encoder(specification.value), 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows, text in scans(batch, "text"):
-                ids = [x + end for x in encoder.encode(text.cast(pa.large_binary()).to_pylist())]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
+                ids, counts = encoder.encode(text, end_id)
                 ends = np.cumsum(counts)
-                listed = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                )
+                listed = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), part, np.int32)), rows.column("doc_id")]
+                    [pa.array(np.full(len(rows), part, np.int32)), rows.column("doc_id")]
                     + [pa.array(at + ends - counts), pa.array(counts), listed],
                     ["part", "doc_id", "at", "n_tokens", "ids"],
                 )
@@ -121,7 +129,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    return stored.join(offsets, "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    # One row per partition is always small.
+    return stored.join(F.broadcast(offsets), "part").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
