@@ -147,8 +147,11 @@ class Mixture:
         return cut.select("row", "s", "block", (opens - F.col("start")).alias("first"), (closes - opens).alias("words"))
 
     def taken(self) -> DataFrame:
-        """The pieces that the mixture takes, one row for each time."""
-        return self.pieces().join(self.slots(), ["s", "block"])
+        """The pieces that the mixture takes, one row for each time.
+
+        The slots are made from few rows, so without the hint Spark would think
+        them small enough to send to every task."""
+        return self.pieces().join(self.slots().hint("merge"), ["s", "block"])
 
 
 def _sized(docs: DataFrame) -> DataFrame:
