@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import table
+from larder.llm.tables import table, written
 from larder.session import work_dir
 
 VERSION = "WARC/1.1"
@@ -128,18 +128,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(archived: DataFrame) -> DataFrame:
     """Give every revisit record what its original response holds: its page_id
-    as refers_to, and the size of the payload."""
-    originals = (
-        archived.where("record_type = 'response'")
-        .groupBy(F.col("record_id").alias("refers_to"))
-        .agg(F.min("page_id").alias("original"), F.min("payload_bytes").alias("original_bytes"))
+    as refers_to, and the size of the payload.  Only revisits are joined."""
+    responses = archived.where("record_type = 'response'")
+    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.min("page_id").alias("original"), F.min("payload_bytes").alias("bytes")
     )
-    return archived.join(originals, "refers_to", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        "payload_digest",
-        "record_type",
-        F.col("original").alias("refers_to"),
+    revisits = archived.where("record_type = 'revisit'").drop("payload_bytes").join(originals, "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.select(columns).unionByName(
+        revisits.drop("refers_to").withColumnsRenamed({"original": "refers_to", "bytes": "payload_bytes"}).select(columns)
     )
 
 
@@ -148,6 +145,6 @@ def archive_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     path = work_dir(spark, "archives")
     write_archives(pages, path)
-    found = resolve_revisits(read_archives(spark, path).drop("html", "url"))
+    found = resolve_revisits(written(read_archives(spark, path).drop("html", "url"), "archive-headers"))
     kind = pages.schema["page_id"].dataType
     return found.withColumns({n: F.col(n).cast(kind) for n in ("page_id", "refers_to")})
