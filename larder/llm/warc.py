@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -44,7 +45,7 @@ def _lines(*fields: tuple[str, Column]) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write pages (page_id, url, html) as WARC files, one record each.
+    """Write pages (page_id, url, html) as gzipped WARC files, one record each.
 
     Of the pages with equal payloads, the one with the smallest page_id is a
     response record; the others are revisit records, which refer to it and
@@ -82,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     # Every record ends with two line ends, which is also the separator here.
     records.select(F.concat(F.lit(f"{VERSION}\r\n"), head, F.lit("\r\n"), "block").alias("value")).write.option(
         "lineSep", "\r\n\r\n"
-    ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -109,7 +110,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for head, payload in records(content.as_py()):
+                for head, payload in records(gzip.decompress(content.as_py())):
                     digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                     revisit = head["WARC-Type"] == "revisit"
                     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
