@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.llm.contamination import contaminated_documents
 from larder.llm.mixture import mixed_documents
 from larder.llm.near_duplicates import near_duplicates
-from larder.llm.quality import labelled_documents, score_quality
+from larder.llm.quality import learnable_labels, score_quality
 from larder.llm.tables import table, written
 from larder.llm.token_files import store_tokens
 
@@ -21,8 +21,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose lines are mostly good."""
-    known = labelled_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
-    bad = score_quality(docs, known).where("predicted = 0").select("doc_id").distinct()
+    labels = learnable_labels(table(spark, data_dir, "labels"))
+    bad = score_quality(docs, table(spark, data_dir, "documents"), labels).where("predicted = 0").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(bad, "doc_id", "left_anti")
 
 

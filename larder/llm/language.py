@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import table
+from larder.llm.tables import sampled, table
 from larder.llm.text_bytes import as_bytes, scans
 
 UNKNOWN = "und"
@@ -116,21 +116,22 @@ def train(texts: list[str], labels: list[str], passes: int = 6, batch: int = 64,
     return net
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 4000, seed: int = 0) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 1000, seed: int = 0) -> DataFrame:
     """Predict the language of documents (doc_id, text).
 
-    The network learns from ``labelled`` (text, lang): from a stretch of up to
-    1,000 characters of ``sample`` of its texts, chosen by their hash.  It then
+    The network learns from ``labelled`` (doc_id, text, lang): from a stretch of
+    up to 1,000 characters of about ``sample`` texts of each language, chosen by
+    the hash of their id.  It then
     reads each whole text in windows of 256 bytes, and the windows' mean
     probabilities, weighted by what they hold, decide.
 
     Returns one row per document: doc_id, lang_pred (a learned language) and
     score (its probability).  A text that is null or has no letter, or any text
     if there is nothing to learn from, gives ``und`` with score 0."""
-    usable = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
-    start = F.pmod(F.xxhash64("text", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - 999)).cast("int") + 1
-    chosen = usable.select("lang", F.substring("text", start, F.lit(1000)).alias("part"), F.xxhash64("text").alias("h"))
-    rows = chosen.orderBy("h", "lang").limit(sample).collect()
+    chosen = sampled(labelled.where("lang is not null").select("doc_id", "text", "lang"), sample, "lang")
+    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.length("text") - 999)).cast("int") + 1
+    parts = chosen.where(F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", F.substring("text", start, F.lit(1000)).alias("part"))
+    rows = parts.orderBy("doc_id").collect()
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not rows:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import table
+from larder.llm.tables import sampled, table
 from larder.llm.text_bytes import SPACE, as_bytes, runs, scans
 
 # Kinds of bytes whose shares describe a line.
@@ -151,28 +151,23 @@ def train(texts: list[str], labels: list[int], steps: int = 300, rate: float = 0
     return field
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = 4000) -> DataFrame:
+def score_quality(docs: DataFrame, corpus: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
     """Score the quality of documents (doc_id, text).
 
-    The field learns from ``labelled`` (text, quality 0 or 1): from ``sample``
-    texts of up to 20,000 characters, half of each label where there are
-    enough, chosen by their hash.  It then labels every line of every whole
-    text good or bad; a document's score is the mean chance of a good line,
-    weighted by length.
+    The field learns from the documents of ``corpus`` (doc_id, text) that
+    ``labels`` (doc_id, quality 0 or 1) marks: from about ``sample`` of up to
+    20,000 characters, half of each label where there are enough, chosen by the
+    hash of their id.  It then labels every line of every whole text good or
+    bad; a document's score is the mean chance of a good line, weighted by
+    length.
 
     Returns one row per document: doc_id, score (0 to 1) and predicted (1 from
     0.5 on).  A null text counts as empty, and an empty text is one empty line.
     If there is nothing to learn from, all score 0.5."""
-    usable = labelled.where("quality is not null and text is not null and length(text) <= 20000")
-    rows = [
-        row
-        for quality in (0, 1)
-        for row in usable.where(F.col("quality") == quality)
-        .select("text", "quality", F.xxhash64("text").alias("h"))
-        .orderBy("h")
-        .limit(sample // 2)
-        .collect()
-    ]
+    chosen = sampled(labels.where("quality in (0, 1)").select("doc_id", "quality"), sample // 2, "quality")
+    # The sample of labels has a bounded size, and no text is moved for it.
+    texts = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("length(text) <= 20000")
+    rows = texts.select("text", "quality").orderBy("doc_id").collect()
     field = train([r.text for r in rows], [r.quality for r in rows]) if rows else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,15 +181,13 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = 4000) -> D
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, quality) of the documents to learn from: a third, by the checksum
-    of their id, is held out."""
-    known = labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "quality")
+def learnable_labels(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: a third, by the checksum of their id, is held out."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
 
 
 def score_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
-    found = score_quality(docs, labelled_documents(docs, table(spark, data_dir, "labels")))
+    found = score_quality(docs, docs, learnable_labels(table(spark, data_dir, "labels")))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")

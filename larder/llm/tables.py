@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.session import work_dir
 
@@ -19,3 +20,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled(df: DataFrame, rows: int, group: str) -> DataFrame:
+    """About ``rows`` rows of each value of ``group``, which has few values,
+    chosen by the hash of their doc_id: all of a value that has no more.
+
+    The share to keep follows from the counts, so no rows are sorted or sent
+    anywhere to choose them."""
+    counts = {r[group]: r["count"] for r in df.groupBy(group).count().collect()}
+    space = 1 << 40
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(space))
+    keep = F.lit(False)
+    for value, count in counts.items():
+        keep |= (F.col(group) == value) & (place < F.lit(space * min(rows, count) // count))
+    return df.where(keep)
