@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from larder.llm.tables import table, written
+from larder.llm.text_bytes import scans
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
@@ -208,12 +211,18 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     pieces = Mixture(stored.drop("text", "lang", "n_chars")).taken().groupBy("row", "first", "words").count()
     taken = pieces.groupBy("row").agg(F.collect_list(F.struct("first", "words", "count")).alias("pieces"))
 
-    @F.pandas_udf("string")
-    def text_of(text: pd.Series, pieces: pd.Series) -> pd.Series:
-        return pd.Series([take_words(t, [tuple(p.values()) for p in ps]) for t, ps in zip(text, pieces)])
-
-    texts = stored.join(taken, "row").withColumn("text", text_of("text", "pieces"))
-    return texts.withColumn("n_chars", F.length("text").cast("long")).select("doc_id", "text", "lang", "source", "n_chars")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, text in scans(batch, "text"):
+                taken_ = rows.column("pieces").to_pylist()
+                texts = [take_words(t.as_py(), [tuple(p.values()) for p in ps]) for t, ps in zip(text, taken_)]
+                columns = {name: rows.column(name) for name in ("doc_id", "text", "lang", "source")}
+                columns |= {"text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    kinds = [f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", "text", "lang", "source")]
+    rows = stored.join(taken, "row").select("doc_id", "text", "lang", "source", "pieces")
+    return rows.mapInArrow(cut, ", ".join([*kinds, "n_chars long"]))
 
 
 def mixture_sizes_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from larder.llm.tables import table
 from larder.llm.text_bytes import as_bytes, scans
 from larder.session import work_dir
 
-# Bytes of words and ids that a worker remembers before it starts afresh.
-REMEMBERED_BYTES = 24 << 20
+# Bytes of words and ids that a worker remembers before it starts afresh; they
+# take about ten times as much memory.
+REMEMBERED_BYTES = 12 << 20
 PUNCTUATION = b".,;:!?#$%&*|()\""
 
 
