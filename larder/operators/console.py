@@ -157,13 +157,10 @@ def recipe_contributions(items: DataFrame) -> DataFrame:
 
 
 def contribution_order(entry_seq: Column, pos: Column) -> Column:
-    """(entry_seq, pos) as one long that sorts the same way, so the first
-    contribution can be found by a hash aggregation (a min over a long)
-    instead of a sort.  pos is below 2**31; entry_seq must lie within
-    +/-2**32, and a larger one fails the job rather than mis-order."""
-    fits = entry_seq.between(-(1 << 32), 1 << 32)
-    key = entry_seq.cast("long") * F.lit(1 << 31) + pos.cast("long")
-    return F.when(fits, key).otherwise(F.raise_error(F.lit("entry_seq outside +/-2**32")).cast("long"))
+    """(entry_seq, pos) as one number that sorts the same way, so the first
+    contribution can be found by a hash aggregation (a min over a decimal)
+    instead of a sort.  pos is below 2**31; any long fits as entry_seq."""
+    return (entry_seq.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + pos).cast("decimal(38,0)")
 
 
 def generate_shopping_list(plan: DataFrame, items: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators import ledger as L
-from larder.session import collect_small
 from larder.sources.tables import Tables
 
 # How many accounts the daily activity ranking keeps.
@@ -61,7 +60,8 @@ def run_ingest_player_log(spark: SparkSession, data_dir: str, out_dir: str) -> D
     (
         checked.where("valid")
         .drop("valid", "reason")
-        .repartition("day")
+        # Rows of a day go together, but a large day is split over several tasks.
+        .hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -75,25 +75,11 @@ def run_ingest_player_log(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 
 def price_inventory_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price-list item for every account, with opening quantity.
-
-    The price list is collected after a size check and attached to each
-    account as a literal array, so the fan-out is a projection rather than a
-    join."""
+    """Every price-list item for every account, with opening quantity: the
+    cross product of two tables, however long the price list is."""
     t = Tables(spark, data_dir)
-    prices = collect_small(t.price_list.select("item", "item_order", "buy_price", "sell_price"))
-    catalog = F.array(
-        *[
-            F.struct(
-                F.lit(r["item"]).alias("item"),
-                F.lit(r["item_order"]).cast("int").alias("item_order"),
-                F.lit(r["buy_price"]).cast("long").alias("buy_price"),
-                F.lit(r["sell_price"]).cast("long").alias("sell_price"),
-            )
-            for r in prices
-        ]
-    )
-    rows = t.accounts.select("account_id", F.explode(catalog).alias("p")).select("account_id", "p.*")
+    prices = t.price_list.select("item", F.col("item_order").cast("int").alias("item_order"), "buy_price", "sell_price")
+    rows = t.accounts.select("account_id").crossJoin(prices)
     held = L.opening_stock(t.accounts)
     return rows.join(held, ["account_id", "item"], "left").select(
         "account_id",

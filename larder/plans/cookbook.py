@@ -7,6 +7,7 @@ returns a DataFrame; each ``run_*`` job also writes its tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,16 +74,20 @@ def run_publish_drafts(spark: SparkSession, data_dir: str, book_dir: str) -> Dat
     """Append assembled drafts to a stored cook book at ``book_dir``.
 
     The drafts already appended (tracked by draft_id in ``book_dir`` itself)
-    are skipped, so a rerun after a stop appends each draft once."""
+    are skipped, so a rerun after a stop appends each draft once.  The book is
+    only created where there is nothing at ``book_dir``; if it can't be read,
+    the job fails and leaves it as it is."""
     t = Tables(spark, data_dir)
     drafts = R.assemble_recipes(t.recipe_drafts)
     try:
         stored = spark.read.parquet(book_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         base = t.recipe_book.select(
             "recipe_seq", "name", "ingredients", F.lit(None).cast("long").alias("draft_id")
         )
-        base.write.mode("overwrite").parquet(book_dir)
+        base.write.parquet(book_dir)
         stored = spark.read.parquet(book_dir)
     done = stored.where(F.col("draft_id").isNotNull()).select("draft_id")
     todo = drafts.join(done, "draft_id", "left_anti").select("draft_id", "name", "ingredients")

@@ -40,14 +40,6 @@ def lookup_side(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFra
     return F.broadcast(df) if n <= limit_rows else df
 
 
-def collect_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> list:
-    """Collect a lookup table after checking that it is small."""
-    rows = df.limit(limit_rows + 1).collect()
-    if len(rows) > limit_rows:
-        raise ValueError(f"lookup table has more than {limit_rows} rows")
-    return rows
-
-
 def local_path(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
 

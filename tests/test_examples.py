@@ -16,7 +16,7 @@ from larder.operators import ledger as L
 from larder.operators import records as REC
 from larder.operators import recipes as R
 
-A = (1, "peanut butter", "300 g peanuts,0.5 tsp salt,2 tsp oil")
+SOUP = (1, "lentil soup", "250 g red lentils,1.5 l stock,1 large onion,0.25 tsp cumin")
 
 
 def _key(t):
@@ -44,11 +44,11 @@ def test_parse_piece_examples(spark):
 
 
 def test_explode_keeps_positions_and_repeats(spark):
-    book = spark.createDataFrame([A, (2, "rice bowl", "1 cup rice,50 g rice"), (3, "blank", "")],
+    book = spark.createDataFrame([SOUP, (2, "rice bowl", "1 cup rice,50 g rice"), (3, "blank", "")],
                                  "recipe_seq long, name string, ingredients string")
     items = R.explode_ingredients(book)
     assert rows(items.where("recipe_seq = 1"), "pos", "amount", "measure", "ingredient") == [
-        (0, 300.0, "g", "peanuts"), (1, 0.5, "tsp", "salt"), (2, 2.0, "tsp", "oil")]
+        (0, 250.0, "g", "red lentils"), (1, 1.5, "l", "stock"), (2, 1.0, "large", "onion"), (3, 0.25, "tsp", "cumin")]
     assert items.where("recipe_seq = 3").count() == 1
     amounts = R.ingredient_amounts(items).where("recipe_seq = 2").collect()
     assert [(r["amount"], r["measure"], r["occurrences"]) for r in amounts] == [(1.0, "cup", 2)]
@@ -56,24 +56,25 @@ def test_explode_keeps_positions_and_repeats(spark):
 
 def test_assemble_then_explode_round_trip(spark):
     lines = spark.createDataFrame(
-        [(1, "peanut butter", 0, "300 g peanuts"), (1, "peanut butter", 1, "0.5 tsp salt"),
-         (1, "peanut butter", 2, "2 tsp oil"), (1, "peanut butter", 3, ""), (1, "peanut butter", 4, "9 g late"),
+        [(1, "lentil soup", 1, "1.5 l stock"), (1, "lentil soup", 0, "250 g red lentils"),
+         (1, "lentil soup", 3, "0.25 tsp cumin"), (1, "lentil soup", 2, "1 large onion"),
+         (1, "lentil soup", 4, ""), (1, "lentil soup", 5, "1 slice bread"),
          (2, "empty", 0, ""), (3, "open", 0, "1 cup rice")],
         "draft_id long, name string, pos int, line string",
     )
     out = {r["draft_id"]: r for r in R.assemble_recipes(lines).collect()}
-    assert out[1]["ingredients"] == A[2] and out[1]["n_lines"] == 3
+    assert out[1]["ingredients"] == SOUP[2] and out[1]["n_lines"] == 4
     assert out[2]["ingredients"] == "" and out[2]["n_lines"] == 0
     assert out[3]["ingredients"] == "1 cup rice"
 
 
 def test_find_and_append_keep_first_match(spark):
-    book = spark.createDataFrame([A, (2, "pie", "1 cup flour")], "recipe_seq long, name string, ingredients string")
-    new = spark.createDataFrame([(10, "peanut butter", "1 g x")], "draft_id long, name string, ingredients string")
+    book = spark.createDataFrame([SOUP, (2, "pie", "1 cup flour")], "recipe_seq long, name string, ingredients string")
+    new = spark.createDataFrame([(10, "lentil soup", "2 tins lentils")], "draft_id long, name string, ingredients string")
     grown = R.append_rows(book, new, "draft_id", "recipe_seq")
     assert rows(grown, "recipe_seq", "source") == [(1, "book"), (2, "book"), (3, "new")]
     found = {r["name"]: r for r in R.find_recipes(grown).collect()}
-    assert found["peanut butter"]["recipe_seq"] == 1 and found["peanut butter"]["copies"] == 2
+    assert found["lentil soup"]["recipe_seq"] == 1 and found["lentil soup"]["copies"] == 2
 
 
 def test_clean_name_examples(spark):
@@ -86,7 +87,7 @@ def test_clean_name_examples(spark):
 
 def _plan_events(spark, cmds):
     book = spark.createDataFrame(
-        [A, (2, "pie", "1 cup flour"), (3, "Pie", "2 cup flour")], "recipe_seq long, name string, ingredients string"
+        [SOUP, (2, "pie", "1 cup flour"), (3, "Pie", "2 cup flour")], "recipe_seq long, name string, ingredients string"
     )
     df = spark.createDataFrame(cmds, "plan_id long, seq long, ts timestamp, entry string")
     return book, C.plan_events(C.parse_commands(df), book)
@@ -110,27 +111,42 @@ def test_remove_first_takes_smallest_entries(spark):
 
 
 def test_shopping_list_counts_repeats_and_keeps_first_measure(spark):
-    book = spark.createDataFrame([A, (2, "rice", "1 cup rice,50 g rice,bad")],
+    book = spark.createDataFrame([SOUP, (2, "rice", "1 cup rice,50 g rice,bad")],
                                  "recipe_seq long, name string, ingredients string")
     plan = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (1, 3, 2)], "plan_id long, entry_seq long, recipe_seq long")
     out = {r["ingredient"]: r for r in C.generate_shopping_list(plan, R.explode_ingredients(book)).collect()}
-    assert out["peanuts"]["amount"] == 600.0 and out["salt"]["amount"] == 1.0 and out["oil"]["amount"] == 4.0
+    assert {k: out[k]["amount"] for k in ("red lentils", "stock", "onion", "cumin")} == {
+        "red lentils": 500.0, "stock": 3.0, "onion": 2.0, "cumin": 0.5}
     assert (out["rice"]["amount"], out["rice"]["measure"]) == (51.0, "cup")
     assert {r["skipped_pieces"] for r in out.values()} == {1}
 
 
-def test_merge_and_deduct(spark):
-    totals = spark.createDataFrame([(1, "peanuts", 300.0, "g"), (1, "salt", 0.5, "tsp"), (1, "sugar", 100.0, "g"),
-                                    (1, "ice cream", 920.0, "g")], "plan_id long, ingredient string, amount double, measure string")
-    adds = spark.createDataFrame([(1, "tofu", 1000.0, "g", 1, 0), (1, "peanuts", 1200.0, "kg", 1, 1),
-                                  (1, "tofu", 8000.0, "kg", 2, 0)],
+def test_first_measure_with_seq_of_any_size(spark):
+    book = spark.createDataFrame([(1, "a", "1 cup rice"), (2, "b", "2 g rice")], "recipe_seq long, name string, ingredients string")
+    late, early = (1 << 62) + 1, (1 << 62)
+    plan = spark.createDataFrame([(1, late, 1), (1, early, 2), (2, -late, 1), (2, -early, 2)],
+                                 "plan_id long, entry_seq long, recipe_seq long")
+    out = C.generate_shopping_list(plan, R.explode_ingredients(book))
+    assert rows(out, "plan_id", "amount", "measure") == [(1, 3.0, "g"), (2, 3.0, "cup")]
+
+
+def test_merge_adds_and_inserts(spark):
+    totals = spark.createDataFrame([(4, "oats", 80.0, "g"), (4, "honey", 1.5, "tbsp"), (5, "oats", 7.0, "g")],
+                                   "plan_id long, ingredient string, amount double, measure string")
+    adds = spark.createDataFrame([(4, "figs", 3.0, "whole", 6, 2), (4, "figs", 45.0, "g", 6, 1), (5, "oats", 0.25, "cup", 9, 0)],
                                  "plan_id long, ingredient string, amount double, measure string, entry_seq long, pos int")
-    merged = {r["ingredient"]: (r["amount"], r["measure"]) for r in C.merge_into_list(totals, adds).collect()}
-    assert merged["peanuts"] == (1500.0, "g") and merged["tofu"] == (9000.0, "g") and merged["salt"] == (0.5, "tsp")
-    ded = spark.createDataFrame([(1, "ice cream", 500.0), (1, "sugar", 500.0), (1, "salt", 0.5), (1, "ghost", 1.0)],
-                                "plan_id long, ingredient string, amount double")
-    left = {r["ingredient"]: r["amount"] for r in C.deduct_from_list(totals, ded).collect()}
-    assert left == {"ice cream": 420.0, "salt": 0.0, "peanuts": 300.0}
+    # Known rows keep their measure; a new row takes that of its first contribution.
+    assert rows(C.merge_into_list(totals, adds), "plan_id", "ingredient", "amount", "measure") == [
+        (4, "figs", 48.0, "g"), (4, "honey", 1.5, "tbsp"), (4, "oats", 80.0, "g"), (5, "oats", 7.25, "g")]
+
+
+def test_deduct_drops_what_falls_below_zero(spark):
+    totals = spark.createDataFrame([(4, "oats", 80.0, "g"), (4, "honey", 1.5, "tbsp"), (4, "milk", 0.5, "l"), (5, "oats", 7.0, "g")],
+                                   "plan_id long, ingredient string, amount double, measure string")
+    taken = spark.createDataFrame([(4, "oats", 30.0), (4, "oats", 15.0), (4, "honey", 1.75), (4, "milk", 0.5), (6, "oats", 1.0)],
+                                  "plan_id long, ingredient string, amount double")
+    assert rows(C.deduct_from_list(totals, taken), "plan_id", "ingredient", "amount") == [
+        (4, "milk", 0.0), (4, "oats", 35.0), (5, "oats", 7.0)]
 
 
 def test_removals_in_order_drop_for_good(spark):
@@ -145,15 +161,13 @@ def test_removals_in_order_drop_for_good(spark):
 
 
 def test_report_layout(spark):
-    totals = spark.createDataFrame([(1, "almond milk", 240.0, "ml"), (1, "banana", 1.0, "large"),
-                                    (1, "ice", 0.5, "cup"), (1, "peanut butter", 2.0, "tbsp")],
+    totals = spark.createDataFrame([(3, "rye flour", 1250.0, "g"), (3, "dill", 2.0, "sprigs"), (3, "caraway", 0.75, "tsp")],
                                    "plan_id long, ingredient string, amount double, measure string")
     widths = C.column_widths(totals).collect()[0]
-    assert (widths["amount_width"], widths["measure_width"], widths["name_width"]) == (5, 5, 13)
+    assert (widths["amount_width"], widths["measure_width"], widths["name_width"]) == (6, 6, 9)
     lines = [r["text"] for r in C.fixed_width_report(C.sort_ingredients(totals), C.column_widths(totals))
              .orderBy("line_no").collect()]
-    assert lines == ["| 240.0 |   ml   | almond milk    |", "|   1.0 | large  | banana         |",
-                     "|   0.5 |  cup   | ice            |", "|   2.0 |  tbsp  | peanut butter  |"]
+    assert lines == ["|   0.75 |   tsp   | caraway    |", "|    2.0 | sprigs  | dill       |", "| 1250.0 |    g    | rye flour  |"]
 
 
 def test_sort_is_code_point_order(spark):
@@ -170,21 +184,22 @@ def test_decimal_text(spark):
                    "123456789.5", "0.30000000000000004"]
 
 
-def test_sections_and_numbering(spark):
-    text = "Encounter 9\nLouse 10\n\nEncounter 2\nEncounter 3\r\nSlime 4\nCultist 30\n"
-    pre = "Louse 5\n encounter 1\nEncounter 1\nMite x12\nMite 1 2\nMite 7\t\n"
-    files = spark.createDataFrame([("a", text), ("b", pre), ("c", "")], "file string, content string")
+def test_sections_keep_order_and_flag_bad_records(spark):
+    caves = "Encounter 31\r\nOgre 55\r\nBat 6\r\n\r\nEncounter 2\nBat 7  \nImp six\nEncounter\n"
+    ruins = "Ghost 12\nEncounter 8\n\nencounter 9\nImp 3.5\n"
+    files = spark.createDataFrame([("caves", caves), ("ruins", ruins), ("void", "")], "file string, content string")
     recs = REC.parse_sections(files)
-    a = rows(recs.where("file = 'a'"), "section", "pos", "kind", "value", "status")
-    assert a == [(0, 0, "Louse", 10, "ok"), (1, None, None, None, "empty"), (2, 0, "Slime", 4, "ok"),
-                 (2, 1, "Cultist", 30, "ok")]
-    b = rows(recs.where("file = 'b'"), "section", "pos", "kind", "value", "status")
-    # ' encounter 1' is not a header, so it is a bad record before the first one.
-    assert b == [(0, 0, None, None, "error"), (0, 1, None, None, "error"), (0, 2, "Mite", 7, "ok"),
-                 (None, 0, None, None, "error"), (None, 1, None, None, "error")]
-    assert recs.where("file = 'c'").count() == 0
-    numbered = REC.number_records(recs, ("Louse", "Cultist", "JawWorm"))
-    assert rows(numbered.where("file = 'a'"), "kind", "monster_no") == [("Cultist", 1), ("Louse", 0)]
+    columns = ("section", "pos", "kind", "value", "status")
+    assert rows(recs.where("file = 'caves'"), *columns) == [
+        (0, 0, "Ogre", 55, "ok"), (0, 1, "Bat", 6, "ok"), (1, 0, "Bat", 7, "ok"), (1, 1, None, None, "error"),
+        (2, None, None, None, "empty")]
+    # A record before the first header is bad; a header in lower case is a record.
+    assert rows(recs.where("file = 'ruins'"), *columns) == [
+        (0, 0, "encounter", 9, "ok"), (0, 1, None, None, "error"), (None, 0, None, None, "error")]
+    assert recs.where("file = 'void'").count() == 0
+    # Numbers run on across sections and skip kinds that aren't known.
+    numbered = REC.number_records(recs, ("Bat", "Imp"))
+    assert rows(numbered.where("file = 'caves'"), "section", "kind", "monster_no") == [(0, "Bat", 0), (1, "Bat", 1)]
 
 
 def test_grid_cells_dimensions_overlay(spark):
