@@ -95,7 +95,8 @@ class Weights(NamedTuple):
         known = [self.around[name] for name in piece.inside if name in self.around]
         # Being in an article doesn't make up for being in its comments.
         each = self.word + min(2.0, max([0.0, *known])) + sum(w for w in known if w < 0)
-        return max(-3.0, min(2.0, each)) * len(piece.text.split())
+        # A short advert must not outweigh the paragraphs after it.
+        return max(-1.0, min(2.0, each)) * len(piece.text.split())
 
 
 def learn_weights(labelled: list[str]) -> Weights:
@@ -120,7 +121,9 @@ def learn_weights(labelled: list[str]) -> Weights:
         return math.log((counts[1][name] + 1) / (counts[0][name] + 1)) - prior
 
     even = math.log((total[1] + 1) / (total[0] + 1))
-    around = {name: odds(words, name, even) for name in {*words[0], *words[1]} - {"html", "body"}}
+    around = {name: odds(words, name, even) for name in {*words[0], *words[1]}}
+    # Elements such as div, common in and out of main text, say too little.
+    around = {name: weight for name, weight in around.items() if abs(weight) > 0.6}
     # Tags always cost, and those that are rare in main text cost more, but a
     # short paragraph at the end of an article must still be worth its tags.
     cost = {name: min(-0.1, odds(tags, name, 0.0) / 4) for name in {*tags[0], *tags[1]}}

@@ -55,7 +55,7 @@ def shard_counts(slots: list[int], shard_blocks: int, seed: int) -> np.ndarray:
             counts += np.minimum(free, rng.multinomial(size - counts.sum(), free / free.sum()))
         shards.append(counts)
         left -= counts
-    return np.array(shards).reshape(-1, len(slots))
+    return np.array(shards, np.int64).reshape(len(shards), len(slots))
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
