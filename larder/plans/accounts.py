@@ -328,3 +328,20 @@ def replay_farm_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.join(changed, "account_id", "left").select(
         *ledger.columns, F.coalesce("tiles_changed", F.lit(0)).cast("long").alias("tiles_changed")
     )
+
+
+def weekly_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the accounts first active in each week, how many are active again in
+    each later week.
+
+    The log is reduced to one row per account and week before anything else,
+    so copies don't count and a busy account weighs no more than others."""
+    week = F.floor((F.col("day") + 6) / 7).cast("long").alias("week")
+    active = Tables(spark, data_dir).player_log.select("account_id", week).distinct()
+    weeks = active.groupBy("account_id").agg(F.sort_array(F.collect_set("week")).alias("weeks"))
+    each = weeks.select(F.col("weeks")[0].alias("cohort"), F.explode("weeks").alias("week"))
+    counts = each.groupBy("cohort", (F.col("week") - F.col("cohort")).alias("weeks_later")).agg(F.count("*").alias("active"))
+    sizes = counts.where("weeks_later = 0").select("cohort", F.col("active").alias("size"))
+    return counts.join(sizes, "cohort").select(
+        "cohort", "weeks_later", "active", "size", (F.col("active") / F.col("size")).alias("share")
+    )
