@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from larder.functions.render import decimal_text
 from larder.plans import accounts, cookbook
 from larder.streaming import jobs
 from tests.conftest import assert_same_bag
@@ -38,3 +41,11 @@ def test_unreadable_book_is_left_alone(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         cookbook.run_publish_drafts(spark, sf0001, str(book))
     assert [p.name for p in book.iterdir()] == ["part-0.parquet"]
+
+
+def test_amounts_have_the_fewest_digits(spark):
+    values = [1e23, 2.0**-44, 0.1 + 0.2, 2e-3, 1e7, -1.5e-5, 9007199254740993.0, 123456.78901234567, 0.0, 5e-324 * 2**60]
+    got = spark.createDataFrame([(v,) for v in values], "a double").select("a", decimal_text("a").alias("t")).collect()
+    for row in got:
+        want = format(Decimal(repr(row.a)), "f")
+        assert row.t == (want if "." in want else want + ".0")
