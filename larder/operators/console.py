@@ -84,6 +84,23 @@ def resolve_plan(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     )
 
 
+def with_recipes(commands: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Parsed commands with ``clean``, the name an add asks for, and its
+    ``recipe_seq``; both are NULL for other commands.
+
+    Commands without a name would all have one join key, NULL, and meet in one
+    task.  Each gets one of many keys that no recipe has instead."""
+    is_add = F.coalesce(F.col("kind") == "add", F.lit(False))
+    key = F.when(is_add, F.concat(F.lit("+"), "clean")).otherwise(F.pmod("seq", F.lit(1 << 12)).cast("string"))
+    firsts = first_by_name(recipes).select(F.concat(F.lit("+"), "name").alias("__key"), "recipe_seq")
+    return (
+        commands.withColumn("clean", F.when(is_add, clean_name("rest")))
+        .withColumn("__key", key)
+        .join(firsts, "__key", "left")
+        .drop("__key")
+    )
+
+
 def plan_events(commands: DataFrame, recipes: DataFrame) -> DataFrame:
     """The commands that change a plan, typed in one pass.
 
@@ -91,12 +108,9 @@ def plan_events(commands: DataFrame, recipes: DataFrame) -> DataFrame:
     the book by cleaned name; only matched adds are kept.  Output: plan_id,
     seq, name (the stored name for adds, the raw name for removals),
     recipe_seq (NULL for removals) and is_add."""
-    firsts = first_by_name(recipes).withColumnRenamed("name", "clean")
     is_add = F.col("kind") == "add"
     ev = (
-        commands.where(F.col("kind").isin("add", "rm"))
-        .withColumn("clean", F.when(is_add, clean_name("rest")))
-        .join(firsts, "clean", "left")
+        with_recipes(commands.where(F.col("kind").isin("add", "rm")), recipes)
         .where(~is_add | F.col("recipe_seq").isNotNull())
     )
     return ev.select(
