@@ -10,7 +10,9 @@ window partition is bounded by ``chunk_width`` positions, whatever the skew.
 
 Physically that is one shuffle of the rows (by key and chunk), one small
 shuffle of the chunk summaries and a join whose large side is already
-partitioned by key and chunk.
+partitioned by key and chunk.  Rows and summaries read the same shuffle, so
+whatever made the rows runs once; pass only columns that are used later, or
+Spark prunes the rows' side and has to make a shuffle for each.
 
 Running sums compose, and so do running minimums of running sums:
 ``min over the prefix = min(min over earlier chunks, offset + min inside this
@@ -27,10 +29,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import work_dir
+
 DEFAULT_CHUNK_WIDTH = 1 << 16
-# Numbering a whole table (no key) combines its chunk summaries in one
-# window; wide chunks keep that to about 240 000 rows per 10**12 positions.
-GLOBAL_CHUNK_WIDTH = 1 << 22
 
 _CHUNK = "__chunk"
 
@@ -63,7 +64,7 @@ def prefix_scan(
     keys = list(keys)
     names = list(sums)
     width = chunk_width or DEFAULT_CHUNK_WIDTH
-    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(width)).cast("long")).where(F.col(_CHUNK).isNotNull())
     for n in names:
         d = d.withColumn(f"__v_{n}", _col(sums[n]))
     local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,7 +75,10 @@ def prefix_scan(
 
     aggs = [F.sum(f"__v_{n}").alias(f"__cs_{n}") for n in names]
     aggs += [F.min(f"__l_{n}").alias(f"__cm_{n}") for n in running_min]
-    summary = d.groupBy(*keys, _CHUNK).agg(*aggs)
+    # A summary that depends on every column needs the same shuffle as the rows,
+    # which Spark then reuses.  The condition always holds.
+    aggs.append(F.max(F.xxhash64(*df.columns)).alias("__all"))
+    summary = d.groupBy(*keys, _CHUNK).agg(*aggs).where(F.col("__all").isNotNull())
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     keep = [*keys, _CHUNK]
     for n in names:
@@ -120,10 +124,33 @@ def ordinal(
 
     The same as ``row_number()`` over a window partitioned by ``keys``, but no
     task ever holds more than ``chunk_width`` positions of one key.  With no
-    keys the rows are numbered in parallel chunks and only the per-chunk
-    summaries (one row per GLOBAL_CHUNK_WIDTH positions) meet in one window."""
-    width = chunk_width or (DEFAULT_CHUNK_WIDTH if keys else GLOBAL_CHUNK_WIDTH)
-    return prefix_scan(df, keys, order, {out: F.lit(1).cast("long")}, chunk_width=width)
+    keys the whole table is numbered, see ``numbered``."""
+    if not keys:
+        return numbered(df, order, out)
+    return prefix_scan(df, keys, order, {out: F.lit(1).cast("long")}, chunk_width=chunk_width)
+
+
+def numbered(df: DataFrame, order: str, out: str) -> DataFrame:
+    """Number all rows of a table 1, 2, ... by a unique ``order``, whose values
+    may lie close together or far apart.
+
+    The rows are written in ranges of ``order`` of about equal size, numbered
+    in each range, and moved up by the counts of the ranges before: one row per
+    range is all that meets in one task.  The ranges are stored because Spark
+    may draw others when it computes them again."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "numbered")
+    df.repartitionByRange(order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy("__range").orderBy(order))
+    return (
+        stored.withColumn(out, inside)
+        .join(F.broadcast(offsets), "__range")
+        .withColumn(out, F.col("__before") + F.col(out))
+        .select(*df.columns, out)
+    )
 
 
 def floored(total: str | Column, total_min: str | Column, opening: str | Column) -> Column:

@@ -106,22 +106,11 @@ def sample_with_topup(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_
         .when(~rich & (F.col("pile") == "discard"), "deck")
         .otherwise(F.col("pile"))
     )
-    out = ranked.select(
-        "player_id",
-        "card_id",
-        new_pile.alias("pile"),
-        "pos",
-        F.when(F.col("pile") == "deck", 0).otherwise(1).alias("origin"),
-        (F.col("__r") - 1 - picked_before).alias("rest_pos"),
-    )
-    hand_w = Window.partitionBy("player_id").orderBy("origin", "pos")
-    hand = out.where(F.col("pile") == "hand").select(
-        "player_id", "card_id", "pile", (F.row_number().over(hand_w) - 1).cast("long").alias("pos")
-    )
-    kept = out.where(F.col("pile") != "hand").select(
-        "player_id", "card_id", "pile", F.col("rest_pos").cast("long").alias("pos")
+    # The hand holds the short deck, if any, and then the picked cards in order.
+    new_pos = F.when(is_picked, picked_before + F.when(rich, 0).otherwise(F.col("n_deck"))).otherwise(
+        F.col("__r") - 1 - picked_before
     )
-    return kept.unionByName(hand)
+    return ranked.select("player_id", "card_id", new_pile.alias("pile"), new_pos.cast("long").alias("pos"))
 
 
 def transfer_pool(

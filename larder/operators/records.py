@@ -3,19 +3,17 @@
 
 A file arrives as one row (path, whole text); its lines are exploded with
 their line numbers and sections are numbered by a running count of headers.
-Running counts use the chunked scan of ``larder.functions.scan`` keyed by
-file (or file and section), so after the read even a very large file is
-numbered by many tasks.
+All numbering is done by windows over the lines of one file, which share one
+shuffle.  A file's lines never outgrow a task: its text fits in one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions import scan
 from larder.functions.text import PLAIN_INTEGER, is_blank, strip_space
 
 # Monster kinds the encounter summaries count as known (exact case).
@@ -43,52 +41,42 @@ def parse_sections(files: DataFrame, header: str = "Encounter") -> DataFrame:
     NULL section and status 'error'; a section without records gives one
     'empty' row.  Output: file, section, pos, kind, value, status, line_no,
     line."""
-    is_header = F.col("line").startswith(header)
-    lines = file_lines(files).withColumn("is_header", is_header)
+    lines = file_lines(files).withColumn("is_header", F.col("line").startswith(header))
     kept = lines.where(F.col("is_header") | ~is_blank("line"))
-    kept = scan.prefix_scan(kept, ["file"], "line_no", {"__h": F.col("is_header").cast("long")})
-    kept = kept.withColumn("section", F.when(F.col("__h") > 0, F.col("__h") - 1).cast("int")).drop("__h")
-
-    records = kept.where(~F.col("is_header"))
-    trimmed = strip_space("line")
-    tokens = F.split(trimmed, " ", -1)
+    before = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    headers = F.sum(F.col("is_header").cast("int")).over(before)
+    kept = kept.withColumn("section", F.when(headers > 0, headers - 1).cast("int"))
+
+    # Records of a section follow its header, so the header's number is 0.
+    inside = Window.partitionBy("file", "section")
+    is_record = (~F.col("is_header")).cast("int")
+    kept = kept.withColumns(
+        {
+            "n": F.sum(is_record).over(inside.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)),
+            "n_all": F.sum(is_record).over(inside),
+        }
+    ).where(~F.col("is_header") | (F.col("n_all") == 0))
+
+    tokens = F.split(strip_space("line"), " ", -1)
     value = F.get(tokens, 1)
     number = value.try_cast("bigint")
     good = (
-        F.col("section").isNotNull()
+        ~F.col("is_header")
+        & F.col("section").isNotNull()
         & (F.size(tokens) == 2)
         & F.coalesce(value.rlike(PLAIN_INTEGER), F.lit(False))
         & number.isNotNull()
     )
-    # Records before the first header share a NULL section; number them as -1.
-    records = records.withColumn("__sec", F.coalesce("section", F.lit(-1)))
-    records = scan.ordinal(records, ["file", "__sec"], "line_no", "__n")
-    records = records.select(
+    return kept.select(
         "file",
         "section",
-        (F.col("__n") - 1).cast("int").alias("pos"),
+        F.when(~F.col("is_header"), F.col("n") - 1).cast("int").alias("pos"),
         F.when(good, F.get(tokens, 0)).alias("kind"),
         F.when(good, number).alias("value"),
-        F.when(good, "ok").otherwise("error").alias("status"),
-        "line_no",
-        "line",
-    )
-
-    per_section = kept.where(F.col("section").isNotNull()).groupBy("file", "section").agg(
-        F.sum(F.when(F.col("is_header"), 0).otherwise(1)).alias("n"),
-        F.min("line_no").alias("line_no"),
-    )
-    empty = per_section.where("n = 0").select(
-        "file",
-        "section",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("bigint").alias("value"),
-        F.lit("empty").alias("status"),
+        F.when(F.col("is_header"), "empty").when(good, "ok").otherwise("error").alias("status"),
         "line_no",
-        F.lit(None).cast("string").alias("line"),
+        F.when(~F.col("is_header"), F.col("line")).alias("line"),
     )
-    return records.unionByName(empty)
 
 
 def number_records(records: DataFrame, kinds: Sequence[str] = KNOWN_KINDS) -> DataFrame:
@@ -97,10 +85,8 @@ def number_records(records: DataFrame, kinds: Sequence[str] = KNOWN_KINDS) -> Da
     known = records.where((F.col("status") == "ok") & F.col("kind").isin(list(kinds)))
     # Within a file, (section, pos) runs in line order, so the line number
     # orders the records the same way.
-    numbered = scan.ordinal(known, ["file"], "line_no", "__n")
-    return numbered.select(
-        "file", "section", "pos", "kind", "value", (F.col("__n") - 1).cast("long").alias("monster_no")
-    )
+    number = F.row_number().over(Window.partitionBy("file").orderBy("line_no")) - 1
+    return known.select("file", "section", "pos", "kind", "value", number.cast("long").alias("monster_no"))
 
 
 def encounter_summary(records: DataFrame, kinds: Sequence[str] = KNOWN_KINDS) -> DataFrame:

@@ -196,9 +196,9 @@ def daily_energy_use_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- damage
 
 
-def drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdowns(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    hits = L.dedupe_log(t.player_log.where(F.col("action") == "hit"), "ts", "damage")
+    hits = L.dedupe_log(t.player_log.where(F.col("action") == "hit"), "damage", *cols)
     return L.drawdown_balances(hits, t.accounts)
 
 
@@ -215,7 +215,7 @@ def drawdown_balances_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defeat_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    d = drawdowns(spark, data_dir)
+    d = drawdowns(spark, data_dir, "ts")
     falls = (F.col("hp_after") == 0) & (F.col("hp_start") > 0)
     per_account = d.groupBy("account_id").agg(
         F.min(F.when(falls, F.struct("seq", "ts"))).alias("__first"),

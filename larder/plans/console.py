@@ -16,6 +16,7 @@ from larder.functions import scan
 from larder.functions.text import clean_name
 from larder.operators import console as C
 from larder.operators.recipes import explode_ingredients
+from larder.session import stored
 from larder.sources.tables import Tables
 
 # How many recipes the popularity report keeps.
@@ -111,11 +112,9 @@ def merge_into_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier half; the result equals the roll-up of the whole plan."""
     plan = final_plans(spark, data_dir)
     items = explode_ingredients(Tables(spark, data_dir).recipe_book)
-    ranked = scan.ordinal(plan, ["plan_id"], "entry_seq", "__r")
-    sizes = plan.groupBy("plan_id").agg(F.count(F.lit(1)).alias("__n"))
-    ranked = ranked.join(sizes, "plan_id").withColumn(
-        "__early", F.col("__r") <= F.ceil(F.col("__n") / 2)
-    )
+    ranked = scan.prefix_scan(
+        plan.drop("name"), ["plan_id"], "entry_seq", {"rank": F.lit(1).cast("long")}, totals=True
+    ).withColumn("__early", F.col("rank") <= F.ceil(F.col("rank_total") / 2))
     totals = C.generate_shopping_list(ranked.where("__early"), items)
     additions = _pieces_of(ranked.where(~F.col("__early")), items).select(
         "plan_id", "ingredient", "amount", "measure", "entry_seq", "pos"
@@ -123,17 +122,22 @@ def merge_into_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.merge_into_list(totals, additions)
 
 
-def run_merge_into_list(spark: SparkSession, list_dir: str, additions: DataFrame) -> DataFrame:
+def _next_list(lists: DataFrame, list_dir: str, out_dir: str) -> DataFrame:
+    if out_dir.rstrip("/") == list_dir.rstrip("/"):
+        raise ValueError("a list table is not changed in place; give another out_dir")
+    lists.write.mode("overwrite").parquet(out_dir)
+    return lists.sparkSession.read.parquet(out_dir)
+
+
+def run_merge_into_list(spark: SparkSession, list_dir: str, additions: DataFrame, out_dir: str) -> DataFrame:
     """Upsert ``additions`` (plan_id, ingredient, amount, measure, entry_seq,
     pos) into the stored list table at ``list_dir``: known rows get the
-    added amount, new rows are inserted, other rows stay as they were.  The
-    merged table is staged beside the old one and then written over it."""
-    stored = spark.read.parquet(list_dir).select("plan_id", "ingredient", "amount", "measure")
-    merged = C.merge_into_list(stored, additions)
-    staged = f"{list_dir.rstrip('/')}.next"
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(list_dir)
-    return spark.read.parquet(list_dir)
+    added amount, new rows are inserted, other rows stay as they were.
+
+    The merged table goes to ``out_dir`` and the stored one stays, so a rerun,
+    also after a stop half-way, adds nothing twice and gives the same table."""
+    stored_list = spark.read.parquet(list_dir).select("plan_id", "ingredient", "amount", "measure")
+    return _next_list(C.merge_into_list(stored_list, additions), list_dir, out_dir)
 
 
 def _ingredient_removals(cmds: DataFrame) -> DataFrame:
@@ -149,15 +153,11 @@ def deduct_from_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.deduct_from_list(totals, ded)
 
 
-def run_deduct_from_list(spark: SparkSession, data_dir: str, list_dir: str) -> DataFrame:
-    """Replace the stored list table at ``list_dir`` with its deducted rows."""
-    stored = spark.read.parquet(list_dir)
+def run_deduct_from_list(spark: SparkSession, data_dir: str, list_dir: str, out_dir: str) -> DataFrame:
+    """Write the list table at ``list_dir`` with its deductions to ``out_dir``;
+    the stored one stays, so a rerun deducts nothing twice."""
     ded = _ingredient_removals(_commands(spark, data_dir)).where(F.col("amount") >= 0)
-    out = C.deduct_from_list(stored, ded)
-    staged = f"{list_dir.rstrip('/')}.next"
-    out.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(list_dir)
-    return spark.read.parquet(list_dir)
+    return _next_list(C.deduct_from_list(spark.read.parquet(list_dir), ded), list_dir, out_dir)
 
 
 def shopping_list_session_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +165,12 @@ def shopping_list_session_query(spark: SparkSession, data_dir: str) -> DataFrame
 
     Only the last regeneration ('g') matters: it rolls up the plan as it was
     then, and the rm -i commands after it are applied one by one.  Commands
-    are parsed once; each plan's last regeneration is attached with one join
-    and splits them into the commands before it and the removals after it."""
+    are parsed once and stored; each plan's last regeneration is attached with
+    one join and splits them into the commands before it and the removals
+    after it."""
     t = Tables(spark, data_dir)
-    cmds = _commands(spark, data_dir)
+    typed = _commands(spark, data_dir).where(F.col("kind").isNotNull())
+    cmds = stored(typed.select("plan_id", "seq", "kind", "rest", "rm_ingredient", "rm_amount"), "typed-commands")
     last_g = cmds.where(F.col("kind") == "g").groupBy("plan_id").agg(F.max("seq").alias("upto"))
     timed = cmds.join(last_g, "plan_id")
     plan_then = C.replay_plan(C.plan_events(timed.where(F.col("seq") < F.col("upto")), t.recipe_book))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import accounts as ACC
@@ -49,7 +50,8 @@ def test_plan_list_and_report_jobs(spark, sf001):
     lists = CON.run_shopping_list_session(spark, sf001, f"{out}/lists")
     assert lists.count() == CON.shopping_list_session_query(spark, sf001).count()
     CON.shopping_list(spark, sf001).drop("skipped_pieces").write.parquet(f"{out}/stored")
-    deducted = CON.run_deduct_from_list(spark, sf001, f"{out}/stored")
+    for _ in range(2):
+        deducted = CON.run_deduct_from_list(spark, sf001, f"{out}/stored", f"{out}/deducted")
     assert_same_bag(_bag(deducted), _bag(CON.deduct_from_list_query(spark, sf001)))
     report = CON.run_fixed_width_report(spark, sf001, f"{out}/report")
     folders = [d for d in os.listdir(f"{out}/report") if d.startswith("plan_id=")]
@@ -125,10 +127,13 @@ def test_merge_job_upserts_stored_list(spark):
         [(1, "rice", 50.0, "kg", 7, 0), (1, "leek", 1.0, "piece", 7, 1)],
         "plan_id long, ingredient string, amount double, measure string, entry_seq long, pos int",
     )
-    got = {(r["plan_id"], r["ingredient"]): (r["amount"], r["measure"])
-           for r in CON.run_merge_into_list(spark, lists, adds).collect()}
-    assert got == {(1, "rice"): (150.0, "g"), (1, "salt"): (1.0, "tsp"), (2, "oil"): (2.0, "tbsp"),
-                   (1, "leek"): (1.0, "piece")}
+    for _ in range(2):
+        merged = CON.run_merge_into_list(spark, lists, adds, f"{out}/merged")
+        got = {(r["plan_id"], r["ingredient"]): (r["amount"], r["measure"]) for r in merged.collect()}
+        assert got == {(1, "rice"): (150.0, "g"), (1, "salt"): (1.0, "tsp"), (2, "oil"): (2.0, "tbsp"),
+                       (1, "leek"): (1.0, "piece")}
+    with pytest.raises(ValueError):
+        CON.run_merge_into_list(spark, lists, adds, lists)
 
 
 def test_day_close_overwrites_only_its_day(spark, sf001):

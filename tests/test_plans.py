@@ -61,3 +61,22 @@ def test_log_scans_are_pruned(spark, sf0001):
     log_reads = [s for s in schemas if "seq:bigint" in s]
     assert log_reads and all("damage" not in s and "grid_id" not in s for s in log_reads)
     assert "IsNotNull(delta)" in plan
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stock_balance", "player_log"),
+        ("drawdown_balances", "player_log"),
+        ("replay_plan_commands", "plan_commands"),
+        ("generate_shopping_list", "plan_commands"),
+        ("merge_into_list", "plan_commands"),
+        ("encounter_summary", "deck_files"),
+        ("number_records", "deck_files"),
+    ],
+)
+def test_input_is_read_once(spark, sf0001, name, table):
+    df = query_functions()[name](spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(rf"FileScan parquet .*?/{table}\.parquet", final)) == 1

@@ -40,10 +40,11 @@ def test_chunked_scan_equals_windows(spark, sf001):
         assert_same_bag(got, want, ["account_id", "item", "seq", "p", "p_min", "p_total", "p_total_min", "n"])
 
 
-def test_global_ordinal_in_many_chunks(spark, sf001):
-    book = Tables(spark, sf001).recipe_book.select("recipe_seq")
-    got = scan.ordinal(book, [], "recipe_seq", "n", chunk_width=7).toPandas().sort_values("recipe_seq")
-    assert list(got.n) == list(range(1, len(got) + 1))
+def test_whole_table_is_numbered_whatever_its_ids(spark):
+    for order in ("id", "xxhash64(id)", "id * id * 1000003"):
+        rows = spark.range(5000).selectExpr(f"{order} AS k", "id")
+        got = scan.ordinal(rows, [], "k", "n").toPandas().sort_values("k")
+        assert list(got.n) == list(range(1, 5001))
 
 
 def test_replay_with_small_chunks(spark, sf001, monkeypatch):
