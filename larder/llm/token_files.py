@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,34 +22,71 @@ from larder.llm.tables import table
 from larder.llm.text_bytes import as_bytes, scans
 from larder.session import work_dir
 
-# Bytes of words and ids that a worker remembers before it starts afresh; they
-# take about ten times as much memory.
-REMEMBERED_BYTES = 12 << 20
-PUNCTUATION = b".,;:!?#$%&*|()\""
+# Words of nothing but small letters whose case and form no normaliser changes
+# (ASCII and Latin-1), and the marks that may follow them.
+PLAIN = "[a-z\u00df-\u00f6\u00f8-\u00ff]+"
+MARKS = ".,;:!?#$%&*|()\""
+# Plain words that are encoded as one text.
+JOINED_WORDS = 256
+# Bytes of text whose different words are encoded together: the more, the fewer
+# are encoded again.  They take some twenty times as much memory.
+RUN_BYTES = 8 << 20
+
+
+def _gather(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``which`` of values that lie in runs of the given sizes, in a row,
+    and their sizes."""
+    starts, taken = np.cumsum(sizes) - sizes, sizes[which]
+    upto = np.cumsum(taken)
+    return values[np.repeat(starts[which] - upto + taken, taken) + np.arange(upto[-1] if len(upto) else 0)], taken
 
 
 class WordEncoder:
     """Token ids of whole texts, from the ids of their words.
 
     For tokenizers whose tokens never span white space and that drop it, the
-    ids of a text are those of its words in a row, so each word is encoded
-    once and then looked up."""
+    ids of a text are those of its words in a row, so each different word of a
+    run of texts is encoded once.  Most are plain words, perhaps with marks
+    after them: these skip the normaliser and are encoded many at a time, and
+    the tokens that end a word tell them apart again."""
 
     def __init__(self, specification: str):
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.held = 0
-
-    def _learn(self, words: set[bytes]) -> None:
-        # Closing punctuation after an ASCII letter is a token of its own.
-        split = {w: len(w.rstrip(PUNCTUATION)) for w in words}
-        split = {w: n if n and w[n - 1 : n].isalpha() else len(w) for w, n in split.items()}
-        new = list({part for w, n in split.items() for part in (w[:n], w[n:]) if part not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<i4").tobytes()) for p, e in zip(new, encoded))
-        self.known.update((w, self.known[w[:n]] + self.known[w[n:]]) for w, n in split.items())
-        self.held += sum(len(w) + len(self.known[w]) for w in words)
+        plain = json.loads(specification)
+        ending = plain["model"]["end_of_word_suffix"]
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        split = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}
+        plain |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": split}
+        self.plain = Tokenizer.from_str(json.dumps(plain))
+        vocabulary = self.plain.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(ending)]] = True
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        bounds = pa.array(np.append(np.arange(0, len(words), JOINED_WORDS), len(words)), pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(" ", words.type)).to_pylist()
+        found = [np.array(e.ids, np.int32) for e in self.plain.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.empty(0, np.int32), *found])
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]) + 1, prepend=0)
+
+    def _other_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of different words in a row, and their number for each word."""
+        rest = pc.replace_substring_regex(words, f"^{PLAIN}([{re.escape(MARKS)}]*)$", r"\1")
+        plain = pc.less(pc.binary_length(rest), pc.binary_length(words))
+        stems = pc.utf8_rtrim(words.filter(plain), MARKS).dictionary_encode()
+        others = rest.dictionary_encode()
+        ids, sizes = zip(self._plain_ids(stems.dictionary), self._other_ids(others.dictionary))
+        # A word is its stem, or an empty one at the very end, and the rest.
+        pieces = np.full((len(words), 2), len(stems.dictionary) + len(others.dictionary))
+        pieces[plain.to_numpy(zero_copy_only=False), 0] = stems.indices.to_numpy()
+        pieces[:, 1] = len(stems.dictionary) + others.indices.to_numpy()
+        found, counts = _gather(np.concatenate(ids), np.concatenate([*sizes, [0]]), pieces.ravel())
+        return found, counts.reshape(-1, 2).sum(axis=1)
 
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a run of texts, each with ``end_id`` after it, and their number
@@ -55,27 +95,18 @@ class WordEncoder:
         marks = np.isin(as_bytes(text)[0], (0xCC, 0xCD)).any()
         lists = pc.ascii_split_whitespace(text if marks else pc.ascii_lower(text))
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
-        if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        new = set(distinct).difference(self.known)
-        if new:
-            self._learn(new)
-        each = [*map(self.known.__getitem__, distinct), np.array([end_id], "<i4").tobytes()]
-        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        starts = np.cumsum(sizes) - sizes
+        ids, sizes = self._word_ids(words.dictionary)
         ends = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
-        which = np.insert(words.indices.to_numpy(), ends, len(distinct))
-        upto = np.cumsum(sizes[which])
-        place = np.repeat(starts[which] - upto + sizes[which], sizes[which]) + np.arange(upto[-1])
-        return np.frombuffer(b"".join(each), "<i4")[place], np.diff(upto[ends + np.arange(len(ends))], prepend=0)
+        which = np.insert(words.indices.to_numpy(), ends, len(sizes))
+        found, taken = _gather(np.append(ids, np.int32(end_id)), np.append(sizes, 1), which)
+        return found, np.diff(np.cumsum(taken)[ends + np.arange(len(ends))], prepend=0)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def word_encoder(specification: str) -> WordEncoder:
-    """The worker's encoder, kept from task to task with all it remembers."""
+    """The worker's encoder, kept from task to task."""
     if specification not in _ENCODERS:
         # Spark runs as many tasks as there are cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -104,7 +135,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, at, part = word_encoder(specification.value), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for rows, text in scans(batch, "text"):
+            for rows, text in scans(batch, "text", RUN_BYTES):
                 ids, counts = encoder.encode(text, end_id)
                 ends = np.cumsum(counts)
                 listed = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
