@@ -44,6 +44,11 @@ def strip_space(c: str | Column) -> Column:
     return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
+def single_spaced(c: str | Column) -> Column:
+    """Outer white space removed, and each inner run of it made one space."""
+    return strip_space(F.regexp_replace(as_col(c), f"[{WHITE_SPACE}]+", " "))
+
+
 def is_blank(c: str | Column) -> Column:
     return strip_space(c) == F.lit("")
 

@@ -14,10 +14,11 @@ state, so memory stays flat even for an owner with a large share of the log.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import scan
@@ -104,6 +105,40 @@ def drawdown_balances(hits: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
+def sessions(log: DataFrame, break_minutes: int) -> DataFrame:
+    """Sessions of each account (account_id, ts, cost): its rows in time order,
+    cut where more than ``break_minutes`` lie between two.
+
+    Rows are first cut within each day of an account, so no task sorts a busy
+    account's whole log; what is left of a day are its few sessions, and those
+    that go on over midnight are then joined.  Output: account_id, session_no
+    (from 1), start_ts, end_ts, actions, cost."""
+    longest = break_minutes * 60_000_000
+    # The frame takes in rows of equal time, whatever their order.
+    day = Window.partitionBy("account_id", "__day").orderBy("__at")
+    parts = (
+        log.withColumn("__at", F.unix_micros("ts"))
+        .withColumn("__day", F.floor(F.col("__at") / 86_400_000_000))
+        .withColumn("__cut", (F.col("__at") - F.lag("__at").over(day) > longest).cast("int"))
+        .withColumn("__part", F.coalesce(F.sum("__cut").over(day), F.lit(0)))
+        .groupBy("account_id", "__day", "__part")
+        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("actions"), F.sum("cost").alias("cost"))
+    )
+    whole = Window.partitionBy("account_id").orderBy("start_ts")
+    gap = F.unix_micros("start_ts") - F.unix_micros(F.lag("end_ts").over(whole))
+    return (
+        parts.withColumn("__cut", F.coalesce(gap > longest, F.lit(True)).cast("long"))
+        .withColumn("session_no", F.sum("__cut").over(whole))
+        .groupBy("account_id", "session_no")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("actions").alias("actions"),
+            F.coalesce(F.sum("cost"), F.lit(0)).alias("cost"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- folds
 
 
@@ -319,3 +354,80 @@ def replay_accounts(log: DataFrame, accounts: DataFrame, prices: DataFrame) -> D
         .join(prices.select("item", "buy_price", "sell_price"), "item", "left")
     )
     return _sorted_by_owner(rows, ["account_id"], "seq").mapInPandas(_fold_accounts, REPLAY_SCHEMA)
+
+
+class _Shelf:
+    """Units of one item in the order they came in, as runs [harvested, units]."""
+
+    def __init__(self, units: int):
+        self.have, self.runs = units, deque([[False, units]] if units > 0 else [])
+        self.harvested = self.sold = 0
+
+    def change(self, delta: int, harvest: bool = False) -> int:
+        """Add or take units; how many of those taken had been harvested."""
+        before, self.have = max(0, self.have), self.have + delta
+        units, taken = max(0, self.have) - before, 0
+        if units > 0:
+            if self.runs and self.runs[-1][0] == harvest:
+                self.runs[-1][1] += units
+            else:
+                self.runs.append([harvest, units])
+        while units < 0:
+            out = min(-units, self.runs[0][1])
+            taken += out if self.runs[0][0] else 0
+            units += out
+            self.runs[0][1] -= out
+            if not self.runs[0][1]:
+                self.runs.popleft()
+        return taken
+
+
+def _fold_harvests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["account_id", "item", "harvested", "sold"]
+    key, money, shelves = None, 0, {}
+
+    def finished() -> list[tuple]:
+        return [(key, item, s.harvested, s.sold) for item, s in shelves.items() if s.harvested]
+
+    for b in batches:
+        done = []
+        names = ("account_id", "action", "item", "delta", "money", "open_qty", "buy_price", "sell_price")
+        for account, action, item, delta, opening, units, buy, sell in zip(*[b[n].tolist() for n in names]):
+            if account != key:
+                done += finished()
+                key, money, shelves = account, opening, {}
+            shelf = shelves.get(item) or shelves.setdefault(item, _Shelf(units))
+            # A missing price is NaN, which no comparison holds for.
+            if action == "buy":
+                if money >= buy:
+                    money -= int(buy)
+                    shelf.change(1)
+            elif action == "sell":
+                if sell == sell and shelf.have > 0:
+                    money += int(sell)
+                    shelf.sold += shelf.change(-1)
+            else:
+                harvest = action == "harvest" and delta > 0
+                shelf.harvested += int(delta) if harvest else 0
+                # Other changes never leave less than nothing.
+                shelf.change(max(int(delta), -shelf.have), harvest)
+        yield pd.DataFrame(done, columns=columns)
+    yield pd.DataFrame(finished(), columns=columns)
+
+
+def harvest_sales(log: DataFrame, accounts: DataFrame, opening: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per account and item, the units harvested and how many of them were sold.
+
+    log: account_id, seq, action, item, delta.  Trades settle as in
+    ``settle_trades`` and other changes as in ``stock_balance``, on one stock.
+    Units leave in the order they came in, opening stock first.  Items that
+    were never harvested give no row."""
+    start = accounts.select("account_id", F.coalesce("money", F.lit(0)).cast("long").alias("money"))
+    rows = (
+        log.join(start, "account_id")
+        .join(opening.withColumnRenamed("qty", "open_qty"), ["account_id", "item"], "left")
+        .join(prices.select("item", F.col("buy_price").cast("double"), F.col("sell_price").cast("double")), "item", "left")
+        .withColumn("open_qty", F.coalesce("open_qty", F.lit(0)).cast("long"))
+    )
+    schema = "account_id bigint, item string, harvested bigint, sold bigint"
+    return _sorted_by_owner(rows, ["account_id"], "seq").mapInPandas(_fold_harvests, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import scan
-from larder.functions.text import parse_piece
+from larder.functions.text import clean_name, parse_piece, single_spaced
 
 
 def explode_ingredients(recipes: DataFrame) -> DataFrame:
@@ -120,6 +120,34 @@ def duplicate_recipes(recipes: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_recipes(recipes: DataFrame) -> DataFrame:
+    """Recipes as a cleaned book would hold them, one row for each given row.
+
+    Names are cleaned as requests for them are; ``pieces`` are the ingredients
+    that parse once their white space is in order, and ``dropped`` the others
+    as they were, with their position."""
+    pieces = F.split("ingredients", ",", -1)
+    valid = lambda piece: parse_piece(single_spaced(piece))["valid"]
+    placed = F.transform(pieces, lambda piece, pos: F.struct(pos.alias("pos"), piece.alias("piece")))
+    return recipes.select(
+        "recipe_seq",
+        clean_name("name").alias("name"),
+        F.transform(F.filter(pieces, valid), single_spaced).alias("pieces"),
+        F.filter(placed, lambda p: ~valid(p["piece"])).alias("dropped"),
+    )
+
+
+def clean_book(cleaned: DataFrame) -> DataFrame:
+    """The cleaned book: recipes with a name and an ingredient, and those equal
+    in both as one, the first; ``merged`` counts them."""
+    usable = cleaned.where((F.col("name") != "") & (F.size("pieces") > 0))
+    return (
+        usable.groupBy("name", F.array_join("pieces", ",").alias("ingredients"))
+        .agg(F.min("recipe_seq").alias("recipe_seq"), F.count(F.lit(1)).alias("merged"))
+        .select("recipe_seq", "name", "ingredients", "merged")
+    )
+
+
 def recipe_quality(items: DataFrame) -> DataFrame:
     """Per recipe: pieces, invalid pieces, repeated ingredients, mixed measures
     and the longest piece.  Pre-aggregates per (recipe, ingredient) first."""

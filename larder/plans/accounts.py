@@ -11,6 +11,8 @@ from larder.sources.tables import Tables
 
 # How many accounts the daily activity ranking keeps.
 TOP_ACCOUNTS = 10
+# The longest break within a play session.
+SESSION_BREAK_MINUTES = 30
 
 
 def _log(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -345,3 +347,56 @@ def weekly_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(sizes, "cohort").select(
         "cohort", "weeks_later", "active", "size", (F.col("active") / F.col("size")).alias("share")
     )
+
+
+def player_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's play sessions, which a break of over half an hour ends."""
+    log = _log(spark, data_dir, "ts", "cost")
+    return L.sessions(log, SESSION_BREAK_MINUTES)
+
+
+def account_statements_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly money statements of all accounts, quiet weeks included.
+
+    A statement exists for every account and every week of the log, so the
+    weeks are gathered in one list, which grows with time only."""
+    t = Tables(spark, data_dir)
+    week = F.floor((F.col("day") + 6) / 7).cast("long")
+    weeks = t.player_log.select(week.alias("week")).distinct().agg(F.collect_list("week").alias("weeks"))
+    rows = t.accounts.select("account_id", F.coalesce("money", F.lit(0)).alias("money")).crossJoin(F.broadcast(weeks))
+    rows = rows.select("account_id", "money", F.explode("weeks").alias("week"))
+    amount = lambda side, price: F.sum(F.when(F.col("side") == side, F.col(price)))
+    traded = (
+        settled_trades(spark, data_dir)
+        .where("accepted")
+        .groupBy("account_id", week.alias("week"))
+        .agg(
+            amount("sell", "sell_price").alias("earned"),
+            amount("buy", "buy_price").alias("spent"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+    )
+    upto = Window.partitionBy("account_id").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.join(traded, ["account_id", "week"], "left")
+        .fillna(0, ["earned", "spent", "trades"])
+        .withColumn("closing", F.col("money") + F.sum(F.col("earned") - F.col("spent")).over(upto))
+        .withColumn("opening", F.col("closing") - F.col("earned") + F.col("spent"))
+        .select("account_id", "week", "opening", "earned", "spent", "closing", "trades")
+    )
+
+
+def run_account_statements(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write all statements anew, so a rerun gives the same table."""
+    account_statements_query(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def harvest_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many harvested units of each product an account later sold."""
+    t = Tables(spark, data_dir)
+    moves = t.player_log.where(
+        F.col("action").isin("buy", "sell") | (F.col("item").isNotNull() & F.col("delta").isNotNull())
+    )
+    log = L.dedupe_log(moves, "action", "item", "delta")
+    return L.harvest_sales(log, t.accounts, L.opening_stock(t.accounts), t.price_list)

@@ -284,3 +284,22 @@ def command_mix_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
         .rollup("day", "verb")
         .agg(F.count(F.lit(1)).alias("commands"), F.count_distinct("plan_id").alias("plans"))
     )
+
+
+def plan_cost_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each plan's shopping list costs, line by line and in total (the row
+    without an ingredient).
+
+    A line is priced by its own ingredient and measure only; ``priced`` of a
+    total says whether all its lines are.  Both kinds of row come from one
+    aggregation, so the lists are made once."""
+    prices = Tables(spark, data_dir).ingredient_prices.where("unit_price is not null").distinct()
+    priced = shopping_list(spark, data_dir).join(prices, ["ingredient", "measure"], "left").withColumns(
+        {"cost": F.col("amount") * F.col("unit_price"), "priced": F.col("unit_price").isNotNull()}
+    )
+    line = ["plan_id", "ingredient", "measure", "amount", "unit_price"]
+    costs = priced.groupingSets([line, ["plan_id"]], *line).agg(
+        F.sum("cost").alias("cost"), F.bool_and("priced").alias("priced"), F.grouping("ingredient").alias("is_total")
+    )
+    cost = F.when(F.col("is_total") == 1, F.coalesce("cost", F.lit(0.0))).otherwise(F.col("cost"))
+    return costs.select(*line, cost.alias("cost"), "priced")

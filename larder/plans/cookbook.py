@@ -127,3 +127,23 @@ def approx_distinct_ingredients_query(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_amount_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_amount_quantiles(parsed_items(spark, data_dir))
+
+
+def clean_cook_book_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cook book with names that requests match and ingredients that parse."""
+    return R.clean_book(R.cleaned_recipes(Tables(spark, data_dir).recipe_book))
+
+
+def run_clean_cook_book(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the cleaned book to ``out_dir/book``, and what it leaves out to
+    ``out_dir/quarantine``: each ingredient that doesn't parse, and each recipe
+    without a name or an ingredient (``pos`` and ``piece`` are then NULL).
+
+    The stored book stays as it is, and a rerun writes the same tables."""
+    cleaned = R.cleaned_recipes(Tables(spark, data_dir).recipe_book)
+    R.clean_book(cleaned).write.mode("overwrite").parquet(f"{out_dir}/book")
+    pieces = cleaned.select("recipe_seq", F.inline("dropped"), F.lit("unparsed_ingredient").alias("reason"))
+    reason = F.when(F.col("name") == "", "no_name").when(F.size("pieces") == 0, "no_ingredient")
+    recipes = cleaned.select("recipe_seq", reason.alias("reason")).where("reason is not null")
+    pieces.unionByName(recipes, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/book")

@@ -29,6 +29,7 @@ SCHEMAS: dict[str, str] = {
     ),
     "card_piles": "player_id bigint, pile string, pos bigint, card_id bigint, card string",
     "price_list": "item string, item_order int, buy_price bigint, sell_price bigint",
+    "ingredient_prices": "ingredient string, measure string, unit_price double",
     "crop_kinds": (
         "kind string, seed_item string, "
         "bands array<struct<from_age: bigint, to_age: bigint, stage: int>>, "

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "recipe_book recipe_drafts plan_commands deck_files farm_maps plantings accounts "
-    "player_log card_piles price_list crop_kinds"
+    "player_log card_piles price_list crop_kinds ingredient_prices"
 ).split()
 
 
@@ -116,10 +116,19 @@ def spark_rows(df) -> pd.DataFrame:
     return df.toPandas()
 
 
+def _differ_in_last_digit(a: Counter, b: Counter) -> bool:
+    """Whether rows are the same but for numbers that lie on either side of the
+    point where they are rounded up."""
+    order = lambda row: (str([x for x in row if not isinstance(x, float)]), [x for x in row if isinstance(x, float)])
+    pairs = list(zip(sorted(a.elements(), key=order), sorted(b.elements(), key=order)))
+    same = lambda x, y: x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1.1e-8)
+    return a.total() == b.total() and all(same(x, y) for r, s in pairs for x, y in zip(r, s))
+
+
 def assert_same_bag(left: pd.DataFrame, right: pd.DataFrame, columns: list[str] | None = None) -> None:
     columns = columns or list(left.columns)
     a, b = rows_of(left, columns), rows_of(right, columns)
-    if a != b:
+    if a != b and not _differ_in_last_digit(a - b, b - a):
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
         raise AssertionError(
