@@ -145,6 +145,30 @@ def tile_changes_by_account(cells: DataFrame, updates: DataFrame, plantings: Dat
     return ops.groupBy("account_id").agg(F.count(F.when(F.col("changed"), 1)).alias("tiles_changed"))
 
 
+def crops_by_account(actions: DataFrame, plantings: DataFrame, kinds: DataFrame) -> DataFrame:
+    """How many crops each account planted on a cell, and how many it ended.
+
+    actions: account_id, seq, ts, action, occupant_id of 'plant', 'harvest' and
+    'remove', copies dropped.  A crop ends when it is removed, or harvested if
+    its kind doesn't grow again, by the first action that does so; crops of
+    unknown kinds only end when removed.  Output: account_id, crops_planted,
+    crops_ended."""
+    once = kinds.where("regrow_days is null").select("kind", F.lit(True).alias("once"))
+    crops = plantings.select("occupant_id", "kind").join(once, "kind", "left")
+    ended = (
+        actions.where("action != 'plant'")
+        .join(crops, "occupant_id")
+        .where((F.col("action") == "remove") | F.col("once"))
+        .groupBy("occupant_id")
+        .agg(F.min(F.struct("ts", "account_id", "seq")).alias("first"))
+        .select("first.account_id", F.lit(0).alias("planted"), F.lit(1).alias("ended"))
+    )
+    planted = actions.where("action = 'plant'").select("account_id", F.lit(1).alias("planted"), F.lit(0).alias("ended"))
+    return planted.unionByName(ended).groupBy("account_id").agg(
+        F.sum("planted").alias("crops_planted"), F.sum("ended").alias("crops_ended")
+    )
+
+
 def crop_bands(kinds: DataFrame) -> DataFrame:
     """Growth rules as one row per (kind, age band)."""
     return kinds.select(

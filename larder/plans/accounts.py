@@ -319,16 +319,26 @@ def approx_damage_quantiles_query(spark: SparkSession, data_dir: str, accuracy:
 
 def replay_farm_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-period state per account from its whole log at once: money,
-    stock, energy, and the farm tiles its till/untill actions changed."""
+    stock, energy, the farm tiles it changed, and the crops it planted and ended.
+
+    An action that the day's energy didn't cover changes nothing anywhere."""
     from larder.plans.farms import farm_cells, tile_updates
-    from larder.operators.grids import tile_changes_by_account
+    from larder.operators.grids import crops_by_account, tile_changes_by_account
 
     t = Tables(spark, data_dir)
     log = L.dedupe_log(t.player_log, "day", "action", "item", "delta", "cost")
     ledger = L.replay_accounts(log, t.accounts, t.price_list)
-    changed = tile_changes_by_account(farm_cells(spark, data_dir), tile_updates(t.player_log), t.plantings)
-    return ledger.join(changed, "account_id", "left").select(
-        *ledger.columns, F.coalesce("tiles_changed", F.lit(0)).cast("long").alias("tiles_changed")
+    rejected = admitted_events(spark, data_dir).where(~F.col("admitted")).select("account_id", "seq")
+    on_cells = t.player_log.where("grid_id is not null and row is not null and col is not null")
+    done = on_cells.join(rejected, ["account_id", "seq"], "left_anti")
+    changed = tile_changes_by_account(farm_cells(spark, data_dir), tile_updates(done), t.plantings)
+    tended = L.dedupe_log(done.where(F.col("action").isin("plant", "harvest", "remove")), "ts", "action", "occupant_id")
+    crops = crops_by_account(tended, t.plantings, t.crop_kinds)
+    counts = ["tiles_changed", "crops_planted", "crops_ended"]
+    return (
+        ledger.join(changed, "account_id", "left")
+        .join(crops, "account_id", "left")
+        .select(*ledger.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
     )
 
 

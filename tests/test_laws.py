@@ -16,6 +16,7 @@ from larder.plans import accounts as ACC
 from larder.plans import cards as CP
 from larder.plans import console as CON
 from larder.plans import cookbook as CB
+from larder.plans.farms import farm_cells
 from larder.sources.tables import Tables
 from tests.conftest import data_folder
 
@@ -180,6 +181,7 @@ def test_replay_farm_log_brute_force(spark, sf001):
     log = (
         t.player_log.select("account_id", "seq", "day", "action", "item", "delta", "cost").distinct().toPandas()
     )
+    refused = set()
     prices = {r.item: r for r in t.price_list.toPandas().itertuples()}
     for acc in t.accounts.toPandas().itertuples():
         rows = log[log.account_id == acc.account_id].sort_values("seq")
@@ -197,6 +199,7 @@ def test_replay_farm_log_brute_force(spark, sf001):
             if not pd.isna(r.cost):
                 if r.cost > energy:
                     rejected += 1
+                    refused.add((r.account_id, r.seq))
                     continue
                 energy -= int(r.cost)
                 admitted += 1
@@ -219,6 +222,33 @@ def test_replay_farm_log_brute_force(spark, sf001):
         )
         assert dict(row.stock) == {k: v for k, v in stock.items() if v > 0 and k is not None}
 
+    # Tiles and crops change in time order over all accounts.
+    tiles = {(c.grid_id, c.row, c.col): c.tile for c in farm_cells(spark, sf001).collect()}
+    crops = {p.occupant_id: p for p in t.plantings.collect()}
+    planted_cells = {(p.grid_id, p.row, p.col) for p in crops.values()}
+    regrow = {k.kind: k.regrow_days for k in t.crop_kinds.collect()}
+    want, gone = defaultdict(lambda: [0, 0, 0]), set()
+    columns = ["ts", "account_id", "seq", "action", "grid_id", "row", "col", "occupant_id"]
+    for _, account, seq, action, *cell, occupant in sorted(t.player_log.where("grid_id is not null").select(columns).distinct().collect(), key=lambda r: r[:3]):
+        cell = tuple(cell)
+        if (account, seq) in refused:
+            continue
+        if action == "till" and tiles.get(cell) == "U":
+            tiles[cell] = "S"
+            want[account][0] += 1
+        elif action == "untill" and tiles.get(cell) == "S" and cell not in planted_cells:
+            tiles[cell] = "U"
+            want[account][0] += 1
+        elif action == "plant":
+            want[account][1] += 1
+        elif action in ("harvest", "remove") and occupant in crops and occupant not in gone:
+            if action == "remove" or regrow.get(crops[occupant].kind, "unknown") is None:
+                gone.add(occupant)
+                want[account][2] += 1
+    assert gone and refused
+    for account, row in got.iterrows():
+        assert [row.tiles_changed, row.crops_planted, row.crops_ended] == want[account]
+
 
 def test_deals_do_not_depend_on_partitioning(spark, sf001):
     piles = Tables(spark, sf001).card_piles

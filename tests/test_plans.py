@@ -10,7 +10,10 @@ import pytest
 from tests.registry import query_functions
 
 # Jobs whose rules are true folds, evaluated by a Python loop per partition.
-FOLDS = {"settle_trades", "shop_flow_by_day", "admit_within_quota", "daily_energy_use", "replay_farm_log"}
+FOLDS = {
+    "settle_trades", "shop_flow_by_day", "account_statements", "harvest_sales",
+    "admit_within_quota", "daily_energy_use", "replay_farm_log",
+}
 # Global windows over bounded input: the top-k report numbers its (at most
 # 20) rows after the limit; whole-book numbering combines one summary row per
 # chunk of 2**22 positions.
