@@ -130,6 +130,20 @@ def test_token_files_equal_whole_text_encoding(spark, documents, nothing):
     assert token_files.store_tokens(nothing).count() == 0
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    import pyarrow as pa
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    # Letters within and beyond Latin-1, a combining mark, marks and white space.
+    signs = "abzéßÿE'’sт1 ..,,!\"#()́İ \u0085\x1c\t\nſKÅ<|>"
+    rng = random.Random(5)
+    texts = ["", " ", *("".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000))]
+    ids, counts = encoder.encode(pa.array(texts, pa.large_string()), 1)
+    want = [[*e.ids, 1] for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [*map(len, want)] and ids.tolist() == sum(want, [])
+
+
 def test_mixture_meets_its_targets(documents, nothing):
     rows = mixture.mixture_sizes(documents).collect()
     assert sorted((r["doc_id"] or -1, r["size"]) for r in rows) == sorted((d or -1, len(WORD.findall(t or ""))) for d, t in _documents())
