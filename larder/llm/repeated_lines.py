@@ -1,74 +1,112 @@
-"""Removal of passages that earlier documents have line for line."""
+"""Removal of passages that earlier documents have word for word."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.tables import table, written
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Lines of over 25 words or 300 characters are cut.
+LONG = r"(?s)^\s*+(?:\S++\s++){25}\S|^.{301}"
+SENTENCE_END = r"""(?<=[.!?\u2026]["')\]\u201d\u2019]{0,2})(?=\s)|(?<=[\u3002\uff01\uff1f])"""
+# So few words that a long line has three such runs.
+WORD_RUN = r"(?:\s*+\S++){1,12}+(?:\s++\z)?+"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Documents with their lines, and a mark that tells apart rows with one doc_id."""
+def _cut(line: Column) -> Column:
+    """A short line as it is; a long one in sentences, or in runs of words if it
+    has fewer than three sentences.  White space stays before what follows it."""
+    sentences = F.split(line, SENTENCE_END)
+    runs = F.regexp_extract_all(line, F.lit(WORD_RUN), F.lit(0))
+    long = F.when(F.size(sentences) >= WINDOW_PIECES, sentences).when(line.rlike(r"\S"), runs).otherwise(F.array(line))
+    return F.when(line.rlike(LONG), long).otherwise(F.array(line))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """Documents with their pieces (line, part, text), and a mark that tells apart
+    rows with one doc_id."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.xxhash64(text).alias("mark"), F.split(text, "\n").alias("lines"))
+
+    def of_line(line: Column, i: Column) -> Column:
+        return F.transform(_cut(line), lambda x, j: F.struct(i.alias("line"), j.alias("part"), x.alias("text")))
+
+    return docs.select("doc_id", F.xxhash64(text).alias("mark"), F.flatten(F.transform(F.split(text, "\n"), of_line)).alias("pieces"))
+
+
+def _unindented(piece: Column) -> Column:
+    """A piece's text without the white space that parts it from the piece before."""
+    return F.when(piece["part"] > 0, F.regexp_replace(piece["text"], r"^\s+", "")).otherwise(piece["text"])
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, mark, pos, place, hash) of each run of three lines, at every line.
+    """(doc_id, mark, pos, hash, hash2) of each run of three pieces, at every
+    piece; a text of fewer pieces is one window.
 
-    ``place`` orders all windows by doc_id and position, null doc_ids last.
     Runs of blank lines don't count as text."""
-    hashed = F.expr(
-        f"""transform(sequence(0, size(lines) - {WINDOW_LINES}), i ->
-            concat_ws('\\n', slice(lines, i + 1, {WINDOW_LINES})))"""
-    )
-    windows = (
-        _lines(docs)
-        .where(F.size("lines") >= WINDOW_LINES)
-        .select("doc_id", "mark", F.posexplode(hashed).alias("pos", "window"))
-        .where(F.col("window").rlike(r"\S"))
+    texts = _pieces(docs).select("doc_id", "mark", F.transform("pieces", _unindented).alias("texts"))
+    joined = F.expr(
+        f"""transform(sequence(0, greatest(0, size(texts) - {WINDOW_PIECES})), i ->
+            concat_ws('\\n', slice(texts, i + 1, {WINDOW_PIECES})))"""
     )
-    place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(38,0)") * F.lit(1 << 31) + F.col("pos")
-    return windows.select("doc_id", "mark", "pos", place.cast("decimal(38,0)").alias("place"), F.unhex(F.md5("window")).alias("hash"))
+    windows = texts.select("doc_id", "mark", F.posexplode(joined).alias("pos", "window")).where(F.col("window").rlike(r"\S"))
+    # Together 128 bits, in less room than a binary digest.
+    return windows.select("doc_id", "mark", "pos", F.xxhash64("window").alias("hash"), F.xxhash64(F.lit(1), "window").alias("hash2"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Remove from documents (doc_id, text) every passage of three or more
-    lines that occurred before, in a smaller doc_id or further up.
-
-    Every three consecutive lines form a window, so windows overlap.  Of the
-    windows that are equal anywhere, all but the first are taken out, and with
-    them each line that one of them covers.  Lines compare exactly.
-
-    Returns one row per document: doc_id, text (what is left, "" if nothing or
-    null), n_lines and removed_lines.  Documents of fewer than three lines stay
-    as they are.  Rows that repeat both doc_id and text all count as first."""
-    windows = written(line_windows(docs), "line-windows")
-    repeated = windows.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(repeated.select("hash", "first"), "hash").where("place > first")
+    """Remove from documents (doc_id, text) every passage that occurred before,
+    in a smaller doc_id or further up.
+
+    Long lines are cut into sentences; other lines are one piece each.  Every
+    three consecutive pieces form a window, so windows overlap, and a text of
+    fewer pieces is a window as a whole.  Of the windows that are equal
+    anywhere, all but the first are taken out, and with them each piece that
+    one of them covers.  Pieces compare exactly.  So whole lines in a row that
+    came before are found if they are three or have over 50 words together;
+    only a line without any white space or sentence end may be missed.
+
+    Returns one row per document: doc_id, text (what is left, with its own line
+    breaks and spaces; "" if nothing or null), n_lines and removed_lines, the
+    lines of which nothing is left.  Rows that repeat both doc_id and text all
+    count as first."""
+    windows, key = line_windows(docs), ["hash", "hash2"]
+    # Few windows are repeated, so only their keys are counted at first.
+    repeated = windows.groupBy(key).count().where("count > 1").select(key)
+    # Orders windows by doc_id and position, null doc_ids last.
+    place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(38,0)") * F.lit(1 << 31) + F.col("pos")
+    copies = written(windows.join(repeated, key).withColumn("place", place.cast("decimal(38,0)")), "repeated-windows")
+    later = copies.join(copies.groupBy(key).agg(F.min("place").alias("first")), key).where("place > first")
     covered = later.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set("pos")).alias("starts"))
-    found = _lines(docs).alias("d").join(
+    found = _pieces(docs).alias("d").join(
         covered.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.mark") == F.col("c.mark")), "left"
     )
     # What lies between one removed window's end and the next one's start stays.
-    bounds = F.expr(f"concat(array(-{WINDOW_LINES}), starts, array(size(lines)))")
+    bounds = F.expr(f"concat(array(-{WINDOW_PIECES}), starts, array(size(pieces)))")
     gaps = F.expr(
         f"""transform(sequence(1, size(bounds) - 1), i ->
-            slice(lines, bounds[i - 1] + {WINDOW_LINES + 1}, greatest(0, bounds[i] - bounds[i - 1] - {WINDOW_LINES})))"""
+            slice(pieces, bounds[i - 1] + {WINDOW_PIECES + 1}, greatest(0, bounds[i] - bounds[i - 1] - {WINDOW_PIECES})))"""
     )
     left = (
-        found.select("d.doc_id", "lines", "starts")
+        found.select("d.doc_id", "pieces", "starts")
         .withColumn("bounds", bounds)
-        .withColumn("left", F.when(F.col("starts").isNull(), F.col("lines")).otherwise(F.flatten(gaps)))
+        .withColumn("left", F.when(F.col("starts").isNull(), F.col("pieces")).otherwise(F.flatten(gaps)))
     )
+
+    def opens_line(piece: Column, i: Column) -> Column:
+        return (i == 0) | (F.get("left", i - 1)["line"] != piece["line"])
+
+    def restored(piece: Column, i: Column) -> Column:
+        opening = F.concat(F.when(i == 0, "").otherwise("\n"), _unindented(piece))
+        return F.when(opens_line(piece, i), opening).otherwise(piece["text"])
+
+    n_lines = F.element_at("pieces", -1)["line"] + 1
     return left.select(
         "doc_id",
-        F.array_join("left", "\n").alias("text"),
-        F.size("lines").alias("n_lines"),
-        (F.size("lines") - F.size("left")).alias("removed_lines"),
+        F.array_join(F.transform("left", restored), "").alias("text"),
+        n_lines.alias("n_lines"),
+        (n_lines - F.size(F.filter("left", opens_line))).alias("removed_lines"),
     )
 
 

@@ -170,16 +170,31 @@ def test_permutation_and_targets():
     assert counts.sum(axis=0).tolist() == [50, 7, 0] and counts.sum(axis=1).tolist() == [10] * 5 + [7]
 
 
+def _line_pieces(line):
+    """A line as (white space before, text) pieces; long lines of the texts above have no sentence ends."""
+    found = re.findall(r"(\s*)(\S+)", line)
+    if len(found) <= 25:
+        return [("", line)]
+    runs = ["".join(map("".join, found[i : i + 12])) for i in range(0, len(found), 12)]
+    runs[-1] += line[len(line.rstrip()) :]
+    return [("", runs[0]), *((r[: len(r) - len(r.lstrip())], r.lstrip()) for r in runs[1:])]
+
+
 def test_repeated_lines_equal_a_scan_in_order(documents, nothing):
     seen, want = set(), {}
     for d, text in sorted({(200 if d is None else d, t or "") for d, t in _documents()}):
-        lines, covered = text.split("\n"), set()
-        for i in range(len(lines) - 2):
-            window = tuple(lines[i : i + 3])
+        pieces, covered = [(n, *p) for n, line in enumerate(text.split("\n")) for p in _line_pieces(line)], set()
+        for i in range(max(1, len(pieces) - 2)):
+            window = tuple(p[2] for p in pieces[i : i + 3])
             if "".join(window).strip():
-                covered |= {i, i + 1, i + 2} if window in seen else set()
+                covered |= {*range(i, i + len(window))} if window in seen else set()
                 seen.add(window)
-        want.setdefault(d, []).append(("\n".join(x for i, x in enumerate(lines) if i not in covered), len(lines), len(covered)))
+        lines = {}
+        for i, (n, space, piece) in enumerate(pieces):
+            if i not in covered:
+                lines[n] = lines[n] + space + piece if n in lines else piece
+        n_lines = text.count("\n") + 1
+        want.setdefault(d, []).append(("\n".join(lines.values()), n_lines, n_lines - len(lines)))
     found = repeated_lines.remove_repeated_lines(documents).collect()
     assert len(found) == len(_documents()) and any(r["removed_lines"] for r in found)
     for r in found:
@@ -188,6 +203,16 @@ def test_repeated_lines_equal_a_scan_in_order(documents, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_and_partial_passages_are_removed(spark):
+    rng = random.Random(8)
+    one, two = (" ".join(_text(rng, 1).capitalize() + "." for _ in range(6)) for _ in range(2))
+    plain = " ".join(_text(rng, 12).split())
+    texts = [f"{one}\n{two}", f"{one}\n{two}", f"  New start.\n{one}\nnew end", f"First of all. {two} At last it ends.\n\nx", plain, f"a\n{plain}\nb"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in repeated_lines.remove_repeated_lines(frame).collect()}
+    assert found == {0: texts[0], 1: "", 2: "  New start.\nnew end", 3: "First of all. At last it ends.\n\nx", 4: plain, 5: "a\nb"}
+
+
 def test_contained_items_equal_all_pairs(spark, documents, nothing):
     rng = random.Random(5)
     items = [(i, _text(rng, n)) for i, n in enumerate((2, 2, 4, 9, 20))] + [(8, None), (9, "too few words")]
