@@ -8,36 +8,42 @@ from pyspark.sql import functions as F
 from larder.llm.tables import table, written
 
 WINDOW_PIECES = 3
-# Lines of over 25 words or 300 characters are cut.
-LONG = r"(?s)^\s*+(?:\S++\s++){25}\S|^.{301}"
-SENTENCE_END = r"""(?<=[.!?\u2026]["')\]\u201d\u2019]{0,2})(?=\s)|(?<=[\u3002\uff01\uff1f])"""
+LONG_CHARACTERS = 300
+LONG_WORDS = r"^\s*+(?:\S++\s++){25}\S"
+# The white space is looked for first, as most characters fail there.
+SENTENCE_END = r"""(?=\s)(?<=[.!?\u2026]["')\]\u201d\u2019]{0,2})|(?<=[\u3002\uff01\uff1f])"""
 # So few words that a long line has three such runs.
 WORD_RUN = r"(?:\s*+\S++){1,12}+(?:\s++\z)?+"
 
 
 def _cut(line: Column) -> Column:
-    """A short line as it is; a long one in sentences, or in runs of words if it
-    has fewer than three sentences.  White space stays before what follows it."""
-    sentences = F.split(line, SENTENCE_END)
-    runs = F.regexp_extract_all(line, F.lit(WORD_RUN), F.lit(0))
-    long = F.when(F.size(sentences) >= WINDOW_PIECES, sentences).when(line.rlike(r"\S"), runs).otherwise(F.array(line))
-    return F.when(line.rlike(LONG), long).otherwise(F.array(line))
+    """A line of up to 25 words and 300 characters as it is; a longer one in
+    sentences, or in runs of words if it has fewer than three sentences.  White
+    space stays before what follows it."""
+    runs = F.when(line.rlike(r"\S"), F.regexp_extract_all(line, F.lit(WORD_RUN), F.lit(0))).otherwise(F.array(line))
+    # As the only element of an array, the sentences are made once and used twice.
+    sentences = F.transform(F.array(F.split(line, SENTENCE_END)), lambda x: F.when(F.size(x) >= WINDOW_PIECES, x).otherwise(runs))
+    return F.when((F.length(line) > LONG_CHARACTERS) | line.rlike(LONG_WORDS), sentences[0]).otherwise(F.array(line))
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """Documents with their pieces (line, part, text), and a mark that tells apart
-    rows with one doc_id."""
+def _marked(docs: DataFrame) -> DataFrame:
+    """Documents with a mark that tells apart rows with one doc_id."""
     text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
+
+
+def _pieces() -> Column:
+    """The pieces (line, part, text) of the column text."""
 
     def of_line(line: Column, i: Column) -> Column:
         return F.transform(_cut(line), lambda x, j: F.struct(i.alias("line"), j.alias("part"), x.alias("text")))
 
-    return docs.select("doc_id", F.xxhash64(text).alias("mark"), F.flatten(F.transform(F.split(text, "\n"), of_line)).alias("pieces"))
+    return F.flatten(F.transform(F.split("text", "\n"), of_line))
 
 
 def _unindented(piece: Column) -> Column:
     """A piece's text without the white space that parts it from the piece before."""
-    return F.when(piece["part"] > 0, F.regexp_replace(piece["text"], r"^\s+", "")).otherwise(piece["text"])
+    return F.when(piece["part"] > 0, F.ltrim(piece["text"], F.lit(" \t\r\f\v"))).otherwise(piece["text"])
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     piece; a text of fewer pieces is one window.
 
     Runs of blank lines don't count as text."""
-    texts = _pieces(docs).select("doc_id", "mark", F.transform("pieces", _unindented).alias("texts"))
+    texts = _marked(docs).select("doc_id", "mark", F.transform(_pieces(), _unindented).alias("texts"))
     joined = F.expr(
         f"""transform(sequence(0, greatest(0, size(texts) - {WINDOW_PIECES})), i ->
             concat_ws('\\n', slice(texts, i + 1, {WINDOW_PIECES})))"""
@@ -79,7 +85,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     copies = written(windows.join(repeated, key).withColumn("place", place.cast("decimal(38,0)")), "repeated-windows")
     later = copies.join(copies.groupBy(key).agg(F.min("place").alias("first")), key).where("place > first")
     covered = later.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set("pos")).alias("starts"))
-    found = _pieces(docs).alias("d").join(
+    found = _marked(docs).alias("d").join(
         covered.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.mark") == F.col("c.mark")), "left"
     )
     # What lies between one removed window's end and the next one's start stays.
@@ -88,10 +94,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         f"""transform(sequence(1, size(bounds) - 1), i ->
             slice(pieces, bounds[i - 1] + {WINDOW_PIECES + 1}, greatest(0, bounds[i] - bounds[i - 1] - {WINDOW_PIECES})))"""
     )
+    changed = F.col("starts").isNotNull()
     left = (
-        found.select("d.doc_id", "pieces", "starts")
-        .withColumn("bounds", bounds)
-        .withColumn("left", F.when(F.col("starts").isNull(), F.col("pieces")).otherwise(F.flatten(gaps)))
+        found.select("d.doc_id", "text", "starts")
+        .withColumn("pieces", F.when(changed, _pieces()))
+        .withColumn("bounds", F.when(changed, bounds))
+        .withColumn("left", F.when(changed, F.flatten(gaps)))
     )
 
     def opens_line(piece: Column, i: Column) -> Column:
@@ -101,12 +109,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         opening = F.concat(F.when(i == 0, "").otherwise("\n"), _unindented(piece))
         return F.when(opens_line(piece, i), opening).otherwise(piece["text"])
 
-    n_lines = F.element_at("pieces", -1)["line"] + 1
+    n_lines = F.size(F.split("text", "\n"))
     return left.select(
         "doc_id",
-        F.array_join(F.transform("left", restored), "").alias("text"),
+        F.when(changed, F.array_join(F.transform("left", restored), "")).otherwise(F.col("text")).alias("text"),
         n_lines.alias("n_lines"),
-        (n_lines - F.size(F.filter("left", opens_line))).alias("removed_lines"),
+        F.when(changed, n_lines - F.size(F.filter("left", opens_line))).otherwise(0).alias("removed_lines"),
     )
 
 
