@@ -8,6 +8,7 @@ work of those before it.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.llm.contamination import contaminated_documents
 from larder.llm.mixture import mixed_documents
@@ -19,24 +20,39 @@ from larder.llm.token_files import store_tokens
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a number for each row, as a doc_id may be null or
+    stand in several rows."""
+    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but for the given rows."""
+    return docs.join(rows.select("row").distinct(), "row", "left_anti").select(*COLUMNS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose lines are mostly good."""
+    docs = numbered(docs)
     labels = learnable_labels(table(spark, data_dir, "labels"))
-    bad = score_quality(docs, table(spark, data_dir, "documents"), labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(bad, "doc_id", "left_anti")
+    scored = score_quality(docs.select(F.col("row").alias("doc_id"), "text"), table(spark, data_dir, "documents"), labels)
+    return without(docs, scored.where("predicted = 0").withColumnRenamed("doc_id", "row"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    more = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(more, "doc_id", "left_anti")
+    """Of each group of near duplicates, one document: that with the smallest id."""
+    docs = numbered(docs)
+    # Orders rows by doc_id, null last, and tells apart those that share one.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "row")
+    groups = near_duplicates(docs.select(place.alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    return without(docs, groups.where("doc_id.row != component_id.row").select("doc_id.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no test item."""
-    found = contaminated_documents(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(found, "doc_id", "left_anti")
+    docs = numbered(docs)
+    found = contaminated_documents(docs.select(F.col("row").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
+    return without(docs, found.withColumnRenamed("doc_id", "row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
