@@ -48,12 +48,18 @@ class WordEncoder:
     ids of a text are those of its words in a row, so each different word of a
     run of texts is encoded once.  Most are plain words, perhaps with marks
     after them: these skip the normaliser and are encoded many at a time, and
-    the tokens that end a word tell them apart again."""
+    the tokens that end a word tell them apart again.
 
-    def __init__(self, specification: str):
+    A special token in a text is its one id, as the tokenizer has it by default,
+    or with ``special_as_text`` the ids of its characters."""
+
+    def __init__(self, specification: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.encode_special_tokens = True
+        self.whole = Tokenizer.from_str(specification)
         plain = json.loads(specification)
+        special = [] if special_as_text else [re.escape(t["content"]) for t in plain["added_tokens"] if t["special"]]
+        self.special = "|".join(special)
         ending = plain["model"]["end_of_word_suffix"]
         to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         split = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, to_bytes]}
@@ -91,6 +97,17 @@ class WordEncoder:
     def encode(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a run of texts, each with ``end_id`` after it, and their number
         for each text."""
+        special = pc.match_substring_regex(text, self.special) if self.special else pa.array(np.zeros(len(text), bool))
+        if not pc.any(special).as_py():
+            return self._encode_words(text, end_id)
+        # Special tokens are found in texts as they are, before any other step.
+        ids, counts = self._encode_words(pc.if_else(special, pa.scalar("", text.type), text), end_id)
+        each = np.split(ids, np.cumsum(counts)[:-1])
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            each[i] = np.array([*self.whole.encode(text[i].as_py(), add_special_tokens=False).ids, end_id], np.int32)
+        return np.concatenate(each), np.array([*map(len, each)], np.int64)
+
+    def _encode_words(self, text: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         # Some letters with a combining mark have a composed form in lower case only.
         marks = np.isin(as_bytes(text)[0], (0xCC, 0xCD)).any()
         lists = pc.ascii_split_whitespace(text if marks else pc.ascii_lower(text))
@@ -102,25 +119,27 @@ class WordEncoder:
         return found, np.diff(np.cumsum(taken)[ends + np.arange(len(ends))], prepend=0)
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def word_encoder(specification: str) -> WordEncoder:
+def word_encoder(specification: str, special_as_text: bool = False) -> WordEncoder:
     """The worker's encoder, kept from task to task."""
-    if specification not in _ENCODERS:
+    key = (specification, special_as_text)
+    if key not in _ENCODERS:
         # Spark runs as many tasks as there are cores.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _ENCODERS.clear()
-        _ENCODERS[specification] = WordEncoder(specification)
-    return _ENCODERS[specification]
+        _ENCODERS[key] = WordEncoder(*key)
+    return _ENCODERS[key]
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, special_as_text: bool = False) -> None:
     """Write the token ids of documents (doc_id, text) in ascending doc_id order.
 
     ``tokenizer_file`` is read where this is called, not by the tasks; its
     tokenizer must drop white space and never join two words.  Every document
-    ends with ``end_id``.
+    ends with ``end_id``.  Special tokens that stand in a text keep their id,
+    unless ``special_as_text`` has them encoded like any other characters.
 
     The files are ORC: ids are run-length encoded integers in stripes, which
     tasks read in parallel; row indexes and Bloom filters on doc_id let a
@@ -133,7 +152,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         specification = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, at, part = word_encoder(specification.value), 0, TaskContext.get().partitionId()
+        encoder, at, part = word_encoder(specification.value, special_as_text), 0, TaskContext.get().partitionId()
         for batch in batches:
             for rows, text in scans(batch, "text", RUN_BYTES):
                 ids, counts = encoder.encode(text, end_id)
@@ -175,11 +194,12 @@ def token_digests(tokens: DataFrame) -> DataFrame:
     return tokens.select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
 
 
-def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None, special_as_text: bool = False) -> DataFrame:
     """Write documents as token files below the shared work folder, read the
     files back and describe each document from them."""
     path = work_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_tokens(docs, path, tokenizer_file, special_as_text=special_as_text)
     return token_digests(read_tokens(docs.sparkSession, path))
 
 

@@ -111,14 +111,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[page_id]["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def test_token_files_equal_whole_text_encoding(spark, documents, nothing):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_token_files_equal_whole_text_encoding(spark, documents, nothing, special_as_text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
-    odd = ["J̌A J̌ T̈ x", "don't, WON'T 'S s' 12,5 <|endoftext|>", "\x1ca\x85b c", "ÀÉ… “quoted,” end."]
+    tokenizer.encode_special_tokens = special_as_text
+    odd = ["J̌A J̌ T̈ x", "don't, WON'T 'S s' 12,5 <|endoftext|>", "A<|endoftext|>b <|ENDOFTEXT|>", "<|ENDOFTEXT|>", "\x1ca\x85b c", "ÀÉ… “quoted,” end."]
     extra = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
-    found = token_files.store_tokens(documents.select("doc_id", "text").unionByName(extra)).orderBy("start").collect()
+    found = token_files.store_tokens(documents.select("doc_id", "text").unionByName(extra), special_as_text=special_as_text).orderBy("start").collect()
     ids = {(d, t): [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t in [*_documents(), *[(1000 + i, t) for i, t in enumerate(odd)]]}
     crc = {(d, zlib.crc32(np.array(i, "<u4").tobytes())): len(i) for (d, _), i in ids.items()}
     start = 0
