@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm.tables import table
 
-# Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|button|textarea|title"
+# Elements whose content is never text of the page: those in which browsers see
+# no tags, and others, which may hold elements.
+_RAW = "script|style|iframe|textarea|title"
+_SILENT = frozenset("noscript template svg math object canvas audio video select button".split())
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
-    | <({_SILENT})\b(?:"[^"]*"|'[^']*'|[^>"'])*+>.*?(?:</\1\s*>|\Z)
+    | <({_RAW})\b(?:"[^"]*"|'[^']*'|[^>"'])*+>.*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)
     | <[!?/a-z][^>]*(?:>|\Z)""",
     re.S | re.I | re.X,
 )
+_NEXT = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in _SILENT}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
@@ -50,12 +53,15 @@ class Piece(NamedTuple):
 def pieces(page: str) -> Iterator[Piece]:
     """Cut a page into its tags and the words between them.  Comments, scripts,
     styles and their like are passed over; unclosed and unopened tags are taken
-    as browsers do, roughly."""
+    as browsers do, roughly.  A button or its like that is never closed ends at
+    the next block."""
     open_: list[tuple[str, frozenset[str]]] = []
     inside: frozenset[str] = frozenset()
     at = 0
+    # How many elements are around the outermost silent one, and if it is closed.
+    silent, closed = None, False
     for m in _TOKEN.finditer(page):
-        if m.start() > at:
+        if m.start() > at and silent is None:
             yield Piece("", page[at : m.start()], inside)
         at = m.end()
         close, tag = m[2], (m[3] or "").lower()
@@ -65,19 +71,30 @@ def pieces(page: str) -> Iterator[Piece]:
             level = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if level is not None:
                 del open_[level:]
+                if silent is not None and level <= silent:
+                    silent = None
         else:
-            if tag in _BLOCK and open_ and open_[-1][0] != "p" and any(t == "p" for t, _ in open_[-4:]):
-                # A block ends an open paragraph, with what is still open in it.
-                del open_[next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "p") :]
-            while open_ and (open_[-1][0] in _SIBLINGS.get(tag, ()) or open_[-1][0] == "p" and tag in _BLOCK):
-                open_.pop()
-            if tag not in _VOID:
+            if silent is not None and not closed and tag in _BLOCK:
+                del open_[silent:]
+                silent = None
+            if silent is None:
+                if tag in _BLOCK and open_ and open_[-1][0] != "p" and any(t == "p" for t, _ in open_[-4:]):
+                    # A block ends an open paragraph, with what is still open in it.
+                    del open_[next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "p") :]
+                while open_ and (open_[-1][0] in _SIBLINGS.get(tag, ()) or open_[-1][0] == "p" and tag in _BLOCK):
+                    open_.pop()
+            ended = tag in _VOID or m[4].endswith("/") and (tag in ("svg", "math") or silent is not None)
+            if not ended:
+                if tag in _SILENT and silent is None:
+                    following = _NEXT[tag].search(page, at)
+                    silent, closed = len(open_), bool(following and following[1])
                 around = open_[-1][1] if open_ else frozenset()
                 names = {x.lower() for n in _NAMES.findall(m[4]) for x in _PART.findall("".join(n))}
                 open_.append((tag, around | {tag} | {f".{x}" for x in names}))
         inside = open_[-1][1] if open_ else frozenset()
-        yield Piece(close + tag, "", inside)
-    if at < len(page):
+        if silent is None and tag not in _SILENT:
+            yield Piece(close + tag, "", inside)
+    if at < len(page) and silent is None:
         yield Piece("", page[at:], inside)
 
 
@@ -154,8 +171,8 @@ def main_text(page: str, weights: Weights | None = None) -> str:
 
     Words score by the elements around them and tags score negative; the run of
     pieces with the greatest sum is the content.  Blocks in it whose words score
-    negative, such as an advert between two paragraphs, are left out.  Blocks are joined by an empty line, and white space inside a block is
-    one space."""
+    negative, such as an advert between two paragraphs, are left out.  Blocks are
+    joined by an empty line, and white space inside a block is one space."""
     weights = weights or default_weights()
     found = list(pieces(page))
     scores = [weights.score(p) for p in found]

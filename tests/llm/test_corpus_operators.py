@@ -283,6 +283,17 @@ def test_main_text_without_what_surrounds_it(spark):
     assert [r["text"] for r in found[1:]] == ["", "", "<" * 5000]
 
 
+PARAGRAPH = "The river took the small bridge with it again last night, and nobody saw it go."
+
+
+@pytest.mark.parametrize(
+    "element",
+    ['<svg class="icon"/>', "<button>Print", "<select><option>One<option>Two", "<object data=x>", "<p><button><div>Print</div></button></p>", "<svg><path d=x /></svg>"],
+)
+def test_text_after_silent_elements_stays(element):
+    assert main_text.main_text(f"<article><p>{PARAGRAPH}</p>{element}<p>{PARAGRAPH}</p></article>") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
 def test_best_run_equals_all_runs():
     rng = random.Random(6)
     for _ in range(200):
