@@ -28,6 +28,18 @@ _TOKEN = re.compile(
     re.S | re.I | re.X,
 )
 _NEXT = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in _SILENT}
+# Names of what is no main text, wherever it stands; a wrapper may name what it
+# holds beside the main text.
+_UNWANTED = frozenset(
+    "ad ads adsense advert adverts advertisement advertising advertorial banner breadcrumb breadcrumbs comments commentlist "
+    "cookie cookies disclaimer footer masthead modal nav navbar navigation newsletter pager pagination popup promo promoted "
+    "related share sharing sidebar signup social sponsor sponsored subscribe subscription".split()
+)
+_BESIDE = frozenset(["has", "no", "with"])
+_WRAPPER = frozenset(["container", "layout", "wrap", "wrapper"])
+_CONTENT = frozenset("article main section .article .content .entry .post .story".split())
+# Mark of all that an unwanted element holds.
+UNWANTED = "!unwanted"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
@@ -50,6 +62,18 @@ class Piece(NamedTuple):
     inside: frozenset[str]  # names of all elements around it, and parts of their classes and ids
 
 
+def _unwanted(tag: str, names: set[str], around: frozenset[str]) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    if tag in ("nav", "aside", "footer"):
+        return True
+    if tag == "header" and not names & {"article", "entry", "post", "story"} and around.isdisjoint(_CONTENT):
+        return True  # the site's header, not an article's
+    # "ad-wrapper" is unwanted, "has-sidebar" and "content-sidebar-wrap" aren't.
+    wraps = names & _BESIDE or names & _WRAPPER and names & {"content", "main", "page"}
+    return bool(names & _UNWANTED) and not wraps
+
+
 def pieces(page: str) -> Iterator[Piece]:
     """Cut a page into its tags and the words between them.  Comments, scripts,
     styles and their like are passed over; unclosed and unopened tags are taken
@@ -90,6 +114,10 @@ def pieces(page: str) -> Iterator[Piece]:
                     silent, closed = len(open_), bool(following and following[1])
                 around = open_[-1][1] if open_ else frozenset()
                 names = {x.lower() for n in _NAMES.findall(m[4]) for x in _PART.findall("".join(n))}
+                if _unwanted(tag, names, around):
+                    around |= {UNWANTED}
+                else:
+                    names -= _UNWANTED
                 open_.append((tag, around | {tag} | {f".{x}" for x in names}))
         inside = open_[-1][1] if open_ else frozenset()
         if silent is None and tag not in _SILENT:
@@ -109,6 +137,8 @@ class Weights(NamedTuple):
     def score(self, piece: Piece) -> float:
         if piece.tag:
             return self.tags.get(piece.tag, self.unknown_tag)
+        if UNWANTED in piece.inside:
+            return -1.0 * len(piece.text.split())
         known = [self.around[name] for name in piece.inside if name in self.around]
         # Being in an article doesn't make up for being in its comments.
         each = self.word + min(2.0, max([0.0, *known])) + sum(w for w in known if w < 0)
@@ -132,7 +162,7 @@ def learn_weights(labelled: list[str]) -> Weights:
             else:
                 n = len(piece.text.split())
                 total[main] += n
-                words[main].update({name: n for name in piece.inside})
+                words[main].update({name: n for name in piece.inside if name != UNWANTED})
 
     def odds(counts: tuple[Counter, Counter], name: str, prior: float) -> float:
         return math.log((counts[1][name] + 1) / (counts[0][name] + 1)) - prior

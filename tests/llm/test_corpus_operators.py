@@ -294,6 +294,13 @@ def test_text_after_silent_elements_stays(element):
     assert main_text.main_text(f"<article><p>{PARAGRAPH}</p>{element}<p>{PARAGRAPH}</p></article>") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
 
 
+@pytest.mark.parametrize("name", ["ad", "ads", "advertisement", "disclaimer", "newsletter", "related-posts", "share", "nav", "footer"])
+def test_unwanted_blocks_in_articles_go(name):
+    other = "Order the best spades of the year at half the price today."
+    page = f"<header><a href=/>The River News</a></header><article><header><h1>The bridge</h1></header><p>{PARAGRAPH}</p><div class='{name}'><p>{other}</p></div><p>{PARAGRAPH}</p></article>"
+    assert main_text.main_text(page) == f"The bridge\n\n{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
 def test_best_run_equals_all_runs():
     rng = random.Random(6)
     for _ in range(200):
