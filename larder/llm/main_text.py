@@ -54,6 +54,10 @@ _BLOCK = frozenset(
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+# Less than a short headline is worth.
+MOST_COST = 4.0
+
+
 class Piece(NamedTuple):
     """A tag, or the words up to the next tag."""
 
@@ -196,6 +200,20 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return bounds
 
 
+def bounded(found: list[Piece], scores: list[float]) -> list[float]:
+    """Scores in which no unwanted element costs more than ``MOST_COST``, so that
+    the main text can go on behind it."""
+    out, spent = [], 0.0
+    for piece, score in zip(found, scores):
+        if UNWANTED in piece.inside:
+            score = max(score, -MOST_COST - spent)
+            spent += score
+        else:
+            spent = 0.0
+        out.append(score)
+    return out
+
+
 def main_text(page: str, weights: Weights | None = None) -> str:
     """The main text of a page, "" if it has none.
 
@@ -206,7 +224,7 @@ def main_text(page: str, weights: Weights | None = None) -> str:
     weights = weights or default_weights()
     found = list(pieces(page))
     scores = [weights.score(p) for p in found]
-    start, end = best_run(scores)
+    start, end = best_run(bounded(found, scores))
     # A block is in or out as a whole.
     while 0 < start < end and found[start - 1].tag.lstrip("/") not in _BLOCK:
         start -= 1

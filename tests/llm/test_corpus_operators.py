@@ -301,6 +301,13 @@ def test_unwanted_blocks_in_articles_go(name):
     assert main_text.main_text(page) == f"The bridge\n\n{PARAGRAPH}\n\n{PARAGRAPH}"
 
 
+def test_text_before_long_unwanted_blocks_stays():
+    head, other = "How the small bridge was lost last night", "order now and save " * 10
+    for first, name in ((f"<h1>{head}</h1>", "ad"), (f"<p>{head}</p>", "newsletter")):
+        page = f"<body class=has-sidebar><div id=content-sidebar-wrap><div>{first}<div class={name}>{other}</div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div></div>"
+        assert main_text.main_text(page) == f"{head}\n\n{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
 def test_best_run_equals_all_runs():
     rng = random.Random(6)
     for _ in range(200):
