@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,3 +63,46 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     closes[last] = inside[last]
     starts = np.flatnonzero(opens)
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+# Bytes with A to Z as a to z; those of other letters stay.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+
+_BASE = 0x100000001B3
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+@functools.lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    each = (np.cumprod(np.full(length, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    return tuple(np.concatenate([np.ones(1, np.uint64), p]) for p in each)
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, from one running sum over all bytes:
+    no run is copied, and equal runs have equal hashes wherever they are."""
+    powers, inverse = _powers(1 << max(16, int(len(data)).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[: len(data)])])
+    mixed = ((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)) * _FACTOR
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def shingle_hashes(words: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` words, and the number of runs before each text.
+
+    ``words`` are the words' hashes, ``at`` the number of words before each text.
+    A text with fewer words is one run, a text without words has none."""
+    many = np.diff(at)
+    counts = np.where(many >= n, many - n + 1, np.minimum(many, 1))
+    before = np.concatenate([[0], np.cumsum(counts)])
+    first = np.repeat(at[:-1] - before[:-1], counts) + np.arange(before[-1])
+    ends = np.repeat(at[1:], counts)
+    mixed = np.zeros(len(first), np.uint64)
+    for i in range(n):
+        inside = first + i < ends
+        word = words[np.minimum(first + i, max(0, len(words) - 1))] if len(words) else words
+        step = (mixed ^ word) * _FACTOR
+        mixed = np.where(inside, step ^ (step >> np.uint64(32)), mixed)
+    return mixed, before
