@@ -18,10 +18,10 @@ from larder.llm.text_bytes import LOWER, as_bytes, run_hashes, runs, scans
 # Items that one pass over the documents looks for; their words go to every task.
 ITEMS_AT_ONCE = 4096
 # Documents that one task indexes, and intervals that are scored whole.
-SHARD_DOCUMENTS = 8192
-LEAF_DOCUMENTS = 256
+SHARD_DOCUMENTS = 1 << 14
+LEAF_DOCUMENTS = 1 << 10
 # Intervals that are opened together, best first.
-OPENED = 16
+OPENED = 8
 # One in so many shards is searched first, for a score that the best must reach.
 FIRST_SHARDS = 32
 
@@ -79,28 +79,46 @@ def document_counts(stored: DataFrame, terms: int) -> np.ndarray:
     return out
 
 
-class PostingList:
-    """The documents that hold a term, in order, and a sparse table of the
-    greatest impacts of every run of 1, 2, 4, ... of them."""
-
-    def __init__(self, documents: np.ndarray, impacts: np.ndarray):
-        self.documents, self.impacts = documents, impacts
-        self.table = np.zeros((len(impacts).bit_length(), len(impacts)), impacts.dtype)
-        self.table[0] = impacts
-        for k in range(1, len(self.table)):
-            half, n = 1 << (k - 1), len(impacts) - (1 << k) + 1
-            self.table[k, :n] = np.maximum(self.table[k - 1, :n], self.table[k - 1, half : half + n])
-
-    def greatest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """The greatest impact within each interval of documents, 0 if none."""
-        a, z = np.searchsorted(self.documents, low), np.searchsorted(self.documents, high)
+class PostingLists:
+    """The documents that hold each term, in order, with a sparse table of the
+    greatest impact of every run of 1, 2, 4, ... of them.
+
+    All lists lie one behind the other, so that one look-up serves many terms."""
+
+    def __init__(self, terms: np.ndarray, owners: np.ndarray, impacts: np.ndarray, documents: int):
+        order = np.lexsort([owners, terms])
+        self.documents, self.owners = documents, owners[order]
+        self.keys = terms[order].astype(np.int64) * documents + self.owners
+        longest = int(np.bincount(terms).max(initial=1))
+        self.table = [impacts[order]]
+        for k in range(1, longest.bit_length()):
+            last, half = self.table[-1], 1 << (k - 1)
+            self.table.append(np.concatenate([np.maximum(last[:-half], last[half:]), last[-half:]]))
+        self.table = np.stack(self.table)
+
+    def runs(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the documents of each interval start and end in each term's list."""
+        first = terms[:, None] * self.documents
+        return np.searchsorted(self.keys, first + low), np.searchsorted(self.keys, first + high)
+
+    def greatest(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The greatest impact of each term within each interval, 0 if none."""
+        a, z = self.runs(terms, low, high)
+        k = np.frexp(np.maximum(z - a, 1))[1] - 1
+        last = self.table.shape[1] - 1
+        return np.where(z > a, np.maximum(self.table[k, np.minimum(a, last)], self.table[k, np.maximum(0, z - (1 << k))]), 0)
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The sums of weighted impacts of all documents in the intervals, 0 elsewhere."""
+        a, z = (x.ravel() for x in self.runs(terms, low, high))
         size = z - a
-        k = np.frexp(np.maximum(size, 1))[1] - 1
-        a = np.minimum(a, len(self.documents) - 1)
-        return np.where(size > 0, np.maximum(self.table[k, a], self.table[k, np.maximum(0, z - (1 << k))]), 0)
+        at = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
+        impacts = self.table[0, at] * np.repeat(np.repeat(weights, len(low)), size).astype(np.float64)
+        # Exact, as the sums stay far below 2**53.
+        return np.bincount(self.owners[at], impacts, self.documents).astype(np.int64)
 
 
-def best_documents(lists: list[tuple[PostingList, int]], documents: int, most: int, least: int, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def best_documents(lists: PostingLists, terms: np.ndarray, weights: np.ndarray, most: int, least: int, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ``most`` documents with the highest sums of weighted impacts, ``least``
     or more, and these sums; of equal ones, those with the smallest ``place``.
 
@@ -109,46 +127,35 @@ def best_documents(lists: list[tuple[PostingList, int]], documents: int, most: i
     at the document of the greatest impact, or scored whole when they are short.
     The search ends when no bound reaches what the best already have."""
     found, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def bounds(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return np.stack([p.greatest(low, high).astype(np.int64) * w for p, w in lists])
-
-    low, high = np.array([0]), np.array([documents])
-    bound = bounds(low, high).sum(axis=0)
+    low, high = np.array([0]), np.array([lists.documents])
+    greatest = lists.greatest(terms, low, high) * weights[:, None]
     while True:
         reached = max(least, int(scores[-1])) if len(scores) == most else least
+        bound = greatest.sum(axis=0)
         kept = np.flatnonzero(bound >= reached)
         if not len(kept):
             return found, scores
         kept = kept[np.argsort(-bound[kept], kind="stable")]
         opened, rest = kept[:OPENED], kept[OPENED:]
         short = high[opened] - low[opened] <= LEAF_DOCUMENTS
-        whole = [*zip(low[opened[short]].tolist(), high[opened[short]].tolist())]
-        long = opened[~short]
-        children = []
-        if len(long):
-            strongest = bounds(low[long], high[long]).argmax(axis=0)
-            for a, z, which in zip(low[long].tolist(), high[long].tolist(), strongest):
-                p = lists[which][0]
-                i, j = np.searchsorted(p.documents, [a, z])
-                # Of several, the one in the middle.
-                top = np.flatnonzero(p.impacts[i:j] == p.impacts[i:j].max())
-                at = int(p.documents[i + top[len(top) // 2]])
-                whole.append((at, at + 1))
-                children += [(x, y) for x, y in ((a, at), (at + 1, z)) if x < y]
-        for a, z in whole:
-            sums = np.zeros(z - a, np.int64)
-            for p, w in lists:
-                i, j = np.searchsorted(p.documents, [a, z])
-                sums[p.documents[i:j] - a] += p.impacts[i:j].astype(np.int64) * w
-            good = np.flatnonzero(sums >= reached)
-            found, scores = np.concatenate([found, good + a]), np.concatenate([scores, sums[good]])
+        long, leaves = opened[~short], opened[short]
+        a, z = (np.diagonal(x) for x in lists.runs(terms[greatest[:, long].argmax(axis=0)], low[long], high[long]))
+        split = np.empty(len(long), np.int64)
+        for i, (first, end) in enumerate(zip(a.tolist(), z.tolist())):
+            # Of several documents with the greatest impact, the one in the middle.
+            impacts = lists.table[0, first:end]
+            top = np.flatnonzero(impacts == impacts.max())
+            split[i] = lists.owners[first + top[len(top) // 2]]
+        whole = np.concatenate([low[leaves], split]), np.concatenate([high[leaves], split + 1])
+        sums = lists.scores(terms, weights, *whole)
+        good = np.flatnonzero(sums >= reached)
+        found, scores = np.concatenate([found, good]), np.concatenate([scores, sums[good]])
         order = np.lexsort([place[found], -scores])[:most]
         found, scores = found[order], scores[order]
-        low, high, bound = low[rest], high[rest], bound[rest]
-        if children:
-            a, z = np.array(children).T
-            low, high, bound = np.concatenate([low, a]), np.concatenate([high, z]), np.concatenate([bound, bounds(a, z).sum(axis=0)])
+        parts = np.stack([np.concatenate([low[long], split + 1]), np.concatenate([split, high[long]])])
+        parts = parts[:, parts[0] < parts[1]]
+        greatest = np.concatenate([greatest[:, rest], lists.greatest(terms, *parts) * weights[:, None]], axis=1)
+        low, high = np.concatenate([low[rest], parts[0]]), np.concatenate([high[rest], parts[1]])
 
 
 def _search(stored: DataFrame, items: list[Counter], most: int) -> DataFrame:
@@ -179,15 +186,12 @@ def _search(stored: DataFrame, items: list[Counter], most: int) -> DataFrame:
             m = 75 + 25 * shard["n"].to_numpy() * total.n // total.length
             owner, times = position[owner], times.astype(np.int64)
             impacts = (1_000_000_000 * times // (1000 * times + 12 * m[owner])).astype(np.int32)
-            order = np.lexsort([owner, which])
-            which, owner, impacts = which[order], owner[order], impacts[order]
-            cuts = np.searchsorted(which, np.arange(terms + 1))
-            lists = {t: PostingList(owner[cuts[t] : cuts[t + 1]], impacts[cuts[t] : cuts[t + 1]]) for t in np.unique(which).tolist()}
+            lists = PostingLists(which, owner, impacts, len(shard))
             out = []
             for number, item in enumerate(items):
-                own = [(lists[t], int(weights[t]) * n) for t, n in item.items() if t in lists and weights[t] > 0]
-                if own:
-                    found, scores = best_documents(own, len(shard), most, max(1, floors.get(number, 1)), place)
+                own = np.array([(t, n * weights[t]) for t, n in item.items() if weights[t] > 0], np.int64).reshape(-1, 2)
+                if len(own) and len(which):
+                    found, scores = best_documents(lists, *own.T, most, floors.get(number, 1), place)
                     out.append(pd.DataFrame({"item": number, "doc_id": shard["doc_id"].iloc[found], "score": scores}))
             return pd.concat(out) if out else pd.DataFrame({"item": [], "doc_id": [], "score": []})
 

@@ -75,13 +75,11 @@ def test_intervals_give_the_best_of_all(monkeypatch):
     rng = random.Random(2)
     np = ranked_search.np
     for _ in range(30):
-        n, lists, sums = rng.randint(1, 200), [], [0] * 200
-        for _ in range(rng.randint(1, 6)):
-            held, weight = sorted(rng.sample(range(n), rng.randint(1, n))), rng.randint(1, 5)
-            impacts = [rng.randint(1, 6) for _ in held]
-            lists.append((ranked_search.PostingList(np.array(held), np.array(impacts, np.int32)), weight))
-            for d, x in zip(held, impacts):
-                sums[d] += weight * x
-        want = sorted((-s, d) for d, s in enumerate(sums) if s)[:10]
-        found, scores = ranked_search.best_documents(lists, n, 10, 1, np.arange(n))
-        assert [(-s, d) for s, d in zip(scores.tolist(), found.tolist())] == want
+        n, n_terms = rng.randint(1, 200), rng.randint(1, 6)
+        held = [(t, d, rng.randint(1, 6)) for t in range(n_terms) for d in rng.sample(range(n), rng.randint(1, n))]
+        weights, sums = [rng.randint(1, 5) for _ in range(n_terms)], [0] * n
+        for t, d, impact in held:
+            sums[d] += weights[t] * impact
+        lists = ranked_search.PostingLists(*np.array(held, np.int32).T, n)
+        found, scores = ranked_search.best_documents(lists, np.arange(n_terms), np.array(weights), 10, 1, np.arange(n))
+        assert [(-s, d) for s, d in zip(scores.tolist(), found.tolist())] == sorted((-s, d) for d, s in enumerate(sums) if s)[:10]
