@@ -14,6 +14,10 @@ partitioned by key and chunk.  Rows and summaries read the same shuffle, so
 whatever made the rows runs once; pass only columns that are used later, or
 Spark prunes the rows' side and has to make a shuffle for each.
 
+Chunks by position are even where ``order`` is dense, like a counter per key.
+Where it may have gaps, like a timestamp, ``stored_ranges`` first cuts the table
+into ranges of about equal size, and each key's rows of a range are a chunk.
+
 Running sums compose, and so do running minimums of running sums:
 ``min over the prefix = min(min over earlier chunks, offset + min inside this
 chunk)``.  That is enough for the floored balances used throughout the
@@ -29,11 +33,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import work_dir
+from larder.session import stored
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 _CHUNK = "__chunk"
+RANGE = "__range"
+
+
+def stored_ranges(df: DataFrame, keys: Sequence[str], order: str, ranges: int | None = None) -> DataFrame:
+    """Store a table in ranges of (keys, order) of about equal size, with the
+    number of each row's range in the column ``RANGE``.
+
+    Whatever the values of ``order``, a key with few rows lies in one or two
+    ranges and a busy one in as many as its share of the rows takes.  The ranges
+    are stored because Spark may draw others when it computes them again."""
+    place = [ranges] if ranges else []
+    return stored(df.repartitionByRange(*place, *keys, order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def _col(c: str | Column) -> Column:
@@ -59,12 +75,14 @@ def prefix_scan(
     chunk summaries, so no further aggregation over the rows is needed.
 
     ``order`` must be a non-null integral column, unique within ``keys``;
-    key columns must be non-null.
+    key columns must be non-null.  A table from ``stored_ranges`` over the same
+    keys and order is cut into its ranges.
     """
     keys = list(keys)
     names = list(sums)
     width = chunk_width or DEFAULT_CHUNK_WIDTH
-    d = df.withColumn(_CHUNK, F.floor(F.col(order) / F.lit(width)).cast("long")).where(F.col(_CHUNK).isNotNull())
+    chunk = F.col(RANGE) if RANGE in df.columns else F.floor(F.col(order) / F.lit(width))
+    d = df.withColumn(_CHUNK, chunk.cast("long")).where(F.col(_CHUNK).isNotNull())
     for n in names:
         d = d.withColumn(f"__v_{n}", _col(sums[n]))
     local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -136,17 +154,14 @@ def numbered(df: DataFrame, order: str, out: str) -> DataFrame:
 
     The rows are written in ranges of ``order`` of about equal size, numbered
     in each range, and moved up by the counts of the ranges before: one row per
-    range is all that meets in one task.  The ranges are stored because Spark
-    may draw others when it computes them again."""
-    spark, path = df.sparkSession, work_dir(df.sparkSession, "numbered")
-    df.repartitionByRange(order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
-    stored = spark.read.parquet(path)
+    range is all that meets in one task."""
+    rows = stored_ranges(df, [], order)
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    counts = stored.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    counts = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
     inside = F.row_number().over(Window.partitionBy("__range").orderBy(order))
     return (
-        stored.withColumn(out, inside)
+        rows.withColumn(out, inside)
         .join(F.broadcast(offsets), "__range")
         .withColumn(out, F.col("__before") + F.col(out))
         .select(*df.columns, out)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import scan
+from larder.session import stored
 
 FARM_ACTIONS = ("move", "till", "untill", "plant", "harvest", "remove")
 ALL_ACTIONS = ("move", "till", "untill", "plant", "harvest", "remove", "buy", "sell", "hit", "found", "spoil")
@@ -51,10 +52,11 @@ def opening_stock(accounts: DataFrame) -> DataFrame:
 def stock_balance(changes: DataFrame, opening: DataFrame) -> DataFrame:
     """Running stock per account and item after each change, floored at zero
     after every change.  changes: account_id, item, seq, delta (unique seq per
-    account).  opening: account_id, item, qty (absent means 0)."""
+    account, with gaps or without).  opening: account_id, item, qty (absent means 0)."""
     j = changes.join(opening.withColumnRenamed("qty", "__open"), ["account_id", "item"], "left").withColumn(
         "__open", F.coalesce("__open", F.lit(0)).cast("long")
     )
+    j = scan.stored_ranges(j, ["account_id", "item"], "seq")
     out = scan.floored_balance(j, ["account_id", "item"], "seq", "delta", "__open", "balance")
     return out.select("account_id", "item", "seq", "delta", F.col("balance").cast("long"))
 
@@ -87,7 +89,7 @@ def drawdown_balances(hits: DataFrame, openings: DataFrame) -> DataFrame:
     block0 + hp0 grows by the uncovered units of each hit."""
     charge = F.greatest(F.coalesce(F.col("damage"), F.lit(0)), F.lit(0)).cast("long")
     j = hits.join(openings.select("account_id", "block", "hp"), "account_id").withColumn("__c", charge)
-    j = scan.prefix_scan(j, ["account_id"], "seq", {"__p": "__c"})
+    j = scan.prefix_scan(scan.stored_ranges(j, ["account_id"], "seq"), ["account_id"], "seq", {"__p": "__c"})
     b0, h0, p, c = F.col("block"), F.col("hp"), F.col("__p"), F.col("__c")
 
     def overflow(total: F.Column) -> F.Column:
@@ -197,80 +199,107 @@ TRADE_SCHEMA = (
     "account_id bigint, seq bigint, day bigint, side string, item string, accepted boolean, "
     "money bigint, qty bigint, buy_price bigint, sell_price bigint"
 )
+HOLDINGS = "account_id bigint, part int, money bigint, held array<struct<item: string, qty: bigint>>"
+_START = "start"
 
 
-def _fold_trades(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    key = None
-    money = 0
-    stock: dict = {}
-    for b in batches:
-        acc = b["account_id"].tolist()
-        side = b["side"].tolist()
-        item = b["item"].tolist()
-        buy = b["buy_price"].tolist()
-        sell = b["sell_price"].tolist()
-        opening_money = b["money"].tolist()
-        open_qty = b["open_qty"].tolist()
-        n = len(acc)
-        accepted = [False] * n
-        money_after = [0] * n
-        qty_after = [0] * n
-        for i in range(n):
-            if acc[i] != key:
-                key = acc[i]
-                money = opening_money[i]
-                stock = {}
-            it = item[i]
-            if it not in stock:
-                stock[it] = open_qty[i]
-            have = stock[it]
-            if side[i] == "buy":
-                price = buy[i]
-                if price is not None and price == price and money >= price:
-                    money -= int(price)
-                    stock[it] = have + 1
-                    accepted[i] = True
-            elif side[i] == "sell":
-                price = sell[i]
-                if price is not None and price == price and have > 0:
-                    money += int(price)
-                    stock[it] = have - 1
-                    accepted[i] = True
-            money_after[i] = money
-            qty_after[i] = stock[it]
-        yield pd.DataFrame(
-            {
-                "account_id": b["account_id"],
-                "seq": b["seq"],
-                "day": b["day"],
-                "side": b["side"],
-                "item": b["item"],
-                "accepted": accepted,
-                "money": pd.Series(money_after, dtype="int64"),
-                "qty": pd.Series(qty_after, dtype="int64"),
-                "buy_price": b["buy_price"],
-                "sell_price": b["sell_price"],
-            }
-        )
+def _fold_trades(batches: Iterator[pd.DataFrame], each: bool) -> Iterator[pd.DataFrame]:
+    """Settle parts of accounts, each led by a row with what it starts with.
+
+    Gives one row for each trade, or for each part what it ends with.  Trades
+    that no such row leads belong to no known account and are left out."""
+    part, money, stock, ended = None, 0, {}, []
 
+    def holdings() -> tuple:
+        return (*part, money, [{"item": k, "qty": v} for k, v in sorted(stock.items(), key=lambda x: (x[0] is None, x[0] or "")) if v])
 
-def settle_trades(trades: DataFrame, accounts: DataFrame, opening: DataFrame, prices: DataFrame) -> DataFrame:
+    for b in batches:
+        out = []
+        names = ("account_id", "part", "seq", "day", "side", "item", "money", "held", "buy_price", "sell_price")
+        for account, number, seq, day, side, item, opening, held, buy, sell in zip(*[b[n].tolist() for n in names]):
+            if side == _START:
+                if part and not each:
+                    ended.append(holdings())
+                part, money = (account, number), int(opening)
+                stock = {h["item"]: h["qty"] for h in (held if held is not None else ())}
+                continue
+            if part != (account, number):
+                continue
+            have, accepted = stock.get(item, 0), False
+            # A missing price is NaN, which no comparison holds for.
+            if side == "buy" and money >= buy:
+                money, stock[item], accepted = money - int(buy), have + 1, True
+            elif side == "sell" and sell == sell and have > 0:
+                money, stock[item], accepted = money + int(sell), have - 1, True
+            if each:
+                out.append((account, seq, day, side, item, accepted, money, stock.get(item, 0), buy, sell))
+        if each:
+            columns = ["account_id", "seq", "day", "side", "item", "accepted", "money", "qty", "buy_price", "sell_price"]
+            found = pd.DataFrame(out, columns=columns)
+            yield found.astype({"buy_price": "Int64", "sell_price": "Int64"})
+        elif ended:
+            yield pd.DataFrame(ended, columns=["account_id", "part", "money", "held"])
+            ended = []
+    if part and not each:
+        yield pd.DataFrame([holdings()], columns=["account_id", "part", "money", "held"])
+
+
+def _settled(trades: DataFrame, starts: DataFrame, each: bool) -> DataFrame:
+    """Fold parts of accounts (account_id, part, ...) from what they start with."""
+    rows = trades.unionByName(starts.withColumns({"side": F.lit(_START), "day": F.lit(0).cast("long")}), allowMissingColumns=True)
+    # The row to start from has no seq, so it comes first.
+    rows = rows.withColumns({c: F.col(c).cast("double") for c in ("buy_price", "sell_price")})
+    rows = rows.repartition("account_id", "part").sortWithinPartitions("account_id", "part", F.asc_nulls_first("seq"))
+    return rows.mapInPandas(lambda batches: _fold_trades(batches, each), TRADE_SCHEMA if each else HOLDINGS)
+
+
+def settle_trades(
+    trades: DataFrame, accounts: DataFrame, opening: DataFrame, prices: DataFrame, ranges: int | None = None
+) -> DataFrame:
     """Settle one-unit buys and sells per account in seq order.
 
     trades: account_id, seq, day, side ('buy'/'sell'), item.  A buy needs a
     buy price and money >= price; a sell needs a sell price and the item in
     stock.  Rejected trades and unknown items change nothing.  Output per
     trade: accepted and the money and item quantity after it (plus the
-    trade's day and prices)."""
-    start = accounts.select("account_id", F.coalesce("money", F.lit(0)).cast("long").alias("money"))
-    t = (
-        trades.select("account_id", "seq", "day", "side", "item")
-        .join(start, "account_id")
-        .join(opening.withColumnRenamed("qty", "open_qty"), ["account_id", "item"], "left")
-        .join(prices.select("item", "buy_price", "sell_price"), "item", "left")
-        .withColumn("open_qty", F.coalesce("open_qty", F.lit(0)).cast("long"))
+    trade's day and prices).
+
+    Each decision depends on those before it, yet a busy account is settled by
+    several tasks.  Its trades lie in ranges of about equal size (``ranges`` sets
+    their number), and each range is a part that is settled from a guess: what
+    the account opened with, then what the part before ended with.  Parts are
+    settled again until no guess changes.  Money and stock that ran out in the
+    meantime no longer depend on the start, so this takes few turns; after as many
+    turns as an account has parts, all guesses are right in any case."""
+    held = opening.groupBy("account_id").agg(F.sort_array(F.collect_list(F.struct("item", "qty"))).alias("held"))
+    money = F.coalesce("money", F.lit(0)).cast("long").alias("money")
+    opened = accounts.select("account_id", money).join(held, "account_id", "left")
+    rows = trades.select("account_id", "seq", "day", "side", "item").join(
+        prices.select("item", "buy_price", "sell_price"), "item", "left"
     )
-    return _sorted_by_owner(t, ["account_id"], "seq").mapInPandas(_fold_trades, TRADE_SCHEMA)
+    rows = scan.stored_ranges(rows, ["account_id"], "seq", ranges).withColumnRenamed(scan.RANGE, "part")
+    # At most two accounts of each range go on in another one.
+    parts = rows.select("account_id", "part").distinct()
+    order = Window.partitionBy("account_id").orderBy("part")
+    parts = stored(parts.withColumn("before", F.lag("part").over(order)), "account-parts")
+    starts = parts.join(opened, "account_id").select("account_id", "part", "money", "held")
+    later = parts.where("before is not null")
+    if not later.isEmpty():
+        first = parts.join(later.select("account_id").distinct(), "account_id", "left_semi")
+        guesses = stored(first.join(opened, "account_id").select("account_id", "part", "money", "held"), "part-starts")
+        again, ends = guesses, None
+        while not again.isEmpty():
+            found = _settled(rows.join(again.select("account_id", "part"), ["account_id", "part"], "left_semi"), again, each=False)
+            kept = ends.join(again, ["account_id", "part"], "left_anti") if ends else None
+            ends = stored(kept.unionByName(found) if kept else found, "part-ends")
+            told = later.join(ends.withColumnRenamed("part", "before"), ["account_id", "before"]).drop("before")
+            now = guesses.join(told, ["account_id", "part"], "left_anti").unionByName(told)
+            now = stored(now, "part-starts")
+            old = guesses.select("account_id", "part", F.struct("money", "held").alias("old"))
+            changed = now.join(old, ["account_id", "part"]).where(~F.struct("money", "held").eqNullSafe(F.col("old")))
+            guesses, again = now, changed.drop("old")
+        starts = starts.join(guesses, ["account_id", "part"], "left_anti").unionByName(guesses)
+    return _settled(rows, starts, each=True)
 
 
 REPLAY_SCHEMA = (
