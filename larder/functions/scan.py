@@ -64,6 +64,7 @@ def prefix_scan(
     running_min: Sequence[str] = (),
     *,
     totals: bool = False,
+    largest: Mapping[str, str | Column] | None = None,
     chunk_width: int | None = None,
 ) -> DataFrame:
     """For each ``name -> value`` in ``sums``, add column ``name``: the sum of
@@ -72,7 +73,9 @@ def prefix_scan(
     ``<name>_min``: the smallest of those running sums so far.  With
     ``totals``, every row also gets its key's final values: ``<name>_total``
     and, for running minimums, ``<name>_total_min``.  They come from the
-    chunk summaries, so no further aggregation over the rows is needed.
+    chunk summaries, so no further aggregation over the rows is needed.  For each
+    ``name -> value`` in ``largest``, every row gets the largest value of its key
+    in the same way.
 
     ``order`` must be a non-null integral column, unique within ``keys``;
     key columns must be non-null.  A table from ``stored_ranges`` over the same
@@ -93,6 +96,8 @@ def prefix_scan(
 
     aggs = [F.sum(f"__v_{n}").alias(f"__cs_{n}") for n in names]
     aggs += [F.min(f"__l_{n}").alias(f"__cm_{n}") for n in running_min]
+    largest = dict(largest or {})
+    aggs += [F.max(_col(value)).alias(f"__cl_{n}") for n, value in largest.items()]
     # A summary that depends on every column needs the same shuffle as the rows,
     # which Spark then reuses.  The condition always holds.
     aggs.append(F.max(F.xxhash64(*df.columns)).alias("__all"))
@@ -105,8 +110,11 @@ def prefix_scan(
     for n in running_min:
         summary = summary.withColumn(f"__pm_{n}", F.min(F.col(f"__o_{n}") + F.col(f"__cm_{n}")).over(before))
         keep.append(f"__pm_{n}")
+    whole = Window.partitionBy(*keys)
+    for n in largest:
+        summary = summary.withColumn(n, F.max(f"__cl_{n}").over(whole))
+        keep.append(n)
     if totals:
-        whole = Window.partitionBy(*keys)
         for n in names:
             summary = summary.withColumn(f"{n}_total", F.sum(f"__cs_{n}").over(whole))
             keep.append(f"{n}_total")
@@ -123,7 +131,7 @@ def prefix_scan(
         here = F.col(f"__o_{n}") + F.col(f"__lm_{n}")
         prev = F.col(f"__pm_{n}")
         out = out.withColumn(f"{n}_min", F.when(prev.isNull(), here).otherwise(F.least(prev, here)))
-    produced = set(names) | {f"{n}_min" for n in running_min}
+    produced = set(names) | {f"{n}_min" for n in running_min} | set(largest)
     if totals:
         produced |= {f"{n}_total" for n in names} | {f"{n}_total_min" for n in running_min}
     helpers = [c for c in out.columns if c.startswith("__") and c not in df.columns and c not in produced]

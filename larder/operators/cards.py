@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import scan
+from larder.session import stored
 
 DEFAULT_SEED = 20260105
 HAND_SIZE = 5
@@ -60,14 +61,27 @@ def sample_per_group(deck: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_SE
     return out.select("player_id", "card_id", "picked", "rest_pos")
 
 
-def pile_sizes(piles: DataFrame) -> DataFrame:
-    """Per player: deck and discard counts and the largest pos of each pile."""
-    return piles.groupBy("player_id").agg(
-        F.count(F.when(F.col("pile") == "deck", 1)).alias("n_deck"),
-        F.count(F.when(F.col("pile") == "discard", 1)).alias("n_discard"),
-        F.count(F.when(F.col("pile") == "hand", 1)).alias("n_hand"),
-        F.max(F.when(F.col("pile") == "deck", F.col("pos"))).alias("max_deck"),
-        F.max(F.when(F.col("pile") == "discard", F.col("pos"))).alias("max_discard"),
+def _ranked(piles: DataFrame) -> DataFrame:
+    """Deck, discard and hand cards as deck and discard pile: player_id, card_id,
+    pile, pos (from 0 without gaps) and n_deck, the size of the deck.
+
+    Hand cards go to the end of the discard pile, in order.  One scan in pos
+    order gives all ranks and sizes, and is stored, so the piles are read once."""
+    piles = piles.where(F.col("pile").isin("deck", "discard", "hand"))
+    count = {f"__{p}": (F.col("pile") == p).cast("long") for p in ("deck", "discard", "hand")}
+    # Cards of two piles may have one pos; that doesn't change ranks within a pile.
+    scanned = scan.prefix_scan(piles.select("player_id", "card_id", "pile", "pos"), ["player_id"], "pos", count, totals=True)
+    in_hand = F.col("pile") == "hand"
+    rank = F.when(F.col("pile") == "deck", F.col("__deck")).when(in_hand, F.col("__discard_total") + F.col("__hand"))
+    return stored(
+        scanned.select(
+            "player_id",
+            "card_id",
+            F.when(in_hand, "discard").otherwise(F.col("pile")).alias("pile"),
+            (rank.otherwise(F.col("__discard")) - 1).alias("pos"),
+            F.col("__deck_total").alias("n_deck"),
+        ),
+        "ranked-cards",
     )
 
 
@@ -80,21 +94,22 @@ def sample_with_topup(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_
     order and the discard pile empties.  Existing hand cards are not output.
     Output: player_id, card_id, pile, pos.  Deck and discard are renumbered
     from 0 in original order; the hand (at most k cards) is numbered deck
-    cards first, then by original pos.
-
-    One pass: the pile a player draws from is the deck when it holds k cards
-    and the discard pile otherwise; the draw is a top-k by seeded hash; every
-    kept card's new pos is its rank in its old pile minus the picked cards
-    before it, from one chunked scan over (player, pile)."""
-    rows = piles.where(F.col("pile").isin("deck", "discard")).select("player_id", "card_id", "pile", "pos")
-    sizes = rows.groupBy("player_id").agg(F.count(F.when(F.col("pile") == "deck", 1)).alias("n_deck"))
-    rows = rows.join(sizes, "player_id")
+    cards first, then by original pos."""
+    return _dealt(_ranked(piles.where(F.col("pile") != "hand")), k, seed)
+
+
+def _dealt(rows: DataFrame, k: int, seed: int) -> DataFrame:
+    """Deal from ranked piles (see ``_ranked``).
+
+    The pile a player draws from is the deck when it holds k cards and the
+    discard pile otherwise; the draw is a top-k by seeded hash; every kept card's
+    new pos is its old one minus the picked cards before it."""
     rich = F.col("n_deck") >= k
     source = F.when(rich, F.lit("deck")).otherwise(F.lit("discard"))
     candidates = rows.where(F.col("pile") == source)
     picked = pick_top(candidates, k, seed, quota=F.when(rich, F.lit(k)).otherwise(F.lit(k) - F.col("n_deck")))
     per_player = picked.groupBy("player_id").agg(F.collect_list("pos").alias("__picked"))
-    ranked = scan.ordinal(rows, ["player_id", "pile"], "pos", "__r").join(per_player, "player_id", "left")
+    ranked = rows.join(per_player, "player_id", "left")
     from_source = F.col("pile") == source
     is_picked = from_source & F.coalesce(F.array_contains("__picked", F.col("pos")), F.lit(False))
     picked_before = F.when(
@@ -107,9 +122,7 @@ def sample_with_topup(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_
         .otherwise(F.col("pile"))
     )
     # The hand holds the short deck, if any, and then the picked cards in order.
-    new_pos = F.when(is_picked, picked_before + F.when(rich, 0).otherwise(F.col("n_deck"))).otherwise(
-        F.col("__r") - 1 - picked_before
-    )
+    new_pos = F.when(is_picked, picked_before + F.when(rich, 0).otherwise(F.col("n_deck"))).otherwise(F.col("pos") - picked_before)
     return ranked.select("player_id", "card_id", new_pile.alias("pile"), new_pos.cast("long").alias("pos"))
 
 
@@ -120,52 +133,30 @@ def transfer_pool(
 
     Players holding any ``unless_held`` card are left unchanged.  Moved
     cards get pos = (largest dst pos + 1, or 0) + their rank from 0 by pos.
-    Idempotent: a second run finds nothing to move."""
-    stats = piles.groupBy("player_id").agg(
-        F.max(F.when(F.col("pile") == dst, F.col("pos"))).alias("__top"),
-        (
-            F.count(F.when(F.col("pile") == unless_held, 1)) > 0
-            if unless_held
-            else F.lit(False)
-        ).alias("__held"),
+    Idempotent: a second run finds nothing to move.
+
+    One scan in pos order ranks the moved cards and tells, from its chunk totals,
+    what the player holds and where ``dst`` ends, so the piles are read once."""
+    pile, moves = F.col("pile"), F.col("pile") == src
+    # Cards of two piles may have one pos; their order doesn't matter here.
+    scanned = scan.prefix_scan(
+        piles,
+        ["player_id"],
+        "pos",
+        {"__r": moves.cast("long"), "__h": (pile == unless_held).cast("long") if unless_held else F.lit(0)},
+        totals=True,
+        largest={"__top": F.when(pile == dst, F.col("pos"))},
     )
-    j = piles.join(stats, "player_id")
-    moving = j.where((F.col("pile") == src) & ~F.col("__held"))
-    staying = j.where((F.col("pile") != src) | F.col("__held")).drop("__top", "__held")
-    moved = scan.ordinal(moving, ["player_id"], "pos", "__r").withColumn(
-        "pos", F.coalesce(F.col("__top") + 1, F.lit(0)).cast("long") + F.col("__r") - 1
-    ).withColumn("pile", F.lit(dst)).drop("__top", "__held", "__r")
-    return staying.unionByName(moved)
-
-
-def renumber(piles: DataFrame, pile_names: tuple[str, ...] = ("deck", "discard")) -> DataFrame:
-    """Renumber the given piles from 0 per player in pos order."""
-    target = piles.where(F.col("pile").isin(list(pile_names)))
-    other = piles.where(~F.col("pile").isin(list(pile_names)))
-    numbered = scan.ordinal(target, ["player_id", "pile"], "pos", "__r").withColumn(
-        "pos", F.col("__r") - 1
-    ).drop("__r")
-    return other.unionByName(numbered)
+    moved = moves & (F.col("__h_total") == 0)
+    end = F.coalesce(F.col("__top") + 1, F.lit(0)) + F.col("__r") - 1
+    new = {"pile": F.when(moved, dst).otherwise(pile), "pos": F.when(moved, end).otherwise(F.col("pos")).cast("long")}
+    return scanned.select(*[new[c].alias(c) if c in new else c for c in piles.columns])
 
 
 def end_turn_and_deal(piles: DataFrame, k: int = HAND_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Discard every hand (to the end of the discard pile, in hand order),
-    then deal a new hand of k with top-up.  One row per input card.
-
-    The deal renumbers the discard pile anyway, so hand cards only need a
-    position after every discard card that keeps their order: largest
-    discard pos + 1 + their own pos.  No ranking pass is needed."""
-    p = piles.select("player_id", "pile", "pos", "card_id")
-    top = p.groupBy("player_id").agg(F.max(F.when(F.col("pile") == "discard", F.col("pos"))).alias("__top"))
-    moved = p.join(top, "player_id").select(
-        "player_id",
-        F.when(F.col("pile") == "hand", F.lit("discard")).otherwise(F.col("pile")).alias("pile"),
-        F.when(F.col("pile") == "hand", F.coalesce(F.col("__top") + 1, F.lit(0)) + F.col("pos"))
-        .otherwise(F.col("pos"))
-        .alias("pos"),
-        "card_id",
-    )
-    return sample_with_topup(moved, k, seed)
+    then deal a new hand of k with top-up.  One row per input card."""
+    return _dealt(_ranked(piles), k, seed)
 
 
 def card_mix(piles: DataFrame) -> DataFrame:

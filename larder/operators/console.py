@@ -18,6 +18,7 @@ from larder.functions import scan
 from larder.functions.render import centre, decimal_text, pad_left, pad_right
 from larder.functions.text import after_first_space, clean_name, first_token, is_plain_number
 from larder.operators.recipes import first_by_name
+from larder.session import lookup_side
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -77,8 +78,11 @@ def add_requests(commands: DataFrame) -> DataFrame:
 
 def resolve_plan(requests: DataFrame, recipes: DataFrame) -> DataFrame:
     """Match cleaned request names exactly to stored names (stored names are
-    not cleaned).  Output: plan_id, seq, clean, recipe_seq, matched."""
-    firsts = first_by_name(recipes).withColumnRenamed("name", "clean")
+    not cleaned).  Output: plan_id, seq, clean, recipe_seq, matched.
+
+    The requests of a name that very many plans ask for meet the book in several
+    tasks, however long the book is."""
+    firsts = lookup_side(first_by_name(recipes).withColumnRenamed("name", "clean"))
     return requests.join(firsts, "clean", "left").select(
         "plan_id", "seq", "clean", "recipe_seq", F.col("recipe_seq").isNotNull().alias("matched")
     )
@@ -92,7 +96,7 @@ def with_recipes(commands: DataFrame, recipes: DataFrame) -> DataFrame:
     task.  Each gets one of many keys that no recipe has instead."""
     is_add = F.coalesce(F.col("kind") == "add", F.lit(False))
     key = F.when(is_add, F.concat(F.lit("+"), "clean")).otherwise(F.pmod("seq", F.lit(1 << 12)).cast("string"))
-    firsts = first_by_name(recipes).select(F.concat(F.lit("+"), "name").alias("__key"), "recipe_seq")
+    firsts = lookup_side(first_by_name(recipes).select(F.concat(F.lit("+"), "name").alias("__key"), "recipe_seq"))
     return (
         commands.withColumn("clean", F.when(is_add, clean_name("rest")))
         .withColumn("__key", key)

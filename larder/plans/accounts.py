@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators import ledger as L
+from larder.session import stored
 from larder.sources.tables import Tables
 
 # How many accounts the daily activity ranking keeps.
@@ -78,20 +79,15 @@ def run_ingest_player_log(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 def price_inventory_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price-list item for every account, with opening quantity: the
-    cross product of two tables, however long the price list is."""
+    cross product of two tables, however long the price list is.
+
+    Each account brings its stock along, so its items are looked up on the spot
+    and no row of the product moves."""
     t = Tables(spark, data_dir)
     prices = t.price_list.select("item", F.col("item_order").cast("int").alias("item_order"), "buy_price", "sell_price")
-    rows = t.accounts.select("account_id").crossJoin(prices)
-    held = L.opening_stock(t.accounts)
-    return rows.join(held, ["account_id", "item"], "left").select(
-        "account_id",
-        "item",
-        "item_order",
-        F.coalesce("qty", F.lit(0)).cast("long").alias("qty"),
-        "buy_price",
-        "sell_price",
-        (F.coalesce("qty", F.lit(0)) <= 0).alias("out_of_stock"),
-    )
+    units = F.expr("aggregate(filter(stock, s -> s.item = item), 0L, (sum, s) -> sum + coalesce(s.qty, 0L))")
+    rows = t.accounts.select("account_id", "stock").crossJoin(prices).withColumn("qty", F.coalesce(units, F.lit(0)).cast("long"))
+    return rows.select("account_id", "item", "item_order", "qty", "buy_price", "sell_price", (F.col("qty") <= 0).alias("out_of_stock"))
 
 
 def stock_changes(log: DataFrame) -> DataFrame:
@@ -410,3 +406,27 @@ def harvest_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log = L.dedupe_log(moves, "action", "item", "delta")
     return L.harvest_sales(log, t.accounts, L.opening_stock(t.accounts), t.price_list)
+
+
+FUNNEL = ("till", "plant", "harvest", "sell")
+
+
+def farming_funnel_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the accounts first active in each week, how many go on to till, plant,
+    harvest and sell, each after the step before."""
+    log = Tables(spark, data_dir).player_log.select("account_id", "seq", "day", "action")
+    reached = log.groupBy("account_id").agg(
+        F.floor((F.min("day") + 6) / 7).cast("long").alias("cohort"), F.min(F.when(F.col("action") == FUNNEL[0], F.col("seq"))).alias("step1")
+    )
+    for step, action in enumerate(FUNNEL[1:], 2):
+        # Stored, so that a busy account's rows are split over several tasks.
+        reached = stored(reached, "farming-steps")
+        last = F.col(f"step{step - 1}")
+        after = log.where(F.col("action") == action).join(reached.select("account_id", last), "account_id").where(F.col("seq") > last)
+        reached = reached.join(after.groupBy("account_id").agg(F.min("seq").alias(f"step{step}")), "account_id", "left")
+    counts = reached.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("size"), F.array(*[F.count(f"step{i + 1}") for i in range(len(FUNNEL))]).alias("reached")
+    )
+    return counts.select("cohort", "size", F.posexplode("reached").alias("step", "reached")).select(
+        "cohort", (F.col("step") + 1).alias("step"), "reached", "size", (F.col("reached") / F.col("size")).alias("share")
+    )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from larder.functions import scan
 from larder.functions.text import clean_name
 from larder.operators import console as C
-from larder.operators.recipes import explode_ingredients
+from larder.operators import suggestions as S
+from larder.operators.recipes import explode_ingredients, first_by_name
 from larder.session import stored
 from larder.sources.tables import Tables
 
@@ -303,3 +304,20 @@ def plan_cost_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cost = F.when(F.col("is_total") == 1, F.coalesce("cost", F.lit(0.0))).otherwise(F.col("cost"))
     return costs.select(*line, cost.alias("cost"), "priced")
+
+
+def recipe_companions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each planned recipe, the five recipes most often planned with it."""
+    planned = resolved_adds(spark, data_dir).where("matched")
+    book = Tables(spark, data_dir).recipe_book.select(F.col("recipe_seq").alias("companion_seq"), F.col("name").alias("companion"))
+    return S.recipe_companions(planned).join(book, "companion_seq").select(
+        "recipe_seq", "rank", "companion_seq", "companion", "plans_together", "share"
+    )
+
+
+def suggest_recipes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name that adds asked for but the book lacks, up to three similar
+    names that an add does match."""
+    asked = resolved_adds(spark, data_dir).where("not matched").select("clean").distinct()
+    names = first_by_name(Tables(spark, data_dir).recipe_book).where(clean_name("name") == F.col("name"))
+    return S.similar_names(asked, names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -22,7 +22,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="larder-")
         spark.conf.set("spark.checkpoint.dir", base)
@@ -42,17 +42,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def lookup_side(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast only when it is proven small.
 
-    Counts the rows first; above ``limit_rows`` the table is returned as it
-    is and the join shuffles like any other."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit_rows else df
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
+    Counts the rows first.  A table above ``limit_rows`` is stored, and the join
+    shuffles: Spark then splits a key that very many rows look up over several
+    tasks, which it can't while it still has to aggregate the other side."""
+    return F.broadcast(df) if df.limit(limit_rows + 1).count() <= limit_rows else stored(df, "lookup")
