@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from larder.llm.tables import table, written
+from larder.llm.tables import placed, table, written
 from larder.llm.text_bytes import scans
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -159,9 +159,7 @@ class Mixture:
 
 def _sized(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumns(
-        {"size": F.regexp_count(text, F.lit(WORD)).cast("long"), "mark": F.xxhash64(text), "row": F.monotonically_increasing_id()}
-    )
+    return docs.withColumns({"size": F.regexp_count(text, F.lit(WORD)).cast("long"), "mark": F.xxhash64(text)}).drop("text")
 
 
 def mixture_sizes(docs: DataFrame) -> DataFrame:
@@ -172,7 +170,8 @@ def mixture_sizes(docs: DataFrame) -> DataFrame:
     repeats counted; never over twice its size).  A null text has no words; a
     null source is a source of its own, the last; repeated rows are mixed like
     different documents.  Equal input gives equal results."""
-    sized = written(_sized(docs.select("doc_id", "text", "source")).drop("text"), "document-sizes")
+    sized = _sized(docs.select("doc_id", "text", "source")).withColumn("row", F.monotonically_increasing_id())
+    sized = written(sized, "document-sizes")
     mixture = Mixture(sized)
     taken = mixture.taken().groupBy("row").agg(F.sum("words").alias("taken"))
     return mixture.sized.join(taken, "row", "left").select(
@@ -207,8 +206,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Each text is what the mixture takes of it, and n_chars its new length;
     documents of which nothing is taken are left out."""
-    stored = written(_sized(docs.select("doc_id", "text", "lang", "source", "n_chars")), "sized-documents")
-    pieces = Mixture(stored.drop("text", "lang", "n_chars")).taken().groupBy("row", "first", "words").count()
+    docs = placed(docs)
+    pieces = Mixture(written(_sized(docs.select("row", "doc_id", "text", "source")), "document-sizes")).taken().groupBy("row", "first", "words").count()
     taken = pieces.groupBy("row").agg(F.collect_list(F.struct("first", "words", "count")).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +220,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(columns)
 
     kinds = [f"{name} {docs.schema[name].dataType.simpleString()}" for name in ("doc_id", "text", "lang", "source")]
-    rows = stored.join(taken, "row").select("doc_id", "text", "lang", "source", "pieces")
+    rows = docs.join(taken, "row").select("doc_id", "text", "lang", "source", "pieces")
     return rows.mapInArrow(cut, ", ".join([*kinds, "n_chars long"]))
 
 

@@ -151,24 +151,33 @@ def train(texts: list[str], labels: list[int], steps: int = 300, rate: float = 0
     return field
 
 
-def score_quality(docs: DataFrame, corpus: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
+def learned_field(corpus: DataFrame, labels: DataFrame, sample: int = 4000, stretch: int = 20_000) -> LineField | None:
+    """The field that fits the documents of ``corpus`` (doc_id, text) that
+    ``labels`` (doc_id, quality 0 or 1) marks, or None if there are none.
+
+    It learns from about ``sample`` documents, half of each label where there are
+    enough, chosen by the hash of their id, and from up to ``stretch`` characters
+    around the middle of each."""
+    chosen = sampled(labels.where("quality in (0, 1)").select("doc_id", "quality"), sample // 2, "quality")
+    # The sample of labels has a bounded size, and no text is moved for it.
+    texts = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+    start = F.greatest(F.lit(1), F.floor((F.length("text") - stretch) / 2)).cast("int")
+    rows = texts.select(F.substring("text", start, F.lit(stretch)).alias("text"), "quality").orderBy("doc_id", "text").collect()
+    return train([r.text for r in rows], [r.quality for r in rows]) if rows else None
+
+
+def score_quality(docs: DataFrame, corpus: DataFrame, labels: DataFrame, sample: int = 4000, stretch: int = 20_000) -> DataFrame:
     """Score the quality of documents (doc_id, text).
 
-    The field learns from the documents of ``corpus`` (doc_id, text) that
-    ``labels`` (doc_id, quality 0 or 1) marks: from about ``sample`` of up to
-    20,000 characters, half of each label where there are enough, chosen by the
-    hash of their id.  It then labels every line of every whole text good or
-    bad; a document's score is the mean chance of a good line, weighted by
-    length.
+    A field learned from the labelled documents of ``corpus`` (see
+    ``learned_field``) labels every line of every whole text good or bad; a
+    document's score is the mean chance of a good line, weighted by length.
 
     Returns one row per document: doc_id, score (0 to 1) and predicted (1 from
-    0.5 on).  A null text counts as empty, and an empty text is one empty line.
-    If there is nothing to learn from, all score 0.5."""
-    chosen = sampled(labels.where("quality in (0, 1)").select("doc_id", "quality"), sample // 2, "quality")
-    # The sample of labels has a bounded size, and no text is moved for it.
-    texts = corpus.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("length(text) <= 20000")
-    rows = texts.select("text", "quality").orderBy("doc_id").collect()
-    field = train([r.text for r in rows], [r.quality for r in rows]) if rows else None
+    0.5 on).  A null text counts as empty, and an empty text is one empty line;
+    repeated rows are scored alike.  If there is nothing to learn from, all score
+    0.5."""
+    field = learned_field(corpus, labels, sample, stretch)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,6 +190,19 @@ def score_quality(docs: DataFrame, corpus: DataFrame, labels: DataFrame, sample:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def good_documents(docs: DataFrame, corpus: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that ``score_quality`` predicts to
+    be good.  Each is judged where it is read, so none moves."""
+    field = learned_field(corpus, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, text in scans(batch, "text"):
+                yield rows.filter(pa.array(field.scores(text) >= 0.5)) if field else rows
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def learnable_labels(labels: DataFrame) -> DataFrame:
     """The labels to learn from: a third, by the checksum of their id, is held out."""
     return labels.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """Documents with the column ``row``, which tells all rows apart, as a doc_id
+    may be null or stand in several rows.
+
+    A row read from a file has its place there; no text is copied for it.  Rows
+    that come from elsewhere are written and numbered."""
+    try:
+        return docs.select("*", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("row"))
+    except AnalysisException:
+        return written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def sampled(df: DataFrame, rows: int, group: str) -> DataFrame:
     """About ``rows`` rows of each value of ``group``, which has few values,
     chosen by the hash of their doc_id: all of a value that has no more.
