@@ -13,35 +13,30 @@ from pyspark.sql import functions as F
 from larder.llm.contamination import contaminated_documents
 from larder.llm.mixture import mixed_documents
 from larder.llm.near_duplicates import near_duplicates
-from larder.llm.quality import learnable_labels, score_quality
-from larder.llm.tables import table, written
+from larder.llm.quality import good_documents, learnable_labels
+from larder.llm.tables import placed, table, written
 from larder.llm.token_files import store_tokens
+from larder.session import lookup_side
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with a number for each row, as a doc_id may be null or
-    stand in several rows."""
-    return written(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
-
-
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Numbered documents but for the given rows."""
-    return docs.join(rows.select("row").distinct(), "row", "left_anti").select(*COLUMNS)
+    """Placed documents but for the given rows, without moving them if these are few."""
+    return docs.join(lookup_side(rows.select("row").distinct()), "row", "left_anti").select(*COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose lines are mostly good."""
-    docs = numbered(docs)
+    """Documents whose lines are mostly good; each row is judged by itself.  A
+    null text is judged as an empty one."""
     labels = learnable_labels(table(spark, data_dir, "labels"))
-    scored = score_quality(docs.select(F.col("row").alias("doc_id"), "text"), table(spark, data_dir, "documents"), labels)
-    return without(docs, scored.where("predicted = 0").withColumnRenamed("doc_id", "row"))
+    return good_documents(docs.select(*COLUMNS), table(spark, data_dir, "documents"), labels)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, one document: that with the smallest id."""
-    docs = numbered(docs)
+    """Of each group of near duplicates, one row: that with the smallest id, null
+    last.  Texts that are null or have no words are one group."""
+    docs = placed(docs.select(*COLUMNS))
     # Orders rows by doc_id, null last, and tells apart those that share one.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "row")
     groups = near_duplicates(docs.select(place.alias("doc_id"), "text"), shingle_words=4, max_distance=4)
@@ -49,15 +44,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no test item."""
-    docs = numbered(docs)
+    """Documents that contain no test item; each row is judged by itself, and null
+    texts stay."""
+    docs = placed(docs.select(*COLUMNS))
     found = contaminated_documents(docs.select(F.col("row").alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
     return without(docs, found.withColumnRenamed("doc_id", "row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """What the mixture of sources takes of each document."""
-    return mixed_documents(docs)
+    """What the mixture of sources takes of each row; rows of which it takes
+    nothing, like those without words, go."""
+    return mixed_documents(docs.select(*COLUMNS))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
