@@ -96,9 +96,10 @@ class Mixture:
         found.sort(key=lambda r: (r.source is None, r.source or ""))
         targets = source_targets([r.size for r in found])
         blocks = [math.ceil(r.size / block_words) for r in found]
-        whole = [int(t // r.size) if r.size else 0 for r, t in zip(found, targets)]
-        parts = [round((t - w * r.size) / block_words) for r, t, w in zip(found, targets, whole)]
-        slots = [w * b + min(p, b) for w, b, p in zip(whole, blocks, parts)]
+        # Whole rounds of a source, then some of its blocks, of which the last is cut.
+        whole, rest = zip(*[divmod(round(t), r.size) if r.size else (0, 0) for r, t in zip(found, targets)]) if found else ((), ())
+        slots = [w * b + math.ceil(r / block_words) for w, b, r in zip(whole, blocks, rest)]
+        last = [(r - 1) % block_words + 1 if r else block_words for r in rest]
         kind = sized.schema["source"].dataType.simpleString()
         self.sources = spark.createDataFrame(
             [(r.source, i, r.size, t) for i, (r, t) in enumerate(zip(found, targets))],
@@ -109,28 +110,34 @@ class Mixture:
         shard, s = np.nonzero(counts)
         self._draws = pd.DataFrame(
             {"shard": shard, "s": s, "n": counts[shard, s], "rank": rank[shard, s], "place": place[shard, s]}
-        ).assign(blocks=np.array(blocks, np.int64)[s], length=counts.sum(axis=1)[shard])
+        ).assign(length=counts.sum(axis=1)[shard], **{k: np.array(v, np.int64)[s] for k, v in (("blocks", blocks), ("slots", slots), ("last", last))})
         self.sized = sized.join(self.sources, sized.source.eqNullSafe(self.sources.source)).drop(self.sources.source)
         self.buckets = max(1, math.ceil(sum(r.n for r in found) / BUCKET_DOCUMENTS))
         self.block_words, self.seed, self.spark = block_words, seed, spark
 
     def slots(self) -> DataFrame:
-        """(shard, slot, s, block): which block of which source each place of
-        each shard holds.  A source's blocks come in a pseudorandom order, and
-        none comes again before all others did."""
-        columns = "shard long, s long, n long, rank long, place long, blocks long, length long"
-        draws = self.spark.createDataFrame(self._draws, columns).repartition("shard", "s")
+        """(shard, slot, s, block, upto): which block of which source each place of
+        each shard holds, and how many of its words.  A source's blocks come in a
+        pseudorandom order, and none comes again before all others did; the last
+        block, which may be short, ends each round."""
+        columns = "shard long, s long, n long, rank long, place long, length long, blocks long, slots long, last long"
+        # A stated number of tasks, as Spark would merge rows this few into one.
+        draws = self.spark.createDataFrame(self._draws, columns).repartition(min(1024, max(1, len(self._draws))), "shard", "s")
         each = draws.withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+        turn, others = F.col("rank") + F.col("i"), F.greatest(F.lit(1), F.col("blocks") - 1)
+        drawn = _permuted(turn % F.col("blocks") % others, others, F.xxhash64("s", F.lit(self.seed)))
         return each.select(
             "shard",
             _permuted(F.col("place") + F.col("i"), "length", F.xxhash64("shard", F.lit(self.seed))).alias("slot"),
             F.col("s").cast("int").alias("s"),
-            _permuted((F.col("rank") + F.col("i")) % F.col("blocks"), "blocks", F.xxhash64("s", F.lit(self.seed))).alias("block"),
+            F.when(turn % F.col("blocks") == F.col("blocks") - 1, F.col("blocks") - 1).otherwise(drawn).alias("block"),
+            F.when(turn == F.col("slots") - 1, F.col("last")).otherwise(F.lit(self.block_words)).alias("upto"),
         )
 
     def pieces(self) -> DataFrame:
-        """(row, s, block, first, words): the part of each document that lies in
-        each block of its source; ``first`` counts the document's words before.
+        """(row, s, block, at, first, words): the part of each document that lies in
+        each block of its source; ``at`` counts the block's words before it, and
+        ``first`` the document's.
 
         A source is the run of its documents' words, packed into blocks without
         gaps.  The documents are summed up in many small buckets, whatever the
@@ -147,14 +154,16 @@ class Mixture:
         cut = placed.select("row", "s", "start", "size", F.explode(F.sequence(first_block, last_block)).alias("block"))
         opens = F.greatest(F.col("start"), F.col("block") * length)
         closes = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * length)
-        return cut.select("row", "s", "block", (opens - F.col("start")).alias("first"), (closes - opens).alias("words"))
+        place, first = opens - F.col("block") * length, opens - F.col("start")
+        return cut.select("row", "s", "block", place.alias("at"), first.alias("first"), (closes - opens).alias("words"))
 
     def taken(self) -> DataFrame:
         """The pieces that the mixture takes, one row for each time.
 
         The slots are made from few rows, so without the hint Spark would think
         them small enough to send to every task."""
-        return self.pieces().join(self.slots().hint("merge"), ["s", "block"])
+        both = self.pieces().join(self.slots().hint("merge"), ["s", "block"])
+        return both.withColumn("words", F.least("words", F.col("upto") - F.col("at"))).where("words > 0")
 
 
 def _sized(docs: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def test_mixture_meets_its_targets(documents, nothing):
     for r in rows:
         key = (r["source_size"], r["target"])
         taken[key] = taken.get(key, 0) + r["taken"]
-    assert all(abs(n - target) <= 2 * mixture.BLOCK_WORDS for (_, target), n in taken.items())
+    assert all(abs(n - target) <= 1 for (_, target), n in taken.items())
     assert sum(t for _, t in taken) == pytest.approx(1.5 * sum(r["size"] for r in rows))
     again = mixture.mixture_sizes(documents.repartition(5)).collect()
     assert sorted(map(str, again)) == sorted(map(str, rows))
@@ -162,6 +162,13 @@ def test_mixture_meets_its_targets(documents, nothing):
     assert mixture.mixture_sizes(nothing).count() == 0 and mixture.mixed_documents(nothing).count() == 0
 
 
+def test_small_sources_give_their_share(spark):
+    rows = [(i, " ".join(["word"] * 20), f"s{i % 3}") for i in range(9)]
+    found = mixture.mixture_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = {t: sum(r["taken"] for r in found if r["target"] == t) for t in {r["target"] for r in found}}
+    assert taken == {120.0: 120, 100.0: 100, 50.0: 50}
+
+
 def test_permutation_and_targets():
     for n in (1, 2, 3, 1000, 4097):
         index = np.arange(n)
