@@ -192,15 +192,16 @@ def score_quality(docs: DataFrame, corpus: DataFrame, labels: DataFrame, sample:
 
 def good_documents(docs: DataFrame, corpus: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents, with all their columns, that ``score_quality`` predicts to
-    be good.  Each is judged where it is read, so none moves."""
+    be good.  Each is judged where it is read, so none moves, and only its text
+    goes to a Python worker."""
     field = learned_field(corpus, labels)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, text in scans(batch, "text"):
-                yield rows.filter(pa.array(field.scores(text) >= 0.5)) if field else rows
+    @F.arrow_udf("boolean")
+    def good(text: pa.Array) -> pa.Array:
+        parts = [field.scores(t) >= 0.5 for _, t in scans(pa.RecordBatch.from_arrays([text], ["text"]), "text")]
+        return pa.array(np.concatenate([np.empty(0, bool), *parts]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(good("text")) if field else docs
 
 
 def learnable_labels(labels: DataFrame) -> DataFrame:
