@@ -34,6 +34,8 @@ def scans(batch: pa.RecordBatch, column: str, most: int = SCAN_BYTES) -> Iterato
         to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(at, to - at), text.slice(at, to - at)
         at = to
+    # A worker outlives its task, so what the scans freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def as_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
