@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 from collections.abc import Iterator
 
@@ -23,6 +24,14 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system, as a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def scans(batch: pa.RecordBatch, column: str, most: int = SCAN_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut a batch into runs of rows with about ``most`` bytes of text each,
     and give each with its text column."""
@@ -34,8 +43,7 @@ def scans(batch: pa.RecordBatch, column: str, most: int = SCAN_BYTES) -> Iterato
         to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(at, to - at), text.slice(at, to - at)
         at = to
-    # A worker outlives its task, so what the scans freed goes back to the system.
-    pa.default_memory_pool().release_unused()
+    _release_memory()
 
 
 def as_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -30,7 +30,7 @@ MARKS = ".,;:!?#$%&*|()\""
 JOINED_WORDS = 256
 # Bytes of text whose different words are encoded together: the more, the fewer
 # are encoded again.  They take some twenty times as much memory.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 
 
 def _gather(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
