@@ -77,9 +77,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     breaks and spaces; "" if nothing or null), n_lines and removed_lines, the
     lines of which nothing is left.  Rows that repeat both doc_id and text all
     count as first."""
-    windows, key = line_windows(docs), ["hash", "hash2"]
-    # Few windows are repeated, so only their keys are counted at first.
-    repeated = windows.groupBy(key).count().where("count > 1").select(key)
+    # Stored, so that each text is cut once.
+    windows, key = written(line_windows(docs), "line-windows"), ["hash", "hash2"]
+    # Few windows are repeated, so only their keys are counted at first.  These are
+    # stored as well: a join with counts still to be made couldn't split a window
+    # that very many documents have.
+    repeated = written(windows.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
     # Orders windows by doc_id and position, null doc_ids last.
     place = F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("decimal(38,0)") * F.lit(1 << 31) + F.col("pos")
     copies = written(windows.join(repeated, key).withColumn("place", place.cast("decimal(38,0)")), "repeated-windows")
