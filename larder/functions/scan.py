@@ -85,7 +85,7 @@ def prefix_scan(
     names = list(sums)
     width = chunk_width or DEFAULT_CHUNK_WIDTH
     chunk = F.col(RANGE) if RANGE in df.columns else F.floor(F.col(order) / F.lit(width))
-    d = df.withColumn(_CHUNK, chunk.cast("long")).where(F.col(_CHUNK).isNotNull())
+    d = df.withColumn(_CHUNK, chunk.cast("long")).where(F.col(_CHUNK).isNotNull()).drop(RANGE)
     for n in names:
         d = d.withColumn(f"__v_{n}", _col(sums[n]))
     local = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,7 +100,7 @@ def prefix_scan(
     aggs += [F.max(_col(value)).alias(f"__cl_{n}") for n, value in largest.items()]
     # A summary that depends on every column needs the same shuffle as the rows,
     # which Spark then reuses.  The condition always holds.
-    aggs.append(F.max(F.xxhash64(*df.columns)).alias("__all"))
+    aggs.append(F.max(F.xxhash64(*[c for c in df.columns if c != RANGE])).alias("__all"))
     summary = d.groupBy(*keys, _CHUNK).agg(*aggs).where(F.col("__all").isNotNull())
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     keep = [*keys, _CHUNK]

@@ -88,8 +88,9 @@ def drawdown_balances(hits: DataFrame, openings: DataFrame) -> DataFrame:
     hp = max(0, hp0 - max(0, p - block0)) and the overflow beyond
     block0 + hp0 grows by the uncovered units of each hit."""
     charge = F.greatest(F.coalesce(F.col("damage"), F.lit(0)), F.lit(0)).cast("long")
-    j = hits.join(openings.select("account_id", "block", "hp"), "account_id").withColumn("__c", charge)
-    j = scan.prefix_scan(scan.stored_ranges(j, ["account_id"], "seq"), ["account_id"], "seq", {"__p": "__c"})
+    j = hits.join(openings.select("account_id", "block", "hp"), "account_id")
+    j = scan.stored_ranges(j, ["account_id"], "seq").withColumn("__c", charge)
+    j = scan.prefix_scan(j, ["account_id"], "seq", {"__p": "__c"})
     b0, h0, p, c = F.col("block"), F.col("hp"), F.col("__p"), F.col("__c")
 
     def overflow(total: F.Column) -> F.Column:

@@ -29,13 +29,13 @@ def rows(df, *cols):
 
 def test_parse_piece_examples(spark):
     df = spark.createDataFrame(
-        [(0, "0.5 tsp coffee granules"), (1, "2 eggs"), (2, "1  g x"), (3, ""), (4, "5"), (5, " 1 g x"),
+        [(0, "0.75 jar plum jam"), (1, "2 eggs"), (2, "1  g x"), (3, ""), (4, "5"), (5, " 1 g x"),
          (6, "1/2 cup x"), (7, "nan cup x"), (8, "1d g x"), (9, "1_000 g x"), (10, ".5 cup milk"),
          (11, "-2 tbsp oil"), (12, "1e2 ml water"), (13, "inf g x")],
         "draft_id long, line string",
     )
     out = {r["draft_id"]: r for r in R.parse_lines(df).collect()}
-    assert (out[0]["amount"], out[0]["measure"], out[0]["ingredient"]) == (0.5, "tsp", "coffee granules")
+    assert (out[0]["amount"], out[0]["measure"], out[0]["ingredient"]) == (0.75, "jar", "plum jam")
     assert (out[1]["amount"], out[1]["measure"], out[1]["ingredient"]) == (2.0, "eggs", "")
     assert (out[2]["amount"], out[2]["measure"], out[2]["ingredient"]) == (1.0, "", "g x")
     for bad in (3, 4, 5, 6, 7, 8, 9, 13):

@@ -59,18 +59,19 @@ def test_plan_shape(spark, sf0001, name):
 
 
 def test_log_scans_are_pruned(spark, sf0001):
-    plan = _plan(spark, "stock_balance", sf0001)
+    plan = _plan(spark, "admit_within_quota", sf0001)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     log_reads = [s for s in schemas if "seq:bigint" in s]
     assert log_reads and all("damage" not in s and "grid_id" not in s for s in log_reads)
-    assert "IsNotNull(delta)" in plan
+    assert "IsNotNull(cost)" in plan
 
 
 @pytest.mark.parametrize(
     "name, table",
     [
-        ("stock_balance", "player_log"),
-        ("drawdown_balances", "player_log"),
+        # Their log is read when its ranges are stored, and these once after that.
+        ("stock_balance", "ranges-"),
+        ("drawdown_balances", "ranges-"),
         ("replay_plan_commands", "plan_commands"),
         ("generate_shopping_list", "plan_commands"),
         ("merge_into_list", "plan_commands"),
@@ -82,4 +83,6 @@ def test_input_is_read_once(spark, sf0001, name, table):
     df = query_functions()[name](spark, sf0001)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert len(re.findall(rf"FileScan parquet .*?/{table}\.parquet", final)) == 1
+    scans = re.findall(r"FileScan parquet [^\n]*", final)
+    assert sum(f"/{table}" in s for s in scans) == 1
+    assert table != "ranges-" or not any("/player_log" in s for s in scans)
