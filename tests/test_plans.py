@@ -69,9 +69,8 @@ def test_log_scans_are_pruned(spark, sf0001):
 @pytest.mark.parametrize(
     "name, table",
     [
-        # Their log is read when its ranges are stored, and these once after that.
+        # The log is read when its ranges are stored, and these once after that.
         ("stock_balance", "ranges-"),
-        ("drawdown_balances", "ranges-"),
         ("replay_plan_commands", "plan_commands"),
         ("generate_shopping_list", "plan_commands"),
         ("merge_into_list", "plan_commands"),
@@ -86,3 +85,13 @@ def test_input_is_read_once(spark, sf0001, name, table):
     scans = re.findall(r"FileScan parquet [^\n]*", final)
     assert sum(f"/{table}" in s for s in scans) == 1
     assert table != "ranges-" or not any("/player_log" in s for s in scans)
+
+
+def test_plain_sums_add_up_ranges_before_they_move(spark, sf0001):
+    """Without a running minimum, the summaries need no shuffle of the rows: their
+    scan adds up first, and the log itself isn't read again."""
+    df = query_functions()["drawdown_balances"](spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "/player_log" not in final
+    assert re.search(r"Exchange hashpartitioning\(account_id#\d+L, __chunk[^\n]*\n[^\n]*HashAggregate[^\n]*partial_sum", final)
