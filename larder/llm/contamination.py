@@ -17,10 +17,15 @@ from larder.llm.text_bytes import as_bytes, runs, scans
 
 HASHES = 64
 SMALLEST_BLOCK = 8
-# Bits of the filter that keeps documents without any sought minimum at home,
-# and how many of them each minimum sets.
-FILTER_BITS = 23
-FILTER_PROBES = 3
+# Items of up to SMALLEST_BLOCK shingles are sought shingle by shingle, by their
+# minimums under this many hash functions.
+FEW_HASHES = 8
+# The filter that keeps documents without any sought minimum at home has between
+# 2^23 and 2^28 bits (32 MB).  Each minimum sets four of them, at most 3% in
+# all; items with more minimums than that are sought in several scans.
+FILTER_BITS = range(23, 29)
+FILTER_PROBES = 4
+BITS_PER_KEY = 128
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,78 +91,103 @@ def keys(minimum: np.ndarray, which: int, size_class: int) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(33))
 
 
-def probes(key: np.ndarray, which: int) -> np.ndarray:
-    return (key >> np.uint64(20 * which)) & np.uint64((1 << FILTER_BITS) - 1)
+def probe(key: np.ndarray, which: int, bits: int) -> np.ndarray:
+    return (key >> np.uint64(12 * which)) & np.uint64((1 << bits) - 1)
 
 
 def item_keys(items: DataFrame, n: int) -> DataFrame:
-    """(item_id, size_class, key): an item's minimum under each hash function.
-    Items of a class have up to 8, 16, 32, ... shingles."""
+    """(item_id, shingle_words, size_class, key): an item's minimum under each
+    hash function.  Class 0 has up to 8 shingles, and the next ones up to 16, 32
+    and so on.  An item of fewer words than a shingle is one shingle by itself."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text in scans(batch, "text"):
-                hashes, before = shingle_hashes(text, n)
-                sizes = np.diff(before)
-                has = np.flatnonzero(sizes)
-                if not len(has):
-                    continue
-                size_class = np.maximum(0, np.ceil(np.log2(sizes[has] / SMALLEST_BLOCK))).astype(np.int64)
-                out = [np.minimum.reduceat(hashes * f + s, before[has]) for f, s in zip(_FACTORS, _SHIFTS)]
-                key = np.concatenate([keys(m, w, 0) + size_class.astype(np.uint64) for w, m in enumerate(out)])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("item_id").take(pa.array(np.tile(has, HASHES)))]
-                    + [pa.array(np.tile(size_class, HASHES).astype(np.int32)), pa.array(key.view(np.int64))],
-                    ["item_id", "size_class", "key"],
-                )
+                for length in range(1, n + 1):
+                    hashes, before = shingle_hashes(text, length)
+                    sizes = np.diff(before)
+                    has = np.flatnonzero(sizes if length == n else sizes == 1)
+                    if not len(has):
+                        continue
+                    size_class = np.maximum(0, np.ceil(np.log2(sizes[has] / SMALLEST_BLOCK))).astype(np.int64)
+                    full = np.flatnonzero(sizes)
+                    for which, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
+                        low = np.minimum.reduceat(hashes * factor + shift, before[full])[np.searchsorted(full, has)]
+                        key = keys(low, which, 0) + size_class.astype(np.uint64)
+                        use = np.flatnonzero((size_class > 0) | (which < FEW_HASHES))
+                        yield pa.RecordBatch.from_arrays(
+                            [rows.column("item_id").take(pa.array(has[use])), pa.array(np.full(len(use), length, np.int32))]
+                            + [pa.array(size_class[use].astype(np.int32)), pa.array(key[use].view(np.int64))],
+                            ["item_id", "shingle_words", "size_class", "key"],
+                        )
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.select("item_id", "text").mapInArrow(scan, f"item_id {kind}, size_class int, key long")
+    return items.select("item_id", "text").mapInArrow(scan, f"item_id {kind}, shingle_words int, size_class int, key long")
 
 
-def _filter(sought: DataFrame) -> np.ndarray:
-    """A Bloom filter of all sought keys; its size doesn't depend on their number."""
-    mask = (1 << FILTER_BITS) - 1
-    bit = F.explode(F.array(*[F.shiftrightunsigned("key", 20 * i).bitwiseAND(F.lit(mask)) for i in range(FILTER_PROBES)]))
+def _filter(sought: DataFrame, bits: int) -> np.ndarray:
+    """A Bloom filter of all sought keys, eight bits in a byte."""
+    mask = (1 << bits) - 1
+    bit = F.explode(F.array(*[F.shiftrightunsigned("key", 12 * i).bitwiseAND(F.lit(mask)) for i in range(FILTER_PROBES)]))
     set_ = sought.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")
     )
-    words_ = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    words_ = np.zeros(1 << (bits - 6), np.int64)
     found = set_.toPandas()
     words_[found["word"]] = found["bits"]
-    return np.unpackbits(words_.view(np.uint8), bitorder="little").view(bool)
-
-
-def _suspects(docs: DataFrame, sought: DataFrame, n: int) -> DataFrame:
-    """(row, doc_id, text, keys) of the documents that have sought minimums."""
-    classes = sorted(r.size_class for r in sought.select("size_class").distinct().collect())
-    marked = docs.sparkSession.sparkContext.broadcast(_filter(sought))
+    return words_.view(np.uint8)
+
+
+def _windows(hashes: np.ndarray, before: np.ndarray, which: int, classes: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size class, the minimums of all windows under one hash function,
+    and the number of windows before each text."""
+    values = hashes * _FACTORS[which] + _SHIFTS[which]
+    if 0 in classes and which < FEW_HASHES:
+        yield 0, values, before
+    if classes[-1] == 0:
+        return
+    low, blocks = block_minimums(values, before, SMALLEST_BLOCK)
+    for size_class in range(1, classes[-1] + 1):
+        low, blocks = block_minimums(low, blocks, 2)
+        if size_class in classes:
+            # A window is two blocks, so it holds an item wherever it starts.
+            window = low.copy()
+            window[:-1] = np.minimum(low[:-1], low[1:])
+            last = blocks[1:][np.diff(blocks) > 0] - 1
+            window[last] = low[last]
+            yield size_class, window, blocks
+
+
+def suspects(docs: DataFrame, sought: DataFrame) -> DataFrame:
+    """(doc_id, text, keys) of the documents that have sought minimums."""
+    shapes: dict[int, list[int]] = {}
+    for r in sorted(sought.select("shingle_words", "size_class").distinct().collect()):
+        shapes.setdefault(r.shingle_words, []).append(r.size_class)
+    wanted = sought.count() * BITS_PER_KEY
+    bits = next((b for b in FILTER_BITS if 1 << b >= wanted), FILTER_BITS[-1])
+    marked = docs.sparkSession.sparkContext.broadcast(_filter(sought, bits))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = marked.value
+
+        def is_set(key: np.ndarray, which: int) -> np.ndarray:
+            at = probe(key, which, bits)
+            return (seen[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
         for batch in batches:
             for rows, text in scans(batch, "text", 1 << 20):
-                hashes, before = shingle_hashes(text, n)
                 found_text, found_key = [], []
-                for which in range(HASHES) if len(hashes) and classes else ():
-                    level, low, blocks = 0, *block_minimums(hashes * _FACTORS[which] + _SHIFTS[which], before, SMALLEST_BLOCK)
-                    for size_class in range(classes[-1] + 1):
-                        if size_class > level:
-                            level, (low, blocks) = size_class, block_minimums(low, blocks, 2)
-                        if size_class not in classes:
-                            continue
-                        # A window is two blocks, so it holds an item wherever it starts.
-                        window = low.copy()
-                        window[:-1] = np.minimum(low[:-1], low[1:])
-                        last = blocks[1:][np.diff(blocks) > 0] - 1
-                        window[last] = low[last]
-                        key = keys(window, which, 0) + np.uint64(size_class)
-                        at = np.flatnonzero(seen[probes(key, 0)])
-                        for i in range(1, FILTER_PROBES):
-                            at = at[seen[probes(key[at], i)]]
-                        found_text.append(np.searchsorted(blocks, at, side="right") - 1)
-                        found_key.append(key[at])
-                if not found_text or not sum(map(len, found_text)):
+                for n, classes in shapes.items():
+                    hashes, before = shingle_hashes(text, n)
+                    for which in range(HASHES if classes[-1] else FEW_HASHES) if len(hashes) else ():
+                        for size_class, window, blocks in _windows(hashes, before, which, classes):
+                            key = keys(window, which, 0) + np.uint64(size_class)
+                            at = np.flatnonzero(is_set(key, 0))
+                            for i in range(1, FILTER_PROBES):
+                                at = at[is_set(key[at], i)]
+                            found_text.append(np.searchsorted(blocks, at, side="right") - 1)
+                            found_key.append(key[at])
+                if not sum(map(len, found_text)):
                     continue
                 pairs = pd.DataFrame({"at": np.concatenate(found_text), "key": np.concatenate(found_key).view(np.int64)})
                 each = pairs.drop_duplicates().groupby("at")["key"].agg(list)
@@ -168,8 +198,7 @@ def _suspects(docs: DataFrame, sought: DataFrame, n: int) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, text string, keys array<long>")
-    return written(found.withColumn("row", F.monotonically_increasing_id()), "suspect-documents")
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, text string, keys array<long>")
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
@@ -183,32 +212,44 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, shingle_words: int
     into overlapping windows of twice to four times the items' size, since in a
     whole long document a short item is too small a part for min-hashing to
     see.  An item and a window that share one of 64 minimums make a candidate;
-    candidates are then verified by the shingles themselves.  An unbroken copy
-    of an item is missed with a probability under one in a million; one that is
-    strewn over a document in many small parts may be missed.
+    candidates are then verified by the shingles themselves.  Items of up to
+    eight shingles are sought among the single shingles of documents, and an item
+    with fewer words than a shingle is taken as one shingle of its own length.
+    An unbroken copy of a longer item is missed with a probability under one in
+    a million; one that is strewn over a document in many small parts may be
+    missed.  Very many items are sought in several scans of the documents.
 
     Returns one row per pair: doc_id, item_id, containment (the exact share).
-    Null texts, and items with fewer words than a shingle, are in no pair.
+    Null texts and items without words are in no pair.
     Repeated rows of a table give repeated pairs once."""
     sought = written(item_keys(items, shingle_words), "sought-minimums")
-    suspects = _suspects(docs, sought, shingle_words)
+    scans_ = max(1, -(-sought.count() * BITS_PER_KEY >> FILTER_BITS[-1]))
+    part = F.pmod(F.xxhash64("item_id"), F.lit(scans_))
+    found = None
+    for i in range(scans_):
+        some = suspects(docs, sought.where(part == i))
+        found = some if found is None else found.unionByName(some)
+    found = written(found.withColumn("row", F.monotonically_increasing_id()), "suspect-documents")
     pairs = (
-        suspects.select("row", F.explode("keys").alias("key")).join(sought.select("item_id", "key").distinct(), "key")
+        found.select("row", F.explode("keys").alias("key")).join(sought.select("item_id", "key").distinct(), "key")
         .select("row", "item_id").distinct()
     )
 
     @F.pandas_udf("double")
     def share(text: pd.Series, item: pd.Series) -> pd.Series:
-        out, last, has = [], None, set()
+        out, last, has = [], None, {}
         for document, sought_text in zip(text, item):
             if document is not last:
-                last, has = document, shingles(document, shingle_words)
-            wanted = shingles(sought_text, shingle_words)
-            out.append(len(wanted & has) / max(1, len(wanted)))
+                last, has = document, {}
+            n = min(shingle_words, len(words(sought_text)))
+            if n not in has:
+                has[n] = shingles(document, n)
+            wanted = shingles(sought_text, n)
+            out.append(len(wanted & has[n]) / max(1, len(wanted)))
         return pd.Series(out)
 
     verified = (
-        pairs.join(suspects.select("row", "doc_id", "text"), "row")
+        pairs.join(found.select("row", "doc_id", "text"), "row")
         .join(items.select("item_id", F.col("text").alias("item_text")), "item_id")
         .select("doc_id", "item_id", share("text", "item_text").alias("containment"))
     )

@@ -113,14 +113,26 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row per document: doc_id, keep_id (the smallest doc_id of the
     group), group_size, kept, text_sha256 (of the normalised text).
 
-    A null text counts as empty.  Repeated rows with the smallest doc_id are
-    all kept.  A null doc_id is kept only where its group has no other; its
-    keep_id is then null."""
+    A null text counts as empty.  Of repeated rows with the smallest doc_id one
+    is kept.  A row with a null doc_id is kept only where its group has no other
+    id; its keep_id is then null."""
     texts = _normalised(docs)
-    found = written(recipes(texts, verified_seed(texts)), "chunk-recipes")
-    groups = found.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return found.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    numbered = recipes(texts, verified_seed(texts)).withColumn("row", F.monotonically_increasing_id())
+    found = written(numbered, "chunk-recipes")
+    # Only groups of several rows are stored and looked up.  As they are stored,
+    # Spark can split a group that very many rows look up.
+    groups = found.groupBy("recipe").agg(
+        F.min("doc_id").alias("keep_id"),
+        F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("keep_row"),
+        F.count("*").alias("size"),
+    )
+    groups = written(groups.where("size > 1"), "equal-recipes")
+    return found.join(groups, "recipe", "left").select(
+        "doc_id",
+        F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"),
+        "text_sha256",
     )
 
 

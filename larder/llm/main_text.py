@@ -31,11 +31,17 @@ _NEXT = {tag: re.compile(rf"<(/?){tag}\b", re.I) for tag in _SILENT}
 # Names of what is no main text, wherever it stands; a wrapper may name what it
 # holds beside the main text.
 _UNWANTED = frozenset(
-    "ad ads adsense advert adverts advertisement advertising advertorial banner breadcrumb breadcrumbs comments commentlist "
-    "cookie cookies disclaimer footer masthead modal nav navbar navigation newsletter pager pagination popup promo promoted "
-    "related share sharing sidebar signup social sponsor sponsored subscribe subscription".split()
+    "ad ads adsense advert adverts advertisement advertising advertorial banner breadcrumb breadcrumbs comment comments commentlist "
+    "cookie cookies disclaimer disqus footer masthead modal nav navbar navigation newsletter pager pagination popup promo promoted "
+    "related replies respond share sharing sidebar signup social sponsor sponsored subscribe subscription".split()
 )
-_BESIDE = frozenset(["has", "no", "with"])
+# A name that begins or ends so tells what an article is about, or in what state
+# a page is: "category-social", "tag-ads", "has-sidebar", "comments-open".
+_ABOUT = frozenset("category format has no tag topic with".split())
+_STATE = frozenset("allowed closed disabled enabled off on open".split())
+# An article may be paid for and still be the main text.
+_PAID = frozenset("advertorial promoted sponsor sponsored".split())
+_ARTICLE = frozenset("article entry hentry post story".split())
 _WRAPPER = frozenset(["container", "layout", "wrap", "wrapper"])
 _CONTENT = frozenset("article main section .article .content .entry .post .story".split())
 # Mark of all that an unwanted element holds.
@@ -66,6 +72,18 @@ class Piece(NamedTuple):
     inside: frozenset[str]  # names of all elements around it, and parts of their classes and ids
 
 
+def _name_parts(attributes: str) -> set[str]:
+    """Parts of all names in an element's class, id and role, in lower case.
+    Names that tell a subject or a state count for nothing unwanted."""
+    found = set()
+    for name in " ".join("".join(n) for n in _NAMES.findall(attributes)).split():
+        parts = [x.lower() for x in _PART.findall(name)]
+        if len(parts) > 1 and (parts[0] in _ABOUT or parts[-1] in _STATE):
+            parts = [x for x in parts if x not in _UNWANTED]
+        found.update(parts)
+    return found
+
+
 def _unwanted(tag: str, names: set[str], around: frozenset[str]) -> bool:
     if tag in ("html", "body", "main"):
         return False
@@ -73,9 +91,12 @@ def _unwanted(tag: str, names: set[str], around: frozenset[str]) -> bool:
         return True
     if tag == "header" and not names & {"article", "entry", "post", "story"} and around.isdisjoint(_CONTENT):
         return True  # the site's header, not an article's
-    # "ad-wrapper" is unwanted, "has-sidebar" and "content-sidebar-wrap" aren't.
-    wraps = names & _BESIDE or names & _WRAPPER and names & {"content", "main", "page"}
-    return bool(names & _UNWANTED) and not wraps
+    # "ad-wrapper" is unwanted, "content-sidebar-wrap" isn't.
+    wraps = names & _WRAPPER and names & {"content", "main", "page"}
+    unwanted = names & _UNWANTED
+    if names & _ARTICLE:
+        unwanted -= _PAID
+    return bool(unwanted) and not wraps
 
 
 def pieces(page: str) -> Iterator[Piece]:
@@ -84,6 +105,12 @@ def pieces(page: str) -> Iterator[Piece]:
     as browsers do, roughly.  A button or its like that is never closed ends at
     the next block."""
     open_: list[tuple[str, frozenset[str]]] = []
+    count: Counter[str] = Counter()  # open elements of each name
+
+    def end(level: int) -> None:
+        count.subtract(t for t, _ in open_[level:])
+        del open_[level:]
+
     inside: frozenset[str] = frozenset()
     at = 0
     # How many elements are around the outermost silent one, and if it is closed.
@@ -96,32 +123,33 @@ def pieces(page: str) -> Iterator[Piece]:
         if not tag:
             continue
         if close:
-            level = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
-            if level is not None:
-                del open_[level:]
+            if count[tag]:
+                level = next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag)
+                end(level)
                 if silent is not None and level <= silent:
                     silent = None
         else:
             if silent is not None and not closed and tag in _BLOCK:
-                del open_[silent:]
+                end(silent)
                 silent = None
             if silent is None:
                 if tag in _BLOCK and open_ and open_[-1][0] != "p" and any(t == "p" for t, _ in open_[-4:]):
                     # A block ends an open paragraph, with what is still open in it.
-                    del open_[next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "p") :]
+                    end(next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "p"))
                 while open_ and (open_[-1][0] in _SIBLINGS.get(tag, ()) or open_[-1][0] == "p" and tag in _BLOCK):
-                    open_.pop()
+                    end(len(open_) - 1)
             ended = tag in _VOID or m[4].endswith("/") and (tag in ("svg", "math") or silent is not None)
             if not ended:
                 if tag in _SILENT and silent is None:
                     following = _NEXT[tag].search(page, at)
                     silent, closed = len(open_), bool(following and following[1])
                 around = open_[-1][1] if open_ else frozenset()
-                names = {x.lower() for n in _NAMES.findall(m[4]) for x in _PART.findall("".join(n))}
+                names = _name_parts(m[4])
                 if _unwanted(tag, names, around):
                     around |= {UNWANTED}
                 else:
                     names -= _UNWANTED
+                count[tag] += 1
                 open_.append((tag, around | {tag} | {f".{x}" for x in names}))
         inside = open_[-1][1] if open_ else frozenset()
         if silent is None and tag not in _SILENT:

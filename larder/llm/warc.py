@@ -5,19 +5,23 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.tables import table, written
+from larder.llm.tables import placed, table, written
 from larder.session import work_dir
 
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Files stay small enough to be read whole by one task.
+# About how much a file holds before it is compressed, and its most records.
+FILE_BYTES = 256 << 20
 RECORDS_PER_FILE = 5000
+# Payloads that are read back are passed on in batches of about this size.
+BATCH_BYTES = 16 << 20
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -51,15 +55,22 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     response record; the others are revisit records, which refer to it and
     have no payload.  All headers are written anew; ``date`` is the date of
     the capture.  A null html is an empty payload, and a null url leaves the
-    target out.  Repeated rows of the smallest page_id are all responses."""
-    headers = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
+    target out.  Of repeated rows of the smallest page_id one is the response.
+
+    Headers alone are grouped by digest, and only groups of several pages are
+    stored; Spark can then split the pages of a very common payload."""
+    full = placed(pages.select("page_id", "url", "html")).select("row", "page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
         {"digest": base32_sha1(F.col("html")), "size": F.octet_length("html")}
     )
+    headers = written(full.drop("html"), "payload-headers")
     groups = headers.groupBy("digest", "size").agg(
-        F.min(F.struct(F.col("page_id").isNull(), "page_id", "url")).alias("first")
+        F.min(F.struct(F.col("page_id").isNull(), "page_id", "row", "url")).alias("first"), F.count("*").alias("pages")
     )
-    found = headers.join(groups, ["digest", "size"])
-    revisit = ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
+    groups = written(groups.where("pages > 1").drop("pages"), "repeated-payloads")
+    average = headers.agg(F.avg("size")).first()[0] or 0
+    records_per_file = int(max(1, min(RECORDS_PER_FILE, FILE_BYTES // (average + 1))))
+    found = full.join(groups, ["digest", "size"], "left")
+    revisit = F.coalesce(F.col("row") != F.col("first.row"), F.lit(False))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\n"),
         _lines(("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.col("size"))),
@@ -83,46 +94,54 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     # Every record ends with two line ends, which is also the separator here.
     records.select(F.concat(F.lit(f"{VERSION}\r\n"), head, F.lit("\r\n"), "block").alias("value")).write.option(
         "lineSep", "\r\n\r\n"
-    ).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
-
-
-def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, payload) of every record of an archive, by its stated lengths."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split("\r\n")
-        if version != VERSION:
-            raise ValueError(f"no record starts at byte {at}")
-        headers = dict(line.split(": ", 1) for line in lines)
-        start = end + 4
-        at = start + int(headers["Content-Length"]) + 4
-        payload = content.index(b"\r\n\r\n", start) + 4
-        yield headers, content[payload : at - 4]
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    ).option("maxRecordsPerFile", records_per_file).text(path, compression="gzip")
+
+
+def records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(headers, payload) of every record of an archive, by its stated lengths;
+    one record is held at a time."""
+    while version := archive.readline():
+        if version != f"{VERSION}\r\n".encode():
+            raise ValueError(f"no record starts with {version[:40]!r}")
+        headers = {}
+        while (line := archive.readline()) not in (b"\r\n", b""):
+            name, value = line.decode().removesuffix("\r\n").split(": ", 1)
+            headers[name] = value
+        block = archive.read(int(headers["Content-Length"]))
+        if archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"{headers['WARC-Record-ID']} doesn't end where it should")
+        yield headers, block[block.index(b"\r\n\r\n") + 4 :]
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Read archives back: one row per record, with the payload of responses
-    measured and hashed anew.  A payload that doesn't match its header raises."""
+    measured and hashed anew.  A payload that doesn't match its header raises.
+
+    Archives are unpacked as streams.  Without ``payloads``, html is null."""
+    text = ["record_id", "page_id", "url", "record_type", "payload_digest", "refers_to"]
+    schema = pa.schema([(n, pa.string()) for n in text] + [("payload_bytes", pa.int64()), ("html", pa.string())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["record_id", "page_id", "url", "record_type", "payload_digest", "refers_to", "payload_bytes", "html"]
+        rows, held = [], 0
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
-                for head, payload in records(gzip.decompress(content.as_py())):
+                for head, payload in records(gzip.open(pa.BufferReader(content.as_buffer()))):
                     digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                     revisit = head["WARC-Type"] == "revisit"
                     if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                         raise ValueError(f"damaged payload in {head['WARC-Record-ID']}")
+                    html = payload.decode() if payloads and not revisit else None
+                    size = None if revisit else len(payload)
                     rows.append(
                         (head["WARC-Record-ID"], head.get("X-Page-ID"), head.get("WARC-Target-URI"), head["WARC-Type"], digest)
-                        + ((head["WARC-Refers-To"], None, None) if revisit else (None, len(payload), payload.decode()))
+                        + (head.get("WARC-Refers-To"), size, html)
                     )
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
+                    held += 1000 + len(html or "")
+                    if held > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+                        rows, held = [], 0
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
-    text = ["record_id", "page_id", "url", "record_type", "payload_digest", "refers_to"]
-    schema = pa.schema([(n, pa.string()) for n in text] + [("payload_bytes", pa.int64()), ("html", pa.string())])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInArrow(parse, ", ".join(f"{n} string" for n in text) + ", payload_bytes long, html string")
 
@@ -146,6 +165,6 @@ def archive_pages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     path = work_dir(spark, "archives")
     write_archives(pages, path)
-    found = resolve_revisits(written(read_archives(spark, path).drop("html", "url"), "archive-headers"))
+    found = resolve_revisits(written(read_archives(spark, path, payloads=False).drop("html", "url"), "archive-headers"))
     kind = pages.schema["page_id"].dataType
     return found.withColumns({n: F.col(n).cast(kind) for n in ("page_id", "refers_to")})

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -88,10 +89,13 @@ def test_exact_duplicates_equal_grouping_by_text(documents, nothing):
     groups = {}
     for d, t in docs:
         groups.setdefault(t, []).append(d)
-    want = []
+    want, seen = [], set()
     for d, t in docs:
         keep = min((x for x in groups[t] if x is not None), default=None)
-        want.append((d, keep, len(groups[t]), d == keep, hashlib.sha256(t.encode()).hexdigest()))
+        first = d == keep and t not in seen  # one of repeated rows stays
+        if first:
+            seen.add(t)
+        want.append((d, keep, len(groups[t]), first, hashlib.sha256(t.encode()).hexdigest()))
     assert sorted(map(tuple, exact_duplicates(documents).collect()), key=str) == sorted(want, key=str)
     assert exact_duplicates(nothing).count() == 0
 
@@ -111,6 +115,26 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[page_id]["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_one_of_repeated_pages_is_the_response(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "u", "same")] * 3 + [(None, "u", "same"), (5, "v", "other")], "page_id long, url string, html string")
+    warc.write_archives(frame, str(tmp_path / "w"))
+    found = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "w"), payloads=False)).collect()
+    kinds = sorted((str(r["page_id"]), r["record_type"], r["refers_to"]) for r in found if r["record_type"] == "response")
+    assert kinds == [("1", "response", None), ("5", "response", None)] and [r["refers_to"] for r in found].count("1") == 3
+    warc.write_archives(frame.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_of_large_pages_are_small_and_read_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1 << 20)
+    monkeypatch.setattr(warc, "BATCH_BYTES", 1 << 18)
+    frame = spark.range(40).selectExpr("id page_id", "'u' url", "repeat(cast(id as string), 100000) html").coalesce(1)
+    warc.write_archives(frame, str(tmp_path / "w"))
+    assert len(list((tmp_path / "w").glob("part-*"))) >= 5
+    read = warc.read_archives(spark, str(tmp_path / "w"))
+    assert sorted((int(r[0]), r[1]) for r in read.selectExpr("page_id", "length(html)").collect()) == [(i, 100_000 * len(str(i))) for i in range(40)]
+
+
 @pytest.mark.parametrize("special_as_text", [False, True])
 def test_token_files_equal_whole_text_encoding(spark, documents, nothing, special_as_text):
     from tokenizers import Tokenizer
@@ -223,18 +247,18 @@ def test_short_and_partial_passages_are_removed(spark):
 
 def test_contained_items_equal_all_pairs(spark, documents, nothing):
     rng = random.Random(5)
-    items = [(i, _text(rng, n)) for i, n in enumerate((2, 2, 4, 9, 20))] + [(8, None), (9, "too few words")]
+    items = [(i, _text(rng, n)) for i, n in enumerate((2, 2, 4, 9, 20))] + [(8, None), (9, "too few words"), (10, "..."), (11, "one two three four five six")]
     long = _text(rng, 900).split("\n")
     docs = [(i, "\n".join([*long[:450], items[i][1].upper().replace(" ", ", "), *long[450:]])) for i in range(5)]
-    docs += [(7, items[2][1][: len(items[2][1]) // 2]), (8, items[0][1]), (9, None)]
+    docs += [(7, items[2][1][: len(items[2][1]) // 2]), (8, items[0][1]), (9, None), (10, "So: TOO few, words!"), (11, "too few of these words"), (12, "zero one two three four five six seven")]
     frame = spark.createDataFrame([*docs, docs[0]], "doc_id long, text string").unionByName(documents.select("doc_id", "text"))
     table = spark.createDataFrame(items, "item_id long, text string")
     found = contamination.contaminated_documents(frame, table).collect()
     want = set()
     for d, text in [*docs, *_documents()]:
-        has = contamination.shingles(text or "", 5)
         for i, item in items:
-            sought = contamination.shingles(item or "", 5)
+            n = min(5, len(contamination.words(item or "")))
+            has, sought = (contamination.shingles(x or "", n) if n else set() for x in (text, item))
             if sought and len(sought & has) >= 0.8 * len(sought):
                 want.add((d, i))
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted(want) and len(want) >= 6
@@ -242,6 +266,19 @@ def test_contained_items_equal_all_pairs(spark, documents, nothing):
     assert contamination.contaminated_documents(frame, table.limit(0)).count() == 0
 
 
+def test_many_items_make_few_suspects(spark, monkeypatch):
+    rng = random.Random(8)
+    items = spark.createDataFrame([(i, _text(rng, 3)) for i in range(10_000)], "item_id long, text string")
+    copied = items.where("item_id < 3").collect()
+    docs = spark.createDataFrame([(i, _text(rng, 150)) for i in range(200)] + [(1000 + r[0], r[1]) for r in copied], "doc_id long, text string")
+    found = contamination.suspects(docs, contamination.item_keys(items, 5))
+    assert 3 <= found.count() < 20
+    # The same pairs come from several scans.
+    monkeypatch.setattr(contamination, "FILTER_BITS", range(20, 25))
+    pairs = contamination.contaminated_documents(docs, items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in pairs.collect()) == [(1000, 0), (1001, 1), (1002, 2)]
+
+
 def test_language_of_held_out_texts(spark, nothing):
     rng = random.Random(2)
     parts = {"xx": ["ta", "ko", "ri", "mu"], "yy": ["sch", "örn", "elt", "ung"]}
@@ -308,6 +345,24 @@ def test_unwanted_blocks_in_articles_go(name):
     assert main_text.main_text(page) == f"The bridge\n\n{PARAGRAPH}\n\n{PARAGRAPH}"
 
 
+@pytest.mark.parametrize("name", ["post category-social", "post tag-ads", "post comments-open", "entry sponsored"])
+def test_articles_on_any_subject_are_main_text(name):
+    assert main_text.main_text(f"<article class='{name}'><p>{PARAGRAPH}</p></article>") == PARAGRAPH
+
+
+@pytest.mark.parametrize("element", ["<ol class=replies><li>", "<section id=disqus_thread><p>"])
+def test_reader_comments_go(element):
+    other = "Thank you for this, I have waited for it since the spring."
+    for after in ("</article>" + element, element):
+        assert main_text.main_text(f"<article><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>{after}{other}") == f"{PARAGRAPH}\n\n{PARAGRAPH}"
+
+
+def test_unclosed_tags_take_no_square_time():
+    start = time.process_time()
+    main_text.main_text("<div><b>word</i>" * 50_000)
+    assert time.process_time() - start < 30
+
+
 def test_text_before_long_unwanted_blocks_stays():
     head, other = "How the small bridge was lost last night", "order now and save " * 10
     for first, name in ((f"<h1>{head}</h1>", "ad"), (f"<p>{head}</p>", "newsletter")):
