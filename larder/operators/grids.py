@@ -169,6 +169,28 @@ def crops_by_account(actions: DataFrame, plantings: DataFrame, kinds: DataFrame)
     )
 
 
+def standing_crops(plantings: DataFrame, kinds: DataFrame, actions: DataFrame, as_of_day: int) -> DataFrame:
+    """The crops that stand on farms at the end of a day, after all actions.
+
+    actions: day, action and occupant_id of 'harvest' and 'remove' up to then.
+    A crop is gone once removed, or harvested if its kind doesn't grow again.
+    Output: grid_id, row, col, occupant_id, kind and stage, which is null for
+    kinds without growth rules."""
+    kept = plantings.where(F.col("start_day") <= as_of_day).join(
+        actions.where("action = 'remove' and occupant_id is not null").select("occupant_id"), "occupant_id", "left_anti"
+    )
+    last = latest_harvests(actions.where("action = 'harvest' and occupant_id is not null"), as_of_day)
+    staged = stage_by_age(kept, kinds, last, F.lit(as_of_day).cast("long")).select("occupant_id", "stage")
+    once = kinds.where("regrow_days is null").select("kind", F.lit(True).alias("once"))
+    return (
+        kept.join(last, "occupant_id", "left")
+        .join(once, "kind", "left")
+        .where(F.col("last_harvest_day").isNull() | F.col("once").isNull())
+        .join(staged, "occupant_id", "left")
+        .select(*CELL, "occupant_id", "kind", "stage")
+    )
+
+
 def crop_bands(kinds: DataFrame) -> DataFrame:
     """Growth rules as one row per (kind, age band)."""
     return kinds.select(

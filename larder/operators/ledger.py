@@ -310,7 +310,8 @@ REPLAY_SCHEMA = (
 
 
 def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out: dict[str, list] = {k: [] for k in ("account_id", "money", "stock", "last_day", "energy_left", "admitted", "rejected", "trades")}
+    names = ("account_id", "money", "stock", "last_day", "energy_left", "admitted", "rejected", "trades")
+    out: dict[str, list] = {k: [] for k in names}
     key = None
     st: dict = {}
 
@@ -354,9 +355,12 @@ def _fold_accounts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     st["trades"] += 1
             elif item is not None and delta is not None and delta == delta:
                 st["stock"][item] = max(0, have + int(delta))
+        # Accounts that are done leave with their batch.
+        if out["account_id"]:
+            yield pd.DataFrame(out)
+            out = {k: [] for k in names}
     flush()
-    frame = pd.DataFrame(out)
-    yield frame
+    yield pd.DataFrame(out)
 
 
 def replay_accounts(log: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:

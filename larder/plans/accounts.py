@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.operators import grids as G
 from larder.operators import ledger as L
+from larder.plans.farms import CLOSE_DAY, farm_cells, tile_updates
 from larder.session import stored
 from larder.sources.tables import Tables
 
@@ -166,14 +168,15 @@ def shop_flow_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quota
 
 
+def within_quota(log: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each costed action of a log without copies, and if the day's energy covers it."""
+    quota = accounts.select("account_id", F.col("daily_quota").alias("quota"))
+    return L.admit_within_quota(log.select("account_id", "day", "seq", "cost").join(quota, "account_id"))
+
+
 def admitted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    events = (
-        L.dedupe_log(t.player_log.where(F.col("cost").isNotNull()), "day", "cost")
-        .select("account_id", "day", "seq", "cost")
-        .join(t.accounts.select("account_id", F.col("daily_quota").alias("quota")), "account_id")
-    )
-    return L.admit_within_quota(events)
+    return within_quota(L.dedupe_log(t.player_log.where(F.col("cost").isNotNull()), "day", "cost"), t.accounts)
 
 
 def admit_within_quota_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,28 +317,38 @@ def approx_damage_quantiles_query(spark: SparkSession, data_dir: str, accuracy:
 
 
 def replay_farm_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-of-period state per account from its whole log at once: money,
-    stock, energy, the farm tiles it changed, and the crops it planted and ended.
-
-    An action that the day's energy didn't cover changes nothing anywhere."""
-    from larder.plans.farms import farm_cells, tile_updates
-    from larder.operators.grids import crops_by_account, tile_changes_by_account
-
+    """The state in which the whole log leaves all accounts and farms.
+
+    Rows with the part 'account' hold an account's money, stock and energy, and
+    what it did: admitted and rejected actions, trades, tile changes, and crops
+    planted and ended.  Rows with the part 'cell' hold a farm cell's tile, how
+    often it changed, and the crop that stands on it with its growth stage; a
+    crop outside its farm's map has no tile.  The columns of the other part are
+    null.
+
+    An action that the day's energy didn't cover changes nothing anywhere.  The
+    log is read once: its rows are stored without copies, and each part of the
+    state follows from those."""
     t = Tables(spark, data_dir)
-    log = L.dedupe_log(t.player_log, "day", "action", "item", "delta", "cost")
+    on_cells = ["grid_id", "row", "col", "occupant_id"]
+    log = stored(L.dedupe_log(t.player_log, "ts", "day", "action", "item", "delta", "cost", *on_cells), "log-without-copies")
+    rejected = within_quota(log.where("cost is not null"), t.accounts).where("not admitted").select("account_id", "seq")
+    farming = log.where("grid_id is not null and row is not null and col is not null")
+    done = stored(farming.join(rejected, ["account_id", "seq"], "left_anti"), "farm-actions")
+    cells, updates = farm_cells(spark, data_dir), tile_updates(done)
+    tended = done.where(F.col("action").isin("plant", "harvest", "remove"))
+
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tiles_changed", "crops_planted", "crops_ended")]
     ledger = L.replay_accounts(log, t.accounts, t.price_list)
-    rejected = admitted_events(spark, data_dir).where(~F.col("admitted")).select("account_id", "seq")
-    on_cells = t.player_log.where("grid_id is not null and row is not null and col is not null")
-    done = on_cells.join(rejected, ["account_id", "seq"], "left_anti")
-    changed = tile_changes_by_account(farm_cells(spark, data_dir), tile_updates(done), t.plantings)
-    tended = L.dedupe_log(done.where(F.col("action").isin("plant", "harvest", "remove")), "ts", "action", "occupant_id")
-    crops = crops_by_account(tended, t.plantings, t.crop_kinds)
-    counts = ["tiles_changed", "crops_planted", "crops_ended"]
-    return (
-        ledger.join(changed, "account_id", "left")
-        .join(crops, "account_id", "left")
-        .select(*ledger.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    accounts = (
+        ledger.join(G.tile_changes_by_account(cells, updates, t.plantings), "account_id", "left")
+        .join(G.crops_by_account(tended, t.plantings, t.crop_kinds), "account_id", "left")
+        .select(F.lit("account").alias("part"), *ledger.columns, *counts)
     )
+    tiles = G.apply_cell_updates(cells, updates, t.plantings)
+    crops = G.standing_crops(t.plantings, t.crop_kinds, tended, CLOSE_DAY)
+    farms = tiles.join(crops, G.CELL, "full").withColumn("part", F.lit("cell"))
+    return accounts.unionByName(farms, allowMissingColumns=True)
 
 
 def weekly_retention_query(spark: SparkSession, data_dir: str) -> DataFrame:

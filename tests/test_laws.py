@@ -17,6 +17,7 @@ from larder.plans import cards as CP
 from larder.plans import console as CON
 from larder.plans import cookbook as CB
 from larder.plans.farms import farm_cells
+from larder.session import stored
 from larder.sources.tables import Tables
 from tests.conftest import data_folder
 
@@ -177,7 +178,8 @@ def test_rendered_widths_and_lines(spark, folder):
 
 def test_replay_farm_log_brute_force(spark, sf001):
     t = Tables(spark, sf001)
-    got = ACC.replay_farm_log_query(spark, sf001).toPandas().set_index("account_id")
+    state = stored(ACC.replay_farm_log_query(spark, sf001), "end-state")
+    got = state.where("part = 'account'").toPandas().set_index("account_id")
     log = (
         t.player_log.select("account_id", "seq", "day", "action", "item", "delta", "cost").distinct().toPandas()
     )
@@ -227,21 +229,25 @@ def test_replay_farm_log_brute_force(spark, sf001):
     crops = {p.occupant_id: p for p in t.plantings.collect()}
     planted_cells = {(p.grid_id, p.row, p.col) for p in crops.values()}
     regrow = {k.kind: k.regrow_days for k in t.crop_kinds.collect()}
-    want, gone = defaultdict(lambda: [0, 0, 0]), set()
-    columns = ["ts", "account_id", "seq", "action", "grid_id", "row", "col", "occupant_id"]
-    for _, account, seq, action, *cell, occupant in sorted(t.player_log.where("grid_id is not null").select(columns).distinct().collect(), key=lambda r: r[:3]):
+    want, gone, changes, harvested = defaultdict(lambda: [0, 0, 0]), set(), defaultdict(int), {}
+    columns = ["ts", "account_id", "seq", "action", "grid_id", "row", "col", "occupant_id", "day"]
+    for _, account, seq, action, *cell, occupant, day in sorted(t.player_log.where("grid_id is not null").select(columns).distinct().collect(), key=lambda r: r[:3]):
         cell = tuple(cell)
         if (account, seq) in refused:
             continue
         if action == "till" and tiles.get(cell) == "U":
             tiles[cell] = "S"
             want[account][0] += 1
+            changes[cell] += 1
         elif action == "untill" and tiles.get(cell) == "S" and cell not in planted_cells:
             tiles[cell] = "U"
             want[account][0] += 1
+            changes[cell] += 1
         elif action == "plant":
             want[account][1] += 1
         elif action in ("harvest", "remove") and occupant in crops and occupant not in gone:
+            if action == "harvest":
+                harvested[occupant] = max(day, harvested.get(occupant, 0))
             if action == "remove" or regrow.get(crops[occupant].kind, "unknown") is None:
                 gone.add(occupant)
                 want[account][2] += 1
@@ -249,6 +255,26 @@ def test_replay_farm_log_brute_force(spark, sf001):
     for account, row in got.iterrows():
         assert [row.tiles_changed, row.crops_planted, row.crops_ended] == want[account]
 
+    kinds = {k.kind: k for k in t.crop_kinds.collect()}
+    standing = {}
+    for occupant, p in crops.items():
+        age, kind, stage = 84 - p.start_day, kinds.get(p.kind), None
+        if occupant in gone or age < 0:
+            continue
+        if kind:
+            stage = next(b.stage for b in kind.bands if b.from_age <= age <= b.to_age)
+            if stage >= kind.ready_stage and 84 - harvested.get(occupant, -99) < (kind.regrow_days or 0):
+                stage = kind.ready_stage - 1
+        standing[p.grid_id, p.row, p.col] = (occupant, p.kind, stage)
+    cells = {
+        (c.grid_id, c.row, c.col): (c.tile, c.changes, c.occupant_id, c.kind, c.stage)
+        for c in state.where("part = 'cell'").collect()
+    }
+    assert cells == {
+        cell: (tiles.get(cell), changes[cell] if cell in tiles else None, *standing.get(cell, (None, None, None)))
+        for cell in tiles.keys() | standing.keys()
+    }
+
 
 def test_deals_do_not_depend_on_partitioning(spark, sf001):
     piles = Tables(spark, sf001).card_piles
