@@ -28,7 +28,10 @@ def grid_cells(maps: DataFrame, id_col: str = "grid_id", text_col: str = "conten
 
     Lines end at LF (a CR before it is dropped, and a final line ending adds
     no line); each line is trimmed of outer white space.  A blank line keeps
-    its row number but gives no cells; ragged lines give ragged rows."""
+    its row number but gives no cells; ragged lines give ragged rows.
+
+    A map is a small text with very many cells, so Spark takes the cells for a
+    small table.  The hint keeps joins from sending all of them to every task."""
     body = F.regexp_replace(F.col(text_col), "\n\\z", "")
     lines = maps.select(
         F.col(id_col).alias("grid_id"), F.posexplode(F.split(body, "\n", -1)).alias("row", "line")
@@ -37,6 +40,7 @@ def grid_cells(maps: DataFrame, id_col: str = "grid_id", text_col: str = "conten
         lines.where(F.length("line") > 0)
         .select("grid_id", F.col("row").cast("int"), F.posexplode(F.split("line", "")).alias("col", "tile"))
         .select("grid_id", "row", F.col("col").cast("int"), "tile")
+        .hint("merge")
     )
 
 

@@ -95,3 +95,15 @@ def test_plain_sums_add_up_ranges_before_they_move(spark, sf0001):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "/player_log" not in final
     assert re.search(r"Exchange hashpartitioning\(account_id#\d+L, __chunk[^\n]*\n[^\n]*HashAggregate[^\n]*partial_sum", final)
+
+
+@pytest.mark.parametrize("name", ["apply_cell_updates"])
+def test_cells_are_not_sent_to_every_task(spark, sf0001, name):
+    """Maps are short texts with very many cells, so their size misleads."""
+    physical = query_functions()[name](spark, sf0001)._jdf.queryExecution().sparkPlan()
+    sent = [
+        n.right() if n.buildSide().toString() == "BuildRight" else n.left()
+        for n in _nodes(physical)
+        if n.getClass().getSimpleName() == "BroadcastHashJoinExec"
+    ]
+    assert not any("/farm_maps.parquet" in side.toString() for side in sent)
