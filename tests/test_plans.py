@@ -97,7 +97,7 @@ def test_plain_sums_add_up_ranges_before_they_move(spark, sf0001):
     assert re.search(r"Exchange hashpartitioning\(account_id#\d+L, __chunk[^\n]*\n[^\n]*HashAggregate[^\n]*partial_sum", final)
 
 
-@pytest.mark.parametrize("name", ["apply_cell_updates", "farm_day_close", "replay_farm_log"])
+@pytest.mark.parametrize("name", ["apply_cell_updates", "farm_day_close", "replay_farm_log", "tile_mix"])
 def test_cells_are_not_sent_to_every_task(spark, sf0001, name):
     """Maps are short texts with very many cells, so their size misleads."""
     physical = query_functions()[name](spark, sf0001)._jdf.queryExecution().sparkPlan()
