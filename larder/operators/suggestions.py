@@ -113,16 +113,21 @@ def similar_names(asked: DataFrame, names: DataFrame, most: int = 3) -> DataFram
     each = names.select(F.explode("words").alias("word")).unionByName(asked.select(F.explode("words").alias("word")))
     common = stored(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
 
-    def by_rarest(df: DataFrame, key: str) -> DataFrame:
-        listed = df.select(key, F.explode("words").alias("word")).join(common, "word")
-        ordered = listed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("n", "word")))["word"].alias("rarest"))
-        kept = F.size("rarest") - F.ceil(F.size("rarest") / 2) + 1
-        return ordered.select(key, F.explode(F.slice("rarest", 1, kept.cast("int"))).alias("word"))
-
-    pairs = by_rarest(asked, "clean").join(by_rarest(names, "name"), "word").select("clean", "name").distinct()
-    pairs = pairs.join(asked.withColumnRenamed("words", "wanted"), "clean").join(names, "name")
-    shared = F.size(F.array_intersect("wanted", "words"))
-    pairs = pairs.withColumn("similarity", shared / (F.size("wanted") + F.size("words") - shared)).where("similarity >= 0.5")
+    # A fixed number: words are few and their pairs many, so Spark would join all in one task.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_rarest(df: DataFrame, key: list[str], words: str) -> DataFrame:
+        listed = df.select(*key, F.explode("words").alias("word")).join(common, "word")
+        ordered = listed.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct("n", "word")))["word"].alias(words))
+        kept = F.size(words) - F.ceil(F.size(words) / 2) + 1
+        ordered = ordered.withColumn(f"{words}_rare", F.slice(words, 1, kept.cast("int")))
+        return ordered.withColumn("word", F.explode(f"{words}_rare")).repartition(tasks, "word")
+
+    pairs = by_rarest(asked, ["clean"], "wanted").join(by_rarest(names, ["name", "recipe_seq"], "offered"), "word")
+    # Names that share several of these words are compared once, at the first.
+    pairs = pairs.where(F.array_intersect("wanted_rare", "offered_rare")[0] == F.col("word"))
+    shared = F.size(F.array_intersect("wanted", "offered"))
+    pairs = pairs.withColumn("similarity", shared / (F.size("wanted") + F.size("offered") - shared)).where("similarity >= 0.5")
     best = Window.partitionBy("clean").orderBy(F.desc("similarity"), "recipe_seq")
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).select(
         "clean", "rank", "recipe_seq", F.col("name").alias("suggestion"), "similarity"

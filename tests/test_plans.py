@@ -107,3 +107,11 @@ def test_cells_are_not_sent_to_every_task(spark, sf0001, name):
         if n.getClass().getSimpleName() == "BroadcastHashJoinExec"
     ]
     assert not any("/farm_maps.parquet" in side.toString() for side in sent)
+
+
+def test_pairs_of_names_are_not_gathered(spark, sf0001):
+    """Few words make very many pairs, so several tasks pair the names, and none
+    keeps a table of its pairs."""
+    physical = query_functions()["suggest_recipes"](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(word#\d+, \d+\), REPARTITION_BY_NUM", physical)) == 2
+    assert not re.search(r"Aggregate\(keys=\[clean#\d+, name#\d+\]", physical)
