@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from larder.plans import accounts
+from larder.sources.tables import Tables
 from tests.registry import query_functions
 
 # Jobs whose rules are true folds, evaluated by a Python loop per partition.
@@ -109,6 +111,14 @@ def test_cells_are_not_sent_to_every_task(spark, sf0001, name):
     assert not any("/farm_maps.parquet" in side.toString() for side in sent)
 
 
+def test_a_longer_log_is_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    """Each task holds the distinct rows that it gets."""
+    monkeypatch.setattr(accounts, "ROWS_PER_TASK", 100)
+    tasks = Tables(spark, sf0001).player_log.count() // 100 + 1
+    physical = accounts.action_rollup_query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(account_id#\d+L, seq#\d+L, {tasks}\), REPARTITION_BY_NUM", physical)
+
+
 def test_pairs_of_names_are_not_gathered(spark, sf0001):
     """Few words make very many pairs, so several tasks pair the names, and none
     keeps a table of its pairs."""
